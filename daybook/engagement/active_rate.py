@@ -1,21 +1,30 @@
 """The share of users with an open account who were recently active.
 
-These are the figures of the wide table's flags. They are added up from the days on which a flag
-changes, first per user and then over all users, so no distinct count runs over dense rows.
+These are the figures of the wide table's flags. Each flag is kept as packed sets of days, and a
+user's sets are the union of their accounts', so no distinct count runs over dense rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import one_if
 from daybook.functions.times import month_start, utc_date
 from daybook.marts.fact import ACTIVE, OPEN, flag_spans, latest_flags
 from daybook.marts.rules import FactRules
+from daybook.marts.timeline import account_timeline
+from daybook.operators.day_sets import (
+    carry_over,
+    count_by_day,
+    days_from,
+    pack_days,
+    pack_spans,
+    stretched,
+)
+from daybook.operators.frames import stack
 from daybook.operators.skew import with_group_totals
-from daybook.operators.spans import expand_days, sum_spans
 from daybook.settings import JOINT, POT, PRODUCT_TYPES, RETAIL
+from daybook.staging.daily import dated_counts
 from daybook.staging.staged import Staged
 
 _USER_COUNTS = ("users_with_open_account", "active_users")
@@ -23,7 +32,7 @@ _USER_COUNTS = ("users_with_open_account", "active_users")
 
 def active_user_rate(staged: Staged, rules: FactRules) -> DataFrame:
     """Per day, the users with an open account and those of them with an active account."""
-    accounts = flag_spans(staged, rules).join(staged.accounts, "account_id", "left")
+    accounts = _flag_sets(staged, rules, staged.accounts)
     return _with_rate(_count_users(accounts, []).select("date_day", *_USER_COUNTS))
 
 
@@ -37,7 +46,7 @@ def active_user_rate_by_segment(staged: Staged, rules: FactRules) -> DataFrame:
     holders = with_group_totals(
         staged.accounts, ["user_id"], "account_id", signup_month=(F.min, signup)
     )
-    accounts = flag_spans(staged, rules).join(holders, "account_id", "left")
+    accounts = _flag_sets(staged, rules, holders)
     segments = ["account_type", "signup_month"]
     by_month = _count_users(_with_subtotal(accounts, "account_type"), segments)
     counts = (
@@ -86,15 +95,42 @@ def type_holdings(staged: Staged, rules: FactRules) -> DataFrame:
     return combinations.withColumn("user_share", F.col("users") / all_users)
 
 
-def _count_users(account_spans: DataFrame, segments: Sequence[str]) -> DataFrame:
-    users = sum_spans(
-        account_spans.where(F.isnotnull("user_id")),
-        ["user_id", *segments],
-        {"open": one_if(F.col(OPEN)), "active": one_if(F.col(ACTIVE))},
+def _flag_sets(staged: Staged, rules: FactRules, accounts: DataFrame) -> DataFrame:
+    """The columns of ``accounts`` with sets of the days each ``existed``, was ``open``, ``active``.
+
+    An account may have several rows per block, and its active days may reach into the next.
+    """
+
+    def days_if(flag: str) -> Column:
+        return F.when(F.col(flag), F.col("days"))
+
+    states = {"existed": F.col("days"), "open": days_if(OPEN)}
+    if rules.exact:
+        spans = flag_spans(staged, rules).join(accounts, "account_id", "left")
+        return pack_spans(spans).withColumns(states | {"active": days_if(ACTIVE)})
+
+    # Classic activity asks only whether a count exists, so the counts need no sorting or summing.
+    spans = account_timeline(staged, rules).join(accounts, "account_id", "left")
+    recorded = (
+        pack_days(dated_counts(staged.transactions, last=rules.last_day), ["account_id"])
+        .join(accounts.where(rules.first_day().isNotNull()), "account_id")
+        .withColumn("days", F.col("days").bitwiseAND(days_from(rules.first_day())))
+        .withColumn("active", stretched("days", rules.span_days))
+    )
+    return stack([pack_spans(spans).withColumns(states), recorded])
+
+
+def _count_users(flag_sets: DataFrame, segments: Sequence[str]) -> DataFrame:
+    flags = ["existed", "open", "active"]
+    held = flag_sets.where(F.isnotnull("user_id")).fillna(0, flags)
+    users = carry_over(held, ["user_id", *segments], flags).withColumns(
+        {
+            "users_with_open_account": F.col("open"),
+            "active_users": F.col("open").bitwiseAND(F.col("active")),
+        }
     )
-    has_open = F.col("open") > 0
-    flags = (one_if(has_open), one_if(has_open & (F.col("active") > 0)))
-    return expand_days(sum_spans(users, segments, dict(zip(_USER_COUNTS, flags, strict=True))))
+    counts = count_by_day(users, ["existed", *_USER_COUNTS], segments)
+    return counts.withColumnRenamed("day", "date_day")
 
 
 def _with_subtotal(rows: DataFrame, segment: str) -> DataFrame:

@@ -19,4 +19,5 @@ FROM (
 )
 WHERE first_date <= transaction_date - 28
     AND 28 * total > baseline
-    AND (28 * total - baseline) * (28 * total - baseline) > 16 * (28 * squares - baseline * baseline)
+    AND (28 * total - baseline) * (28 * total - baseline)
+        > 16 * (28 * squares - baseline * baseline)

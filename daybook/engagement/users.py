@@ -31,8 +31,14 @@ def account_day_sets(staged: Staged, as_of: date) -> DataFrame:
         F.sum("transactions").alias("transactions"),
         F.max("day").alias("last_day"),
     )
-    holders = staged.accounts.where(F.isnotnull("user_id")).select("account_id", "user_id")
-    return packed.join(holders, "account_id")
+    return _with_user(packed, staged)
+
+
+def account_active_months(staged: Staged, as_of: date) -> DataFrame:
+    """Each ``month`` with an active day, for each account that has a user."""
+    active = uses(staged.transactions, CALENDAR_START, as_of)
+    months = active.select("account_id", month_start("day").alias("month")).distinct()
+    return _with_user(months, staged)
 
 
 def user_day_sets(staged: Staged, as_of: date) -> DataFrame:
@@ -68,13 +74,9 @@ def cohort_retention(staged: Staged, as_of: date) -> DataFrame:
         .agg(utc_date(F.min("created_at")).alias("signed_up_on"))
         .where(F.col("signed_up_on").between(F.lit(CALENDAR_START), F.lit(as_of)))
     )
-    active_months = (
-        unpack_days(account_day_sets(staged, as_of))
-        .select("user_id", month_number("day").alias("month"))
-        .distinct()
-    )
+    active_months = account_active_months(staged, as_of).select("user_id", "month").distinct()
     cohort = month_start("signed_up_on").alias("signup_month")
-    age = F.col("month") - month_number("signed_up_on")
+    age = month_number("month") - month_number("signed_up_on")
     active = (
         active_months.join(signups, "user_id")
         .groupBy(cohort, age.alias("months_since"))
@@ -153,3 +155,8 @@ def value_segments(staged: Staged, as_of: date, grades: int = 5) -> DataFrame:
             for name, merit in merits.items()
         }
     )
+
+
+def _with_user(rows: DataFrame, staged: Staged) -> DataFrame:
+    holders = staged.accounts.where(F.isnotnull("user_id")).select("account_id", "user_id")
+    return rows.join(holders, "account_id")

@@ -39,7 +39,7 @@ def land_messages(feed: DataFrame, target: str) -> None:
         landed = stack(table.read(weeks).select("message_id") for table in existing)
         messages = messages.join(landed, "message_id", "left_anti")
     destination = F.when(F.col("status") == ACCEPTED, F.col("source_name")).otherwise(QUARANTINE)
-    judged = materialize(
+    validated = materialize(
         validate_messages(messages).withColumns(
             {
                 "destination": destination,
@@ -49,7 +49,7 @@ def land_messages(feed: DataFrame, target: str) -> None:
     )
 
     def land(name: str) -> None:
-        rows = judged.where(F.col("destination") == name)
+        rows = validated.where(F.col("destination") == name)
         tables[name].append(rows.select("message_id", "sent_at", *LANDED_COLUMNS[name]))
 
     map_together(spark, land, tables, threads=len(tables))

@@ -1,11 +1,11 @@
-"""Parse feed messages, judge them against their source's schema and describe their fields."""
+"""Parse feed messages, check them against their source's schema and describe their fields."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import as_instant, utc_midnight
-from daybook.sources.schemas import ACCOUNT_SOURCES, COLUMNS, TRANSACTIONS
-from daybook.staging.models import STAGING_MODELS
+from daybook.sources.schemas import ACCOUNT_SOURCES, COLUMNS, CREATED, RAW_ACCOUNT_ID, TRANSACTIONS
+from daybook.staging.models import STAGING_MODELS, STG_CREATED, STG_TRANSACTIONS
 
 ACCEPTED = "accepted"
 EVENT_COLUMNS = ("account_id", "event_at", "user_id", "account_type", "number_of_transactions")
@@ -39,29 +39,32 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     feed and the batch loads accept the same. Works on batches and streams.
     """
     source = F.col("source_name")
-    senders: dict[str, list[str]] = {}
-    for name in ACCOUNT_SOURCES:
-        for field in COLUMNS[name]:
-            senders.setdefault(field, []).append(name)
+    is_creation, is_count = source == CREATED, source == TRANSACTIONS
+    time_field = F.coalesce(*(F.when(source == m.source, m.raw_time) for m in STAGING_MODELS))
+    # Creations, closures and reopens spell their times alike, so all are read as a creation's.
     raw = parse_payloads(messages).withColumns(
-        {field: F.when(source.isin(names), _field_text(field)) for field, names in senders.items()}
+        {
+            RAW_ACCOUNT_ID: _field_text(RAW_ACCOUNT_ID),
+            "user_id_hashed": F.when(is_creation, _field_text("user_id_hashed")),
+            "account_type": F.when(is_creation, _field_text("account_type")),
+            "created_ts": F.when(~is_count, _field_text(time_field)),
+            "date": F.when(is_count, _field_text("date")),
+            "transactions_num": F.when(is_count, _field_text("transactions_num")),
+        }
     )
-    converted = raw.withColumns(
+    staged = raw.withColumns(STG_CREATED.columns(raw) | STG_TRANSACTIONS.columns(raw))
+    converted = staged.withColumns(
         {
-            name: value if name == "account_id" else F.when(source == model.source, value)
-            for model in STAGING_MODELS
-            for name, value in model.columns(raw).items()
+            "event_at": F.coalesce("created_at", utc_midnight("transaction_date")),
+            "account_type": F.when(is_creation, F.col("account_type")),
         }
-    ).withColumn(
-        "event_at",
-        F.coalesce("created_at", "closed_at", "reopened_at", utc_midnight("transaction_date")),
     )
     status = (
         F.when(source.isNull() | ~source.isin(*ACCOUNT_SOURCES), "unknown_source")
         .when(~F.col("is_object"), "malformed")
         .when(F.isnull("account_id"), "null_account")
         .when(F.isnull("event_at"), "bad_time")
-        .when((source == TRANSACTIONS) & F.isnull("number_of_transactions"), "bad_count")
+        .when(is_count & F.isnull("number_of_transactions"), "bad_count")
         .otherwise(ACCEPTED)
     )
     return converted.withColumn("status", status).select(
@@ -100,7 +103,7 @@ def field_inventory(feed: DataFrame) -> DataFrame:
     )
 
 
-def _field_text(name: str) -> Column:
+def _field_text(name: Column | str) -> Column:
     """A JSON string's content or a JSON integer's digits. Any other value is null."""
     text = F.col("texts")[name]
     is_string = F.schema_of_variant(F.col("values")[name]) == "STRING"

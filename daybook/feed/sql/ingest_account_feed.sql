@@ -29,7 +29,7 @@ WITH texts AS (
             THEN try_cast(raw_count AS BIGINT)
         END AS number
     FROM feed_objects LEFT JOIN texts USING (message_id)
-), judged AS (
+), validated AS (
     SELECT
         *,
         if(is_count, day::TIMESTAMP, instant) AS event_at,
@@ -53,4 +53,4 @@ SELECT
     if(accepted AND is_creation, user_id, NULL) AS user_id,
     if(accepted AND is_creation, coalesce(account_type, 'unassigned'), NULL) AS account_type,
     if(accepted AND is_count, number, NULL) AS number_of_transactions
-FROM judged
+FROM validated

@@ -1,5 +1,6 @@
 """Recompute one range of days of the stored wide table, as after a load outage."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import total
 from daybook.marts.fact import ACTIVE, COUNT, OPEN, TO_DATE, fact_spans
-from daybook.marts.rules import FactRules
-from daybook.marts.stored import partitions_between
+from daybook.marts.stored import partitions_between, stored_rules
 from daybook.marts.wide import wide_table
 from daybook.operators.spans import clip_spans
 from daybook.staging.daily import dated_counts
@@ -16,14 +16,15 @@ from daybook.staging.staged import Staged
 from daybook.storage.tables import Table
 
 
-def backfill_days(table: Table, staged: Staged, rules: FactRules, first: date, last: date) -> None:
-    """Give the days from ``first`` through ``last`` the rows that a full build would have.
+def backfill_days(table: Table, staged: Staged, as_of: date, first: date, last: date) -> None:
+    """Give the days from ``first`` through ``last`` the rows of a full build at ``as_of``.
 
     All other rows stay as they are, stale or not. Only the range's own days are generated, and
     only the partitions that hold them are rewritten.
     """
     if first > last:
         raise ValueError(f"the first day, {first}, is after the last day, {last}")
+    rules = replace(stored_rules(table), as_of=as_of)
     spans = fact_spans(staged, rules, dated_counts(staged.transactions, last=last))
     in_range = clip_spans(spans.dropna(subset=["valid_from"]), F.lit(first), F.lit(last), [COUNT])
     partitions = partitions_between(table, first, last)

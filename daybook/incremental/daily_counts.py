@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.incremental.loads import Intake, Load, take_in
+from daybook.incremental.loads import Load, take_in
+from daybook.operators.concurrency import map_together
 from daybook.sources.readers import Sources, loaded_at
 from daybook.sources.schemas import TRANSACTIONS
 from daybook.staging.models import STG_TRANSACTIONS
-from daybook.storage.scratch import cached
 from daybook.storage.tables import Table, by_month
 
 _KEY = ["account_id", "transaction_date"]
@@ -26,28 +26,25 @@ class StoredDailyCounts:
 
     def merge(self, sources: Sources, load: Load = Load()) -> None:
         """Add a load's counts to the months that it touches; keep unusable rows as they came."""
-        in_step = self.counts.notes == self.set_aside.notes
-        intake = take_in(sources, load, self.set_aside.notes, [TRANSACTIONS])
-        if not (intake.is_empty and self.set_aside.exists):
-            self._set_aside(intake)
-        if not in_step:
-            intake = take_in(sources, load, self.counts.notes, [TRANSACTIONS])
-        if not (intake.is_empty and self.counts.exists):
-            self._add(intake)
-
-    def _set_aside(self, intake: Intake) -> None:
-        raw = intake.new[TRANSACTIONS]
+        writers = {self.counts: self._add, self.set_aside: self._set_aside}
+
+        def bring_up_to_date(table: Table) -> None:
+            intake = take_in(sources, load, table.notes, [TRANSACTIONS])
+            if not (intake.is_empty and table.exists):
+                writers[table](intake.new[TRANSACTIONS], intake.notes)
+
+        map_together(self.counts.spark, bring_up_to_date, writers)
+
+    def _set_aside(self, raw: DataFrame, notes: dict) -> None:
         staged = STG_TRANSACTIONS.columns(raw)
         lacks_key = staged["account_id"].isNull() | staged["transaction_date"].isNull()
-        self.set_aside.append(raw.where(lacks_key), intake.notes)
+        self.set_aside.append(raw.where(lacks_key), notes)
 
-    def _add(self, intake: Intake) -> None:
-        raw = intake.new[TRANSACTIONS]
+    def _add(self, raw: DataFrame, notes: dict) -> None:
         rows = STG_TRANSACTIONS.convert(
             raw, F.lit(1).alias("source_rows"), loaded_at(raw).alias("last_loaded_at")
         )
-        with cached(_add_up(rows.dropna(subset=_KEY))) as added:
-            self.counts.merge(added, lambda old, new: _add_up(old.unionByName(new)), intake.notes)
+        self.counts.merge(rows.drop("account_transaction_id").dropna(subset=_KEY), _add_up, notes)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.frames import stack
 from daybook.sources.readers import Sources, loaded_at
-from daybook.sources.schemas import ACCOUNT_SOURCES
+from daybook.sources.schemas import ACCOUNT_SOURCES, LOADED_AT
 
 _NOTE = "taken_in"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -28,7 +28,7 @@ Range = tuple[datetime, datetime]
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that arrived from ``since`` on and before ``before``. Times without a zone are UTC."""
+    """The rows that arrived from ``since`` on and before ``before``. A time with no zone is UTC."""
 
     since: datetime | None = None
     before: datetime | None = None
@@ -37,9 +37,9 @@ class Load:
         """Whether each row of a raw table belongs to the load."""
         included = F.lit(True)
         if self.since:
-            included &= loaded_at(raw) >= _literal(_in_utc(self.since))
+            included &= _arrival(raw) >= _literal(raw, self.since)
         if self.before:
-            included &= loaded_at(raw) < _literal(_in_utc(self.before))
+            included &= _arrival(raw) < _literal(raw, self.before)
         return included
 
 
@@ -69,11 +69,8 @@ def take_in(
         return raw.where(load.includes(raw) & ~_within(raw, taken[name]))
 
     new = Sources(new_rows)
-    latest = stack(
-        new[name].agg(F.lit(name).alias("name"), F.max(loaded_at(new[name])).alias("at"))
-        for name in names
-    )
-    ends = dict(latest.dropna().select("name", F.unix_micros("at")).collect())
+    latest = stack(_last_arrival(new[name], name) for name in names)
+    ends = dict(latest.dropna().collect())
     held = taken | {
         name: _merged([*taken[name], (since, _EPOCH + timedelta(microseconds=micros))])
         for name, micros in ends.items()
@@ -88,7 +85,7 @@ def take_in(
 
 def _read_ranges(notes: Mapping, name: str) -> list[Range]:
     written = notes.get(_NOTE, {}).get(name, [])
-    return [(datetime.fromisoformat(first), datetime.fromisoformat(last)) for first, last in written]
+    return [tuple(map(datetime.fromisoformat, ends)) for ends in written]
 
 
 def _merged(ranges: list[Range]) -> list[Range]:
@@ -102,7 +99,7 @@ def _merged(ranges: list[Range]) -> list[Range]:
 
 
 def _within(raw: DataFrame, ranges: list[Range]) -> Column:
-    tests = (loaded_at(raw).between(_literal(first), _literal(last)) for first, last in ranges)
+    tests = (_arrival(raw).between(*(_literal(raw, end) for end in ends)) for ends in ranges)
     return reduce(operator.or_, tests, F.lit(False))
 
 
@@ -110,5 +107,21 @@ def _in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _literal(moment: datetime) -> Column:
-    return F.timestamp_micros(F.lit((moment - _EPOCH) // timedelta(microseconds=1)))
+def _last_arrival(raw: DataFrame, name: str) -> DataFrame:
+    last = raw.agg(F.max(_arrival(raw)).alias(LOADED_AT))
+    return last.select(F.lit(name).alias("name"), F.unix_micros(loaded_at(last)).alias("micros"))
+
+
+def _is_zoneless(raw: DataFrame) -> bool:
+    return (LOADED_AT, "timestamp_ntz") in raw.dtypes
+
+
+def _arrival(raw: DataFrame) -> Column:
+    """``loaded_at`` in the type that it is stored in, so that filters on it reach the scan."""
+    return F.col(LOADED_AT) if _is_zoneless(raw) else loaded_at(raw)
+
+
+def _literal(raw: DataFrame, moment: datetime) -> Column:
+    """A moment in the type of ``_arrival``."""
+    kind = "timestamp_ntz" if _is_zoneless(raw) else "timestamp_ltz"
+    return F.lit(_in_utc(moment).isoformat()).cast(kind)

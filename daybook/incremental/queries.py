@@ -63,7 +63,7 @@ def snapshot_backfill(
     if not table.exists:
         early = Staged(sources.where(Load(before=cut_off).includes))
         table.replace(wide_table(early, first_rules), first_rules.to_notes())
-    backfill_days(table, Staged(sources), FactRules(as_of), first_day, last_day)
+    backfill_days(table, Staged(sources), as_of, first_day, last_day)
     return control_totals(table.read())
 
 
@@ -100,5 +100,5 @@ def merge_daily_counts(
 def active_accounts_restatement(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
-    """How late rows change history: seven-day active accounts as first reported and as known now."""
+    """How late rows alter history: seven-day active accounts as first reported and as now known."""
     return restated_active_accounts(folder_sources(spark, source_dir)[TRANSACTIONS], as_of)

@@ -57,11 +57,9 @@ def refresh_fact(table: Table, sources: Sources, as_of: date, load: Load = Load(
     restated = materialize(_restated_accounts(Staged(intake.new), known, old_rules))
     fresh = _fresh_rows(table, known, restated, old_rules, rules)
     changes = materialize(net_changes(_rows_in_doubt(table, restated, rules), fresh, FACT_KEY))
-    table.merge(
-        changes,
-        lambda stored, changed: apply_changes(stored, changed, FACT_KEY),
-        rules.to_notes() | intake.notes,
-    )
+    touched = table.partitions_of(changes)
+    merged = apply_changes(table.read(touched), changes, FACT_KEY)
+    table.replace_partitions(merged, touched, rules.to_notes() | intake.notes)
     return changes
 
 

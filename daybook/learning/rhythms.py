@@ -1,6 +1,5 @@
 """Group users by the weekdays on which they transact."""
 
-import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +16,7 @@ from daybook.storage.scratch import cached, materialize_counting
 SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 
 _SEEDS = (1, 2, 3)
+_MIN_PARTITIONS = 8
 _USERS_PER_PARTITION = 200_000
 _DECIMALS = 6
 
@@ -45,14 +45,14 @@ def cluster_users(shares: DataFrame, clusters: int = 4) -> DataFrame:
     if count == 0:
         return users.withColumn("cluster_id", F.lit(0).cast("bigint"))
     points = (
-        users.repartition(math.ceil(count / _USERS_PER_PARTITION), "user_id")
+        users.repartition(max(_MIN_PARTITIONS, count // _USERS_PER_PARTITION), "user_id")
         .sortWithinPartitions("user_id")
         .select(array_to_vector(F.array(*SHARES)).alias("features"))
     )
+    # The row solver, unlike the default, copes with fewer distinct points than clusters.
+    learners = [KMeans(k=clusters, seed=seed, solver="row") for seed in _SEEDS]
     with cached(points):
-        models = map_together(
-            users.sparkSession, lambda seed: KMeans(k=clusters, seed=seed).fit(points), _SEEDS
-        )
+        models = map_together(users.sparkSession, lambda learner: learner.fit(points), learners)
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 2 * _DECIMALS))
     centres = sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
     distances = F.array(*map(_squared_distance, centres))

@@ -18,7 +18,7 @@ WITH RECURSIVE months AS (
     LEFT JOIN months m ON m.account_type = s.account_type AND state = origin
     GROUP BY s.account_type, origin, destination
 ), outlook(account_type, months_ahead, account_state, expected_accounts) AS (
-    SELECT account_type, 0::BIGINT, origin, (count(*) FILTER (is_current AND state = origin))::DOUBLE
+    SELECT account_type, 0::BIGINT, origin, count_if(is_current AND state = origin)::DOUBLE
     FROM states JOIN months USING (account_type)
     GROUP BY account_type, origin
     UNION ALL

@@ -1,5 +1,9 @@
 WITH requests AS (
-    SELECT request_id, account_id_hashed AS account_id, status_at, status_at >= created_at AS existed
+    SELECT
+        request_id,
+        account_id_hashed AS account_id,
+        status_at,
+        status_at >= created_at AS existed
     FROM status_requests LEFT JOIN account_register ON account_id = account_id_hashed
 ), answers AS (
     SELECT

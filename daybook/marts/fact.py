@@ -1,13 +1,12 @@
 """The account-by-day fact: each day's state with running and rolling activity."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.rules import is_open
 from daybook.marts.rules import FactRules
 from daybook.marts.timeline import account_timeline
-from daybook.operators.spans import clip_spans, expand_days, merge_spans
+from daybook.operators.spans import expand_days, merge_spans
 from daybook.staging.daily import dated_counts
 from daybook.staging.staged import Staged
 
@@ -55,10 +54,7 @@ def is_active(rolling: Column, rules: FactRules) -> Column:
 
 def fact_spans(staged: Staged, rules: FactRules, counts: DataFrame | None = None) -> DataFrame:
     """The fact as spans, from all transactions or from the given ``dated_counts`` only."""
-    attributes = staged.accounts.select(
-        "account_id", "user_id", F.col("created_at").alias("account_created_at")
-    )
-    return _measured_spans(staged, rules, counts).join(attributes, "account_id", "left")
+    return _with_account(_measured_spans(staged, rules, counts), staged)
 
 
 def fact_rows(spans: DataFrame) -> DataFrame:
@@ -71,19 +67,16 @@ def snapshot_fact(staged: Staged, rules: FactRules) -> DataFrame:
     return fact_rows(fact_spans(staged, rules))
 
 
-def latest_rows(spans: DataFrame, rules: FactRules) -> DataFrame:
+def latest_rows(staged: Staged, rules: FactRules) -> DataFrame:
     """Each account's most recent row of the fact, without producing its other days."""
-    last_day = F.lit(rules.last_day)
-    return fact_rows(clip_spans(spans, last_day, last_day, [COUNT]))
+    counts = dated_counts(staged.transactions, last=rules.last_day)
+    return _with_account(_latest_values(staged, rules, counts), staged).select(*FACT_COLUMNS)
 
 
 def latest_flags(staged: Staged, rules: FactRules) -> DataFrame:
     """The two flags of each account's most recent row, from the last few days' counts alone."""
-    first = rules.last_day - timedelta(days=rules.span_days - 1)
-    recent = dated_counts(staged.transactions, first, rules.last_day)
-    spans = _measured_spans(staged, rules, recent)
-    is_latest = F.isnull("valid_from") | (F.col("valid_to") > F.lit(rules.last_day))
-    return spans.where(is_latest).select("account_id", OPEN, ACTIVE)
+    recent = dated_counts(staged.transactions, rules.last_span_start, rules.last_day)
+    return _latest_values(staged, rules, recent).select("account_id", OPEN, ACTIVE)
 
 
 def flag_spans(staged: Staged, rules: FactRules) -> DataFrame:
@@ -95,11 +88,37 @@ def flag_spans(staged: Staged, rules: FactRules) -> DataFrame:
 def _measured_spans(staged: Staged, rules: FactRules, counts: DataFrame | None) -> DataFrame:
     if counts is None:
         counts = dated_counts(staged.transactions, last=rules.last_day)
-    timeline = account_timeline(staged, rules, counts, [rules.span_days])
-    if rules.exact:
-        timeline = timeline.where(F.isnotnull("valid_from"))
     return (
-        timeline.withColumns(activity_measures(rules))
+        account_timeline(staged, rules, counts, [rules.span_days])
+        .withColumns(activity_measures(rules))
         .withColumn(ACTIVE, is_active(F.col(ROLLING), rules))
         .drop("transactions", "inflation")
     )
+
+
+def _latest_values(staged: Staged, rules: FactRules, counts: DataFrame) -> DataFrame:
+    day, last_day = F.col("valid_from"), F.lit(rules.last_day)
+    count = activity_measures(rules)[COUNT]
+    rolling = F.sum(F.when(day >= F.lit(rules.last_span_start), count))
+    return (
+        account_timeline(staged, rules, counts)
+        .groupBy("account_id")
+        .agg(
+            F.when(F.count(day) > 0, last_day).alias("date_day"),
+            F.max(LAST_CLOSED).alias(LAST_CLOSED),
+            F.max(LAST_REOPENED).alias(LAST_REOPENED),
+            F.sum(F.when(day == last_day, count)).alias(COUNT),
+            F.sum(count).alias(TO_DATE),
+            rolling.alias(ROLLING),
+            is_open(F.max(LAST_CLOSED), F.max(LAST_REOPENED)).alias(OPEN),
+            is_active(rolling, rules).alias(ACTIVE),
+        )
+    )
+
+
+def _with_account(rows: DataFrame, staged: Staged) -> DataFrame:
+    """Both sides are partitioned by account already, so this join moves no rows."""
+    attributes = staged.accounts.select(
+        "account_id", "user_id", F.col("created_at").alias("account_created_at")
+    )
+    return rows.join(attributes, "account_id", "left")

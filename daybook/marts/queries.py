@@ -131,8 +131,7 @@ def latest_account_record(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Every account's most recent row of the classic fact: its current state and activity."""
-    rules = FactRules(as_of)
-    return fact.latest_rows(fact.fact_spans(stage_folder(spark, source_dir), rules), rules)
+    return fact.latest_rows(stage_folder(spark, source_dir), FactRules(as_of))
 
 
 def date_spine(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -46,6 +46,11 @@ class FactRules:
         """How many days the rolling sum covers, the current one included."""
         return self.rolling_days or (7 if self.exact else 8)
 
+    @property
+    def last_span_start(self) -> date:
+        """The earliest day that the last day's rolling sum covers."""
+        return self.last_day - timedelta(days=self.span_days - 1)
+
     def first_day(self, created_at: str = "created_at") -> Column:
         """An account's first day in the calendar, null if it has none."""
         first = F.greatest(utc_date(created_at), F.lit(self.start))

@@ -7,7 +7,9 @@ SELECT
     total_open_accounts,
     total_active_accounts_last_7_days
 FROM (
-    SELECT *, [total_accounts_opened, total_open_accounts, total_active_accounts_last_7_days] AS counts
+    SELECT
+        *,
+        [total_accounts_opened, total_open_accounts, total_active_accounts_last_7_days] AS counts
     FROM users_daily
     QUALIFY counts IS DISTINCT FROM (lag(counts) OVER (PARTITION BY user_id ORDER BY date_day))
 )

@@ -23,20 +23,24 @@ def account_timeline(
     counts: DataFrame | None = None,
     rolling_spans: Collection[int] = (),
 ) -> DataFrame:
-    """Spans that tile each registered account's days; one span without dates if it has none.
+    """Spans that tile each registered account's days.
+
+    Under the classic rules, an account without days has one span without dates.
 
     Levels are ``account_last_closed_at``, ``account_last_reopened_at``, ``is_account_open`` and
     the classic ``inflation`` factor. The amount ``transactions`` is the plain sum of ``counts``
     (rows of ``dated_counts``) on the span's first day. For each length in ``rolling_spans``, a
     new span also starts that many days after every count.
     """
-    last_day = F.lit(rules.last_day)
+    first_day, last_day = rules.first_day(), F.lit(rules.last_day)
     entries = staged.accounts.select(
         "account_id",
-        rules.first_day().alias("day"),
-        rules.first_day().alias("entered_on"),
+        first_day.alias("day"),
+        first_day.isNotNull().alias("entered"),
         F.lit(None).cast("bigint").alias("transactions"),
     )
+    if rules.exact:
+        entries = entries.where("entered")
     events = [daily_lifecycle(staged.closed, staged.reopened)]
     if counts is not None:
         events.append(daily_totals(counts))
@@ -49,22 +53,21 @@ def account_timeline(
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = points.where(F.isnull("day") | (F.col("day") <= last_day)).select(
         "account_id",
-        F.col("day").alias("valid_from"),
+        "day",
         F.coalesce(F.lead("day").over(history), F.date_add(last_day, 1)).alias("valid_to"),
-        F.max("entered_on").over(so_far).alias("entered_on"),
-        F.max("closed_at").over(so_far).alias("account_last_closed_at"),
-        F.max("reopened_at").over(so_far).alias("account_last_reopened_at"),
-        join_inflation(F.sum("closures").over(so_far), F.sum("reopens").over(so_far)).alias(
-            "inflation"
-        ),
         "transactions",
+        *(F.max(name).over(so_far).alias(name) for name in ("entered", "closed_at", "reopened_at")),
+        *(F.sum(name).over(so_far).alias(name) for name in ("closures", "reopens")),
     )
-    has_days = F.isnotnull("entered_on") & (F.col("valid_from") < F.col("valid_to"))
-    state = is_open(F.col("account_last_closed_at"), F.col("account_last_reopened_at"))
-    return (
-        spans.where(has_days | F.isnull("valid_from"))
-        .withColumn("is_account_open", state)
-        .drop("entered_on")
+    return spans.where("day IS NULL OR entered AND day < valid_to").select(
+        "account_id",
+        F.col("day").alias("valid_from"),
+        "valid_to",
+        F.col("closed_at").alias("account_last_closed_at"),
+        F.col("reopened_at").alias("account_last_reopened_at"),
+        is_open(F.col("closed_at"), F.col("reopened_at")).alias("is_account_open"),
+        join_inflation(F.col("closures"), F.col("reopens")).alias("inflation"),
+        "transactions",
     )
 
 

@@ -28,10 +28,32 @@ def day_run(day: Column | str, skipped: Column, length: int) -> Column:
 
     The set may reach past the day's block, and then needs ``carry_over``.
     """
-    _check_lengths(length)
+    _check_length(length)
     return day_bit(day) * (_bit(F.lit(length)) - _bit(skipped))
 
 
+def days_from(first: Column | str) -> Column:
+    """The set of the days of a row's ``block`` from ``first`` on."""
+    skipped = F.unix_date(first) - F.col("block") * BLOCK_DAYS
+    return _WHOLE_BLOCK + 1 - _bit(F.least(F.greatest(skipped, F.lit(0)), F.lit(BLOCK_DAYS)))
+
+
+def stretched(days: str, length: int) -> Column:
+    """The set in which each of the ``days`` stands for the ``length`` days that begin with it.
+
+    The set may reach past its block, and then needs ``carry_over``.
+    """
+    _check_length(length)
+    return F.expr(" | ".join(f"shiftleft({days}, {shift})" for shift in range(length)))
+
+
+def pack_spans(spans: DataFrame) -> DataFrame:
+    """One row per span and ``block`` that it touches, with the set of its ``days`` there."""
+    blocks = F.sequence(day_block("valid_from"), day_block(F.date_sub("valid_to", 1)))
+    days = days_from("valid_from") - days_from("valid_to")
+    return spans.withColumn("block", F.explode(blocks)).withColumn("days", days)
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per key and ``block``, the set ``days`` of its rows' ``day``, and any further aggregates."""
     return rows.groupBy(*keys, day_block("day").alias("block")).agg(
@@ -53,13 +75,7 @@ def extend_days(sets: DataFrame, keys: Sequence[str], spans: Mapping[str, int])
 
     Every day in ``days`` stands for the span of days that begins with it.
     """
-    _check_lengths(*spans.values())
-    covered = sets.withColumns(
-        {
-            name: F.expr(" | ".join(f"shiftleft(days, {shift})" for shift in range(length)))
-            for name, length in spans.items()
-        }
-    )
+    covered = sets.withColumns({name: stretched("days", length) for name, length in spans.items()})
     return carry_over(covered, keys, list(spans))
 
 
@@ -77,10 +93,11 @@ def carry_over(sets: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     )
 
 
-def count_by_day(sets: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ``day`` that is in any set, how many sets of each column hold it."""
+def count_by_day(sets: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Per key and ``day`` that is in any set, how many sets of each column hold that day."""
     holders = (F.sum(F.bit_get(name, "_position")).alias(name) for name in columns)
-    return _block_days(sets).groupBy("day").agg(*holders).where(F.greatest(F.lit(0), *columns) > 0)
+    counts = _block_days(sets).groupBy(*keys, "day").agg(*holders)
+    return counts.where(F.greatest(F.lit(0), *columns) > 0)
 
 
 def has_repeated_days(rows: DataFrame, keys: Sequence[str], day: str) -> bool:
@@ -101,6 +118,6 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
 
-def _check_lengths(*lengths: int) -> None:
-    if not all(1 <= length <= BLOCK_DAYS for length in lengths):
-        raise ValueError(f"a span must have 1 through {BLOCK_DAYS} days, not {lengths}")
+def _check_length(length: int) -> None:
+    if not 1 <= length <= BLOCK_DAYS:
+        raise ValueError(f"a span must have 1 through {BLOCK_DAYS} days, not {length}")

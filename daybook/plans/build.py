@@ -70,6 +70,10 @@ class Build:
     threads: int = THREADS
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
+    def __post_init__(self):
+        if self.retries < 0:
+            raise ValueError(f"retries must be at least 0, not {self.retries}")
+
     def run(self, select: Collection[str] = tuple(MODELS)) -> list[Outcome]:
         """Build the selected models. The others are read as they were last published."""
         if unknown := set(select) - MODELS.keys():

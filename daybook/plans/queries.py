@@ -42,7 +42,7 @@ def build_warehouse(
 def build_with_test_gates(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, target: str | None = None
 ) -> DataFrame:
-    """Build behind test gates from the raw and from the screened sources, to show how far each gets.
+    """Build behind test gates from the raw and the screened sources, to show how far each gets.
 
     Nothing is published on top of a model that failed its tests.
     """

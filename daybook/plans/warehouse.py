@@ -1,10 +1,11 @@
 """Where the models are published: folders for their rows and catalog names for their readers."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.plans.docs import COLUMN_DOCS, MODEL_DOCS
 from daybook.plans.models import MODELS, VIEWS
 from daybook.sources.readers import StoredSources
 from daybook.storage.files import Files
@@ -50,25 +51,33 @@ class Warehouse:
 
     def publish_view(self, model: str, sources: StoredSources) -> None:
         """Publish a staging model as a view that follows its source."""
-        self._publish(model, VIEWS[model].view_sql(sources))
+        view = VIEWS[model]
+        self._publish(model, view.view_sql(sources), view.column_names)
 
     def publish_table(self, model: str) -> None:
         """Point the model's catalog name at the latest version of its stored table."""
-        self._publish(model, self.table(model).select_sql())
+        table = self.table(model)
+        self._publish(model, table.select_sql(), table.version.columns)
 
     def attach(self, sources: StoredSources) -> None:
         """Make an earlier build known to a session whose catalog does not outlive it."""
         for model in MODELS:
+            if self.spark.catalog.tableExists(self.relation(model)):
+                continue
             if model in VIEWS:
                 self.publish_view(model, sources)
             elif self.table(model).exists:
                 self.publish_table(model)
 
-    def _publish(self, model: str, query: str) -> None:
+    def _publish(self, model: str, query: str, columns: Iterable[str]) -> None:
         schema = self.schema_of(model)
         location = Files(self.spark, self.folder).qualified(f"{self.folder}/{schema}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_text(location)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.relation(model)} AS {query}")
+        described = ", ".join(f"{name} COMMENT {_text(COLUMN_DOCS[name])}" for name in columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.relation(model)} ({described})"
+            f" COMMENT {_text(MODEL_DOCS[model])} AS {query}"
+        )
 
 
 def _quoted(name: str) -> str:

@@ -24,7 +24,7 @@ class Screening:
     rejected: DataFrame
 
 
-def judge_rows(raw: DataFrame, model: StagingModel) -> DataFrame:
+def with_reasons(raw: DataFrame, model: StagingModel) -> DataFrame:
     """The raw rows with the ``reason`` for rejecting each, null for those to keep.
 
     Of the valid rows that share a key, the one that was loaded first is kept.
@@ -54,11 +54,11 @@ def screen_sources(spark: SparkSession, sources: Sources, target: str) -> Screen
     """
 
     def screen(model: StagingModel) -> DataFrame:
-        judged = materialize(judge_rows(sources[model.source], model))
-        kept = judged.where(F.isnull("reason")).drop("reason")
+        screened = materialize(with_reasons(sources[model.source], model))
+        kept = screened.where(F.isnull("reason")).drop("reason")
         Table(spark, f"{target}/kept/{model.source}").replace(kept)
         quarantine = Table(spark, f"{target}/rejected/{model.source}")
-        rejected = quarantine.replace(judged.where(F.isnotnull("reason")))
+        rejected = quarantine.replace(screened.where(F.isnotnull("reason")))
         return rejected.select(
             F.lit(model.source).alias("source_name"),
             F.col(RAW_ACCOUNT_ID).cast("string"),

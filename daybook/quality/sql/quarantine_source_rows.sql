@@ -1,3 +1,3 @@
 SELECT source_name, account_id_hashed, raw_time, loaded_at, reason
-FROM judged_source_rows
+FROM screened_source_rows
 WHERE reason IS NOT NULL

@@ -8,7 +8,7 @@ WITH cells AS (
     UNION ALL
     SELECT
         source_name,
-        if(source_name = 'account_transactions', 'date', replace(source_name, 'account_', '') || '_ts'),
+        if(source_name = 'account_transactions', 'date', source_name[9:] || '_ts'),
         raw_time,
         event_at IS NULL
     FROM source_rows

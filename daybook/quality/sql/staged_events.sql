@@ -1,5 +1,6 @@
 -- The account and time of every staged row, by model.
-SELECT 'stg_account_created' AS model, 'created_at' AS time_column, account_id, created_at AS event_at
+SELECT
+    'stg_account_created' AS model, 'created_at' AS time_column, account_id, created_at AS event_at
 FROM stg_account_created
 UNION ALL
 SELECT 'stg_account_closed', 'closed_at', account_id, closed_at FROM stg_account_closed

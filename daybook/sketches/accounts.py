@@ -39,8 +39,8 @@ def heavy_accounts(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
     Each task summarises its rows in a frequent-items sketch, and only the sketches shuffle.
     """
     most = math.ceil(1 / min_share)
-    summary = events.agg(
-        F.count("account_id").alias("source_rows"),
+    summary = events.where(F.isnotnull("account_id")).agg(
+        F.count("*").alias("source_rows"),
         F.expr(f"approx_top_k(account_id, {most}, {max(most, TRACKED_IDS)})").alias("heaviest"),
     )
     return summary.select(

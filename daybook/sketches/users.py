@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.engagement.users import account_day_sets
+from daybook.engagement.users import account_active_months, account_day_sets
 from daybook.functions.numbers import or_zero
-from daybook.functions.times import month_start
 from daybook.operators.day_sets import unpack_days
 from daybook.operators.spans import fill_days
 from daybook.staging.staged import Staged
@@ -36,12 +35,17 @@ def users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def rolling_users(sketches: DataFrame, spans: Sequence[int], as_of: date) -> DataFrame:
     """Per day and span, the ``estimated_users`` active in the span that ends on that day.
 
-    The calendar is cut into tiles as long as the span. Any span is then the tail of one tile and
-    the head of the next, so each estimate costs three merges however long its span is.
+    From its first day on, the calendar is cut into tiles as long as the span. Any span is then the
+    tail of one tile and the head of the next, so an estimate costs three merges whatever its span.
     """
     span = F.col("span_days")
-    days = fill_days(sketches, [], as_of).withColumn("span_days", F.explode(F.lit(list(spans))))
-    tile = Window.partitionBy(span, F.floor(F.unix_date("date_day") / span))
+    age = F.datediff("date_day", F.min("date_day").over(Window.partitionBy(span)))
+    days = (
+        fill_days(sketches, [], as_of)
+        .withColumn("span_days", F.explode(F.lit(list(spans))))
+        .withColumn("tile", F.floor(age / span))
+    )
+    tile = Window.partitionBy(span, "tile")
     head, tail = (
         F.when(F.count("sketch").over(side) > 0, F.hll_union_agg("sketch").over(side))
         for side in (tile.orderBy("date_day"), tile.orderBy(F.desc("date_day")))
@@ -66,8 +70,8 @@ def returning_users(staged: Staged, as_of: date) -> DataFrame:
     calendar alone.
     """
     months = materialize(
-        unpack_days(account_day_sets(staged, as_of))
-        .groupBy(month_start("day").alias("month"))
+        account_active_months(staged, as_of)
+        .groupBy("month")
         .agg(F.theta_sketch_agg(_user_hash(), LOG_SKETCH_SIZE).alias("sketch"))
         .withColumn("users", F.theta_sketch_estimate("sketch"))
     )

@@ -17,11 +17,16 @@ def dated_counts(
     transactions: DataFrame, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """``account_id, day, transactions`` of the rows that have all three, within the given days."""
+    # Spark copies an expression into every filter on it, which would parse each raw text several
+    # times. Filters do not pass a generator, so this one has both values parsed once.
+    parsed = F.stack(F.lit(1), "transaction_date", "number_of_transactions")
     day = F.col("day")
-    rows = transactions.drop("account_transaction_id").withColumnsRenamed(
-        {"transaction_date": "day", "number_of_transactions": "transactions"}
+    rows = (
+        transactions.where(F.isnotnull("account_id"))
+        .select("*", parsed.alias("day", "transactions"))
+        .drop("account_transaction_id", "transaction_date", "number_of_transactions")
+        .dropna(subset=["day", "transactions"])
     )
-    rows = rows.where(F.isnotnull("account_id") & day.isNotNull() & F.isnotnull("transactions"))
     if first:
         rows = rows.where(day >= F.lit(first))
     if last:

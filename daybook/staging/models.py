@@ -43,6 +43,12 @@ class StagingModel:
         """The name of the staged view."""
         return f"stg_{self.source}"
 
+    @property
+    def column_names(self) -> list[str]:
+        """The staged columns, in order."""
+        key = [self.surrogate_key] if self.surrogate_key else []
+        return key + [column.name for column in self.conversions]
+
     @property
     def raw_time(self) -> str:
         """The raw column that ``time`` comes from."""

@@ -7,14 +7,13 @@ and progress always change together. Nothing is ever deleted, and a table has on
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.frames import without_keys
 from daybook.storage.files import Files
 from daybook.storage.scratch import scratch_folder
 
@@ -126,32 +125,16 @@ class Table:
 
     def merge(
         self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
         notes: Mapping | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(stored, changes)``.
-
-        ``changes`` is read more than once, so it should be cached or materialised. A table that
-        does not exist yet starts as ``changes``.
-        """
-        if not self.exists:
-            self.append(self._by_partition(changes), notes)
-            return
-        touched = self.partitions_of(changes)
-        merged = combine(self.read(touched), changes)
-        self.replace_partitions(self._by_partition(merged), touched, notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
-        """Add rows, replacing stored rows with the same key. Repeating it changes nothing."""
-        self.merge(rows, lambda old, new: without_keys(old, new, keys).unionByName(new), notes)
-
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Spark splits the large partitions."""
-        if self.version.partition_by is None:
-            return rows
-        keyed = rows.withColumn(_PARTITION, F.expr(self.version.partition_by))
-        return keyed.hint("rebalance", _PARTITION).drop(_PARTITION)
+        """Rewrite the partitions that ``rows`` touch as ``combine`` of their old and new rows."""
+        touched = []
+        if self.exists:
+            touched = self.partitions_of(rows)
+            rows = self.read(touched).unionByName(rows)
+        self.replace_partitions(combine(rows), touched, notes)
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, list[str]]:
         folder = f"data/{uuid4().hex}"

@@ -12,8 +12,9 @@ from daybook.sources.readers import Sources
 from daybook.sources.schemas import TRANSACTIONS
 from daybook.staging.daily import uses
 from daybook.staging.models import STG_TRANSACTIONS
-from daybook.storage.scratch import cached, materialize
-from daybook.streaming.sinks import BY_ACCOUNT, StreamTarget, add_once
+from daybook.storage.scratch import materialize
+from daybook.storage.tables import Table
+from daybook.streaming.sinks import StreamTarget, add_once
 
 DAILY_TOTALS = "daily_totals"
 ACTIVE_COUNTS = "active_counts"
@@ -72,32 +73,27 @@ def start_active_counts(
             .unpivot(["block", "days"], list(counted), "figure", "member")
             .where(F.isnotnull("member"))
         )
+        offered = materialize(extend_days(members, ["figure", "member"], {"days": span_days}))
         state = target.table(ACTIVE_DAYS, "block")
-        with cached(extend_days(members, ["figure", "member"], {"days": span_days})) as offered:
-            known = state.read(state.partitions_of(offered)) if state.exists else None
-            sets = materialize(_with_new_days(offered, known, keys))
-        new_days = sets.select(
-            "block",
-            *(F.when(F.col("figure") == name, F.col("new_days")).alias(name) for name in counted),
-        ).fillna(0)
+        new_days = _unknown_days(offered, state, keys).withColumns(
+            {name: F.when(F.col("figure") == name, F.col("days")).otherwise(0) for name in counted}
+        )
         increments = count_by_day(new_days, list(counted)).withColumnRenamed("day", "date_day")
-        # The figures go first: a replay skips them by batch id and repeats the harmless upsert.
+        # The figures go first: a replay skips them by batch id, and merging sets twice is harmless.
         add_once(target.table(ACTIVE_COUNTS), increments, ["date_day"], batch_id)
-        state.upsert(sets.drop("new_days"), keys)
+        state.merge(offered, lambda sets: sets.groupBy(*keys).agg(F.bit_or("days").alias("days")))
 
     rows = uses(STG_TRANSACTIONS.convert(streams[TRANSACTIONS])).select("account_id", "day")
     return [target.each_batch(rows, ACTIVE_COUNTS, store)]
 
 
-def _with_new_days(offered: DataFrame, known: DataFrame | None, keys: list[str]) -> DataFrame:
-    """The sets that grow, each with all its ``days`` and with the ``new_days`` among them."""
-    if known is None:
-        sets = offered.withColumn("known_days", F.lit(0))
-    else:
-        sets = offered.join(known.withColumnRenamed("days", "known_days"), keys, "left")
-    merged = F.col("days").bitwiseOR(or_zero("known_days"))
-    added = merged.bitwiseXOR(or_zero("known_days"))
-    return sets.where(added != 0).select(*keys, merged.alias("days"), added.alias("new_days"))
+def _unknown_days(offered: DataFrame, state: Table, keys: list[str]) -> DataFrame:
+    """The offered sets without the days that the stored ones hold already."""
+    if not state.exists:
+        return offered
+    known = state.read(state.partitions_of(offered)).withColumnRenamed("days", "known_days")
+    unknown = F.col("days").bitwiseAND(F.bitwise_not(or_zero("known_days")))
+    return offered.join(known, keys, "left").withColumn("days", unknown)
 
 
 def start_silences(
@@ -121,7 +117,7 @@ def start_silences(
         .where(resumed.isNull() | (resumed > alert_date))
         .select("account_id", "last_used_date", alert_date.alias("alert_date"), resumed)
     )
-    return [target.upsert(silences, SILENCES, ["account_id"], BY_ACCOUNT)]
+    return [target.upsert(silences, SILENCES, ["account_id"])]
 
 
 def alerts_due(silences: DataFrame, as_of: date) -> DataFrame:

@@ -18,7 +18,7 @@ def start_feed_health(
 ) -> list[StreamingQuery]:
     """Keep each hour's deliveries, distinct messages and rejects, and flag hours with too many.
 
-    Messages are judged before they are deduplicated, so no payload is shuffled or kept as state.
+    Messages are validated before they are deduplicated, so no payload is shuffled or kept as state.
     """
     feed = streams[FEED]
     deliveries = feed.withColumn("hour_start", utc_hour(as_instant(feed, "sent_at")))

@@ -11,7 +11,7 @@ from daybook.operators.frames import stack
 from daybook.sources.readers import Sources
 from daybook.sources.schemas import CLOSED, CREATED, REOPENED, TRANSACTIONS
 from daybook.staging.models import STG_CLOSED, STG_CREATED, STG_REOPENED, STG_TRANSACTIONS
-from daybook.streaming.sinks import BY_ACCOUNT, StreamTarget
+from daybook.streaming.sinks import StreamTarget
 
 CLOSURES = "closures"
 UNUSABLE_CLOSURES = "closures_unusable"
@@ -92,7 +92,7 @@ def start_account_states(streams: Sources, target: StreamTarget) -> list[Streami
             F.sum("number_of_transactions").alias("total_transactions"),
         )
     )
-    return [target.upsert(states, ACCOUNT_STATES, ["account_id"], BY_ACCOUNT)]
+    return [target.upsert(states, ACCOUNT_STATES, ["account_id"])]
 
 
 def _once(events: DataFrame) -> DataFrame:

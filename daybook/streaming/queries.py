@@ -40,7 +40,7 @@ def stream_account_state(
     """Keep every account's current state up to date, in whatever order its events arrive."""
     sink = _sink(spark, target)
     await_all(lifecycle.start_account_states(stream_sources(spark, source_dir), sink))
-    return sink.table(lifecycle.ACCOUNT_STATES).read()
+    return sink.upserted(lifecycle.ACCOUNT_STATES)
 
 
 def stream_daily_totals(
@@ -67,7 +67,7 @@ def stream_inactivity_alerts(
     """Alert when a transacting account falls silent for 30 days, and record when it resumes."""
     sink = _sink(spark, target)
     await_all(activity.start_silences(stream_sources(spark, source_dir), sink))
-    return activity.alerts_due(sink.table(activity.SILENCES).read(), as_of)
+    return activity.alerts_due(sink.upserted(activity.SILENCES), as_of)
 
 
 def stream_feed_health(
@@ -76,7 +76,7 @@ def stream_feed_health(
     """Watch the message feed hour by hour and alert when too many messages fail validation."""
     sink = _sink(spark, target)
     await_all(feed.start_feed_health(stream_sources(spark, source_dir), sink))
-    return sink.table(feed.FEED_HEALTH).read()
+    return sink.upserted(feed.FEED_HEALTH)
 
 
 def _sink(spark: SparkSession, target: str | None) -> StreamTarget:

@@ -7,18 +7,16 @@ grows with the data, which is why it is kept in RocksDB or in tables and never o
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daybook.storage.scratch import cached
+from daybook.session import set_where_unset
 from daybook.storage.tables import Table
 
-# Tables with rows per account are split by id, so that a small batch rewrites only some of them.
-BY_ACCOUNT = "pmod(xxhash64(account_id), 16)"
+_BATCH = "batch_id"
 
-# Used unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,73 +29,74 @@ class StreamTarget:
     """A shared folder for streaming jobs. A job restarted on the same folder resumes.
 
     With an ``interval`` such as "1 minute" a job keeps running. Without one it takes in what has
-    arrived and stops.
+    arrived and stops. An upserted table is compacted after ``compact_after`` batches.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    compact_after: int = 50
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """A table that batches are merged into."""
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
-    def appended(self, name: str, schema: str) -> DataFrame:
-        """The rows that ``append`` has committed."""
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Start appending to a Parquet folder. Spark's file sink commits each batch once."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         return self._start(writer, name)
 
-    def upsert(
-        self, rows: DataFrame, name: str, keys: Sequence[str], partition_by: str | None = None
-    ) -> StreamingQuery:
-        """Start upserting an aggregation's changed rows. A replayed batch changes nothing."""
+    def appended(self, name: str, schema: str) -> DataFrame:
+        """The rows that ``append`` has committed."""
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+
+    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StreamingQuery:
+        """Start storing an aggregation's changes: a batch's rows replace all rows of their keys.
+
+        A batch writes only its own rows, so its cost does not grow with the table. The rows that
+        they replace are skipped by ``upserted`` and left behind by the next compaction.
+        """
 
-        def store(batch: DataFrame, _: int) -> None:
-            with cached(batch):
-                self.table(name, partition_by).upsert(batch, keys)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            table = self.table(name)
+            if _holds_batch(table, batch_id):
+                # Spark commits a batch's state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                notes = {_BATCH: batch_id, "keys": list(keys)}
+                table.append(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), notes)
+            if len(table.version.folders_of()) > self.compact_after:
+                table.replace(_latest_rows(table), table.notes)
 
         return self.each_batch(rows, name, store)
 
+    def upserted(self, name: str) -> DataFrame:
+        """The current rows of a table that ``upsert`` keeps."""
+        return _latest_rows(self.table(name)).drop(_BATCH)
+
     def each_batch(
         self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start calling ``store(batch, batch_id)``, which must tolerate a replay of its last call."""
+        """Start calling ``store(batch, batch_id)``. A restart may repeat the last call."""
         return self._start(rows.writeStream.outputMode("update").foreachBatch(store), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
         # A stream copies the session's settings as it starts, so the session gets its own back.
-        conf = self.spark.conf
-        borrowed = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+        borrowed = set_where_unset(self.spark, _STATE_SETTINGS)
         try:
-            for key in borrowed:
-                conf.set(key, _STATE_DEFAULTS[key])
             return writer.trigger(**trigger).start()
         finally:
             for key in borrowed:
-                conf.unset(key)
-
-
-def is_applied(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds this batch, as it does when a restart replays it."""
-    return table.notes.get("batch_id", -1) >= batch_id
+                self.spark.conf.unset(key)
 
 
 def add_once(table: Table, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Add a batch's figures to the stored ones. The batch id is published with the sums."""
-    figures = [name for name in increments.columns if name not in keys]
-
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new)
-        return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
-
-    if not is_applied(table, batch_id):
-        table.merge(increments, add, {"batch_id": batch_id})
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
+    if not _holds_batch(table, batch_id):
+        table.merge(increments, lambda rows: rows.groupBy(*keys).agg(*sums), {_BATCH: batch_id})
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -109,3 +108,15 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _holds_batch(table: Table, batch_id: int) -> bool:
+    return table.notes.get(_BATCH, -1) >= batch_id
+
+
+def _latest_rows(table: Table) -> DataFrame:
+    rows = table.read()
+    if len(table.version.folders_of()) == 1:
+        return rows
+    latest = F.max(_BATCH).over(Window.partitionBy(*table.notes["keys"]))
+    return rows.withColumn("_latest", latest).where(f"{_BATCH} = _latest").drop("_latest")
