@@ -3,7 +3,6 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,7 +46,7 @@ def build(spark: SparkSession, args: Namespace) -> bool:
         gated=args.gated,
         retries=args.retries,
         threads=args.threads,
-        run_id=args.run_id or uuid4().hex,
+        run_id=args.run_id,
     ).run(args.select)
     for outcome in outcomes:
         print(f"{outcome.model:28}{outcome.status}")

@@ -15,6 +15,14 @@ def active_users_7d(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
     return active_rate.active_user_rate(stage_folder(spark, source_dir), FactRules(as_of))
 
 
+def active_users_7d_exact(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """The headline metric on the exact fact, to show beside the classic one before switching."""
+    rules = FactRules(as_of, exact=True)
+    return active_rate.active_user_rate(stage_folder(spark, source_dir), rules)
+
+
 def active_users_7d_by_segment(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.feed.landing import land_messages, landed_messages
+from daybook.feed.merging import StagedWithFeed
 from daybook.feed.messages import field_inventory
+from daybook.marts.dimensions import account_dimension
 from daybook.sources.readers import folder_sources
 from daybook.sources.schemas import FEED
 from daybook.storage.scratch import scratch_folder
@@ -21,3 +23,8 @@ def ingest_account_feed(
 def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which fields and JSON types each source sends and since when, to catch upstream changes."""
     return field_inventory(folder_sources(spark, source_dir)[FEED])
+
+
+def dim_accounts_with_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact account dimension including the events that so far only the feed has reported."""
+    return account_dimension(StagedWithFeed(folder_sources(spark, source_dir)), exact=True)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, partial
 from uuid import uuid4
 
@@ -68,9 +68,10 @@ class Build:
     gated: bool = False
     retries: int = 1
     threads: int = THREADS
-    run_id: str = field(default_factory=lambda: uuid4().hex)
+    run_id: str | None = None
 
     def __post_init__(self):
+        self.run_id = self.run_id or uuid4().hex
         if self.retries < 0:
             raise ValueError(f"retries must be at least 0, not {self.retries}")
 
@@ -166,7 +167,7 @@ def raise_errors(outcomes: Collection[Outcome]) -> None:
 def preview_model(staged: Staged, rules: FactRules, name: str) -> DataFrame:
     """The rows that a build would give a model, derived without storing anything."""
     if name in VIEWS:
-        return VIEWS[name].stage(staged.sources[VIEWS[name].source])
+        return staged.rows(VIEWS[name])
     if name == DIM_ACCOUNTS:
         return account_dimension(staged, rules.exact)
     if name == DIM_USERS:

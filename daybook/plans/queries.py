@@ -22,11 +22,20 @@ from daybook.storage.scratch import scratch_folder
 
 
 def build_warehouse(
-    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, target: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    as_of: date = AS_OF,
+    target: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Rebuild all eight models, and list each with the number of rows that it now publishes."""
+    """Rebuild all eight models, and list each with the number of rows that it now publishes.
+
+    Giving the ``target`` and ``run_id`` of a stopped build resumes it.
+    """
     warehouse = Warehouse(spark, target or scratch_folder(spark))
-    raise_errors(Build(warehouse, folder_sources(spark, source_dir), FactRules(as_of)).run())
+    sources = folder_sources(spark, source_dir)
+    raise_errors(Build(warehouse, sources, FactRules(as_of), run_id=run_id).run())
     return stack(
         warehouse.read(name).select(
             F.lit(name).alias("model"),

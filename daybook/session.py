@@ -33,3 +33,8 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     for key in unset:
         spark.conf.set(key, settings[key])
     return unset
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

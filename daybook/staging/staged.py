@@ -5,8 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.readers import Sources, folder_sources
-from daybook.sources.schemas import CLOSED, CREATED, REOPENED, TRANSACTIONS
-from daybook.staging.models import STG_CLOSED, STG_CREATED, STG_REOPENED, STG_TRANSACTIONS
+from daybook.staging.models import (
+    STG_CLOSED,
+    STG_CREATED,
+    STG_REOPENED,
+    STG_TRANSACTIONS,
+    StagingModel,
+)
 from daybook.staging.register import register_accounts
 
 
@@ -16,25 +21,29 @@ class Staged:
     def __init__(self, sources: Sources):
         self.sources = sources
 
+    def rows(self, model: StagingModel) -> DataFrame:
+        """The rows of one staging model."""
+        return model.stage(self.sources[model.source])
+
     @cached_property
     def created(self) -> DataFrame:
         """``account_id, user_id, account_type, created_at``, one row per source row."""
-        return STG_CREATED.stage(self.sources[CREATED])
+        return self.rows(STG_CREATED)
 
     @cached_property
     def closed(self) -> DataFrame:
         """``account_id, closed_at``, without redeliveries."""
-        return STG_CLOSED.stage(self.sources[CLOSED])
+        return self.rows(STG_CLOSED)
 
     @cached_property
     def reopened(self) -> DataFrame:
         """``account_id, reopened_at``, one row per source row."""
-        return STG_REOPENED.stage(self.sources[REOPENED])
+        return self.rows(STG_REOPENED)
 
     @cached_property
     def transactions(self) -> DataFrame:
         """``account_transaction_id, account_id, number_of_transactions, transaction_date``."""
-        return STG_TRANSACTIONS.stage(self.sources[TRANSACTIONS])
+        return self.rows(STG_TRANSACTIONS)
 
     @cached_property
     def accounts(self) -> DataFrame:

@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="daybook-")
         spark.sparkContext.setCheckpointDir(root)

@@ -1,5 +1,6 @@
 """Hourly health of the message feed."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,33 +9,41 @@ from daybook.functions.times import as_instant, utc_hour
 from daybook.operators.frames import stack
 from daybook.sources.readers import Sources
 from daybook.sources.schemas import FEED
-from daybook.streaming.sinks import StreamTarget
+from daybook.streaming.sinks import StreamTarget, add_once
 
 FEED_HEALTH = "feed_health"
 
 
-def start_feed_health(
-    streams: Sources, target: StreamTarget, alert_percent: int = 5
-) -> list[StreamingQuery]:
-    """Keep each hour's deliveries, distinct messages and rejects, and flag hours with too many.
+def start_feed_health(streams: Sources, target: StreamTarget) -> list[StreamingQuery]:
+    """Keep each hour's numbers of deliveries, distinct messages and rejected messages.
 
-    Messages are validated before they are deduplicated, so no payload is shuffled or kept as state.
+    A message is new as long as all its deliveries have come in a single batch. Unlike
+    ``dropDuplicates``, that test is an aggregation, so a flood of redeliveries is combined before
+    it shuffles. Messages are validated first, so no payload is shuffled or kept as state.
     """
     feed = streams[FEED]
     deliveries = feed.withColumn("hour_start", utc_hour(as_instant(feed, "sent_at")))
-    messages = (
+    # In a stream, the current time is the batch's own, which a replay repeats.
+    new_messages = (
         validate_messages(deliveries)
-        .select("message_id", "hour_start", (F.col("status") != ACCEPTED).alias("is_rejected"))
-        .dropDuplicates(["message_id"])
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("message_id", "hour_start", (F.col("status") != ACCEPTED).alias("is_rejected"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    hours = (
-        stack([messages, deliveries.select("hour_start")])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(F.isnull("is_rejected")).alias("deliveries"),
-            F.count("is_rejected").alias("messages"),
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        increments = batch.groupBy("hour_start").agg(
+            F.count_if(F.isnull("is_new")).alias("deliveries"),
+            F.count("is_new").alias("messages"),
             F.count_if("is_rejected").alias("rejected"),
         )
-        .withColumn("is_alert", F.col("rejected") * 100 > F.col("messages") * alert_percent)
-    )
-    return [target.upsert(hours, FEED_HEALTH, ["hour_start"])]
+        add_once(target.table(FEED_HEALTH), increments, ["hour_start"], batch_id)
+
+    rows = stack([new_messages, deliveries.select("hour_start")])
+    return [target.each_batch(rows, FEED_HEALTH, store)]
+
+
+def with_alerts(hours: DataFrame, alert_percent: int = 5) -> DataFrame:
+    """Flag the stored hours in which more than ``alert_percent`` of the messages were rejected."""
+    return hours.withColumn("is_alert", F.col("rejected") * 100 > F.col("messages") * alert_percent)

@@ -96,5 +96,10 @@ def start_account_states(streams: Sources, target: StreamTarget) -> list[Streami
 
 
 def _once(events: DataFrame) -> DataFrame:
-    """Each complete event the first time it arrives."""
-    return events.dropna().dropDuplicates()
+    """Each complete event the first time it arrives.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task. They are therefore thinned
+    out to one per input split first, so that a flood of redeliveries is shared by many tasks.
+    """
+    per_split = events.dropna().withColumn("split", F.spark_partition_id()).dropDuplicates()
+    return per_split.drop("split").dropDuplicates()

@@ -76,7 +76,7 @@ def stream_feed_health(
     """Watch the message feed hour by hour and alert when too many messages fail validation."""
     sink = _sink(spark, target)
     await_all(feed.start_feed_health(stream_sources(spark, source_dir), sink))
-    return sink.upserted(feed.FEED_HEALTH)
+    return feed.with_alerts(sink.table(feed.FEED_HEALTH).read())
 
 
 def _sink(spark: SparkSession, target: str | None) -> StreamTarget:

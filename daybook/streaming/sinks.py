@@ -11,17 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daybook.session import set_where_unset
+from daybook.session import is_local, set_where_unset
 from daybook.storage.tables import Table
 
 _BATCH = "batch_id"
-
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -60,8 +54,7 @@ class StreamTarget:
         def store(batch: DataFrame, batch_id: int) -> None:
             table = self.table(name)
             if _holds_batch(table, batch_id):
-                # Spark commits a batch's state only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
+                _discard(batch)
             else:
                 notes = {_BATCH: batch_id, "keys": list(keys)}
                 table.append(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), notes)
@@ -84,7 +77,7 @@ class StreamTarget:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
         # A stream copies the session's settings as it starts, so the session gets its own back.
-        borrowed = set_where_unset(self.spark, _STATE_SETTINGS)
+        borrowed = set_where_unset(self.spark, _state_settings(self.spark))
         try:
             return writer.trigger(**trigger).start()
         finally:
@@ -95,7 +88,9 @@ class StreamTarget:
 def add_once(table: Table, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Add a batch's figures to the stored ones. The batch id is published with the sums."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-    if not _holds_batch(table, batch_id):
+    if _holds_batch(table, batch_id):
+        _discard(increments)
+    else:
         table.merge(increments, lambda rows: rows.groupBy(*keys).agg(*sums), {_BATCH: batch_id})
 
 
@@ -110,10 +105,26 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Each partition opens its own stores, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def _holds_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get(_BATCH, -1) >= batch_id
 
 
+def _discard(replayed: DataFrame) -> None:
+    """Compute a batch without storing it, since Spark commits its state only then."""
+    replayed.write.format("noop").mode("append").save()
+
+
 def _latest_rows(table: Table) -> DataFrame:
     rows = table.read()
     if len(table.version.folders_of()) == 1:
