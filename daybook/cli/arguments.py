@@ -35,6 +35,7 @@ def build_parser() -> ArgumentParser:
     command("merge-counts", commands.merge_counts, _sources, _target, _load)
     command("stream", commands.stream, _source_folder, _target, _stream_options)
     command("query", commands.query, _queries)
+    command("superseded", commands.superseded).add_argument("table", help="the table's folder")
     command("list", commands.list_queries).set_defaults(needs_spark=False)
     return parser
 

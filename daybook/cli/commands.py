@@ -20,6 +20,7 @@ from daybook.quality.declared import DECLARED_TESTS
 from daybook.quality.reports import run_tests
 from daybook.sources.readers import StoredSources, catalog_sources, folder_sources, stream_sources
 from daybook.staging.staged import Staged, stage_folder
+from daybook.storage.tables import Table
 from daybook.streaming import activity, feed, lifecycle
 from daybook.streaming.sinks import StreamTarget, await_all
 
@@ -111,6 +112,13 @@ def query(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def superseded(spark: SparkSession, args: Namespace) -> bool:
+    """List a table's folders that its current version does not use. Deletes nothing."""
+    for folder in Table(spark, args.table).superseded_folders():
+        print(folder)
+    return True
+
+
 def list_queries(_spark: None, _args: Namespace) -> bool:
     """List the ready-made queries."""
     for name, job in ready_made_queries().items():

@@ -47,10 +47,11 @@ class Load:
 class Intake:
     """A load as one table sees it.
 
-    ``new`` are the rows that the table lacks, and ``known`` all that it holds afterwards.
+    ``earlier`` are the rows that the table holds, ``new`` those that it lacks, and ``known`` both.
     ``notes`` must be published together with the changed rows.
     """
 
+    earlier: Sources
     new: Sources
     known: Sources
     notes: dict
@@ -75,12 +76,21 @@ def take_in(
         name: _merged([*taken[name], (since, _EPOCH + timedelta(microseconds=micros))])
         for name, micros in ends.items()
     }
-    known = Sources(lambda name: sources[name].where(_within(sources[name], held[name])))
     written = {
         name: [[first.isoformat(), last.isoformat()] for first, last in ranges]
         for name, ranges in held.items()
     }
-    return Intake(new, known, {_NOTE: written}, is_empty=not ends)
+    earlier, known = _rows_within(sources, taken), _rows_within(sources, held)
+    return Intake(earlier, new, known, {_NOTE: written}, is_empty=not ends)
+
+
+def has_progress(notes: Mapping) -> bool:
+    """Whether a table's notes say which loads it holds."""
+    return _NOTE in notes
+
+
+def _rows_within(sources: Sources, ranges: Mapping[str, list[Range]]) -> Sources:
+    return Sources(lambda name: sources[name].where(_within(sources[name], ranges[name])))
 
 
 def _read_ranges(notes: Mapping, name: str) -> list[Range]:

@@ -6,29 +6,26 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import add_skipping_nulls
+from daybook.functions.numbers import add_skipping_nulls, total
 from daybook.functions.times import utc_date
-from daybook.incremental.loads import Load, take_in
-from daybook.marts.fact import (
-    COUNT,
-    FACT_COLUMNS,
-    FACT_KEY,
-    TO_DATE,
-    fact_rows,
-    fact_spans,
-    snapshot_fact,
-)
+from daybook.incremental.loads import Load, has_progress, take_in
+from daybook.marts.fact import COUNT, FACT_KEY, TO_DATE, fact_rows, fact_spans, snapshot_fact
 from daybook.marts.rules import FactRules
 from daybook.marts.stored import read_days, stored_rules
-from daybook.operators.changes import apply_changes, net_changes
-from daybook.operators.frames import stack
+from daybook.operators.changes import added_rows, displaced_keys, net_changes
+from daybook.operators.frames import stack, without_keys
+from daybook.operators.skew import flag_candidates
 from daybook.operators.spans import clip_spans
 from daybook.sources.readers import Sources
 from daybook.staging.daily import daily_totals, dated_counts
 from daybook.staging.staged import Staged
-from daybook.storage.scratch import materialize
+from daybook.storage.scratch import materialize, materialize_measuring
 from daybook.storage.tables import Table
 
+# The most that the keys of updated and deleted rows may weigh to be broadcast.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_KEY_OVERHEAD_BYTES = 64
+
 
 def start_fact(table: Table, sources: Sources, rules: FactRules, load: Load = Load()) -> None:
     """Build the fact in full from a load, noting how far the sources have been taken in."""
@@ -40,11 +37,12 @@ def refresh_fact(table: Table, sources: Sources, as_of: date, load: Load = Load(
     """Take in a load and move the fact to ``as_of``. Returns the net change by ``change_type``.
 
     Only accounts with a late row are recomputed, from the day that row touches. All others gain
-    their new days from their recent counts and their stored running total. Partitions without a
-    change are not rewritten. Rows and progress are published together, so a refresh that was
-    stopped can simply be run again.
+    their new days from their recent counts and their stored running total. Rows and progress are
+    published together, so a refresh that was stopped can simply be run again.
     """
     old_rules = stored_rules(table)
+    if not has_progress(table.notes):
+        raise ValueError(f"{table.path} does not say which loads it holds; build it in full first")
     if as_of < old_rules.as_of:
         raise ValueError(f"the fact is at {old_rules.as_of} and cannot go back to {as_of}")
     rules = replace(old_rules, as_of=as_of)
@@ -55,12 +53,14 @@ def refresh_fact(table: Table, sources: Sources, as_of: date, load: Load = Load(
 
     known = Staged(intake.known)
     restated = materialize(_restated_accounts(Staged(intake.new), known, old_rules))
-    fresh = _fresh_rows(table, known, restated, old_rules, rules)
-    changes = materialize(net_changes(_rows_in_doubt(table, restated, rules), fresh, FACT_KEY))
-    touched = table.partitions_of(changes)
-    merged = apply_changes(table.read(touched), changes, FACT_KEY)
-    table.replace_partitions(merged, touched, rules.to_notes() | intake.notes)
-    return changes
+    # Deriving a few accounts' old rows again is far cheaper than finding them in the dense table.
+    old_spans = _partial_spans(Staged(intake.earlier), old_rules, restated, old_rules.last_day)
+    new_spans = _continued_spans(table, known, rules, restated)
+    first_day = F.coalesce("from_day", F.date_add(F.lit(old_rules.last_day), 1))
+    old_rows = fact_rows(clip_spans(old_spans, first_day, F.lit(old_rules.last_day), [COUNT]))
+    new_rows = fact_rows(clip_spans(new_spans, first_day, F.lit(rules.last_day), [COUNT]))
+    changes = net_changes(old_rows, new_rows, FACT_KEY)
+    return _store_changes(table, changes, known, rules, intake.notes)
 
 
 def _restated_accounts(new: Staged, known: Staged, old_rules: FactRules) -> DataFrame:
@@ -82,37 +82,56 @@ def _restated_accounts(new: Staged, known: Staged, old_rules: FactRules) -> Data
     )
 
 
-def _fresh_rows(
-    table: Table, known: Staged, restated: DataFrame, old_rules: FactRules, rules: FactRules
+def _partial_spans(
+    staged: Staged, rules: FactRules, restated: DataFrame, settled_day: date
+) -> DataFrame:
+    """The fact's spans from all counts of restated accounts, and others' after ``settled_day``."""
+    is_recent = F.col("day") > F.lit(settled_day)
+    all_counts = dated_counts(staged.transactions, last=rules.last_day)
+    likely = flag_candidates(all_counts, restated, "account_id", "is_candidate")
+    needed = (
+        daily_totals(likely.where(is_recent | F.col("is_candidate")))
+        .join(restated, "account_id", "left")
+        .where(is_recent | F.isnotnull("from_day"))
+    )
+    return fact_spans(staged, rules, needed).join(restated, "account_id", "left")
+
+
+def _continued_spans(
+    table: Table, known: Staged, rules: FactRules, restated: DataFrame
 ) -> DataFrame:
-    """The current values of every new day, every restated day and every null-day row."""
-    settled_day = old_rules.last_day - timedelta(days=rules.span_days)
+    """``_partial_spans`` whose running totals go on from the stored ones where counts were cut."""
+    settled_day = stored_rules(table).last_span_start - timedelta(days=1)
     settled = read_days(table, settled_day, settled_day).select(
         "account_id", F.col(TO_DATE).alias("settled_total")
     )
-    is_restated = F.isnotnull("from_day")
-    counts = (
-        daily_totals(dated_counts(known.transactions, last=rules.last_day))
-        .join(restated, "account_id", "left")
-        .where(is_restated | (F.col("day") > F.lit(settled_day)))
-    )
-    carried = F.when(~is_restated, F.col("settled_total"))
-    spans = (
-        fact_spans(known, rules, counts)
-        .join(restated, "account_id", "left")
+    carried = F.when(F.isnull("from_day"), F.col("settled_total"))
+    return (
+        _partial_spans(known, rules, restated, settled_day)
         .join(settled, "account_id", "left")
         .withColumn(TO_DATE, add_skipping_nulls(F.col(TO_DATE), carried))
     )
-    first_day = F.coalesce("from_day", F.date_add(F.lit(old_rules.last_day), 1))
-    return fact_rows(clip_spans(spans, first_day, F.lit(rules.last_day), [COUNT]))
 
 
-def _rows_in_doubt(table: Table, restated: DataFrame, rules: FactRules) -> DataFrame:
-    """The stored counterparts of the fresh rows: restated days and null-day rows."""
-    earliest = restated.agg(F.min("from_day")).first()[0] or rules.last_day
-    return (
-        read_days(table, earliest, rules.last_day, null_day=True)
-        .join(restated, "account_id", "left")
-        .where(F.isnull("date_day") | (F.col("date_day") >= F.col("from_day")))
-        .select(*FACT_COLUMNS)
+def _store_changes(
+    table: Table, changes: DataFrame, known: Staged, rules: FactRules, progress: dict
+) -> DataFrame:
+    """Merge the changes into the table without shuffling any of its rows, and return them.
+
+    Inserts are appended. A partition with updates or deletes is copied without the rows that they
+    displace, or derived anew from the sources if their keys are too many to broadcast.
+    """
+    key_bytes = F.octet_length("account_id") + _KEY_OVERHEAD_BYTES
+    changes, displaced_bytes = materialize_measuring(
+        changes, total(F.when(F.col("change_type") != "insert", key_bytes))
     )
+    if displaced_bytes <= MAX_BROADCAST_BYTES:
+        displaced = displaced_keys(changes, FACT_KEY)
+        rewritten = table.partitions_of(displaced)
+        kept = without_keys(table.read(rewritten), F.broadcast(displaced), FACT_KEY)
+        rows = kept.unionByName(added_rows(changes))
+    else:
+        rewritten = table.partitions_of(changes)
+        rows = snapshot_fact(known, rules).where(table.belongs_to(rewritten))
+    table.replace_partitions(rows, rewritten, rules.to_notes() | progress)
+    return changes

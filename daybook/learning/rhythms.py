@@ -11,7 +11,7 @@ from daybook.engagement.users import user_day_sets
 from daybook.operators.concurrency import map_together
 from daybook.operators.day_sets import unpack_days
 from daybook.staging.staged import Staged
-from daybook.storage.scratch import cached, materialize_counting
+from daybook.storage.scratch import cached, materialize_measuring
 
 SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 
@@ -41,7 +41,7 @@ def cluster_users(shares: DataFrame, clusters: int = 4) -> DataFrame:
     K-means draws its start from the rows as they lie. They are therefore laid out by user id, in
     a number of partitions that depends on the data alone, which makes the groups repeatable.
     """
-    users, count = materialize_counting(shares, F.lit(True))
+    users, count = materialize_measuring(shares, F.count("*"))
     if count == 0:
         return users.withColumn("cluster_id", F.lit(0).cast("bigint"))
     points = (

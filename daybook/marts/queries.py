@@ -15,7 +15,7 @@ from daybook.marts.rules import FactRules
 from daybook.marts.stored import day_partitions
 from daybook.marts.wide import wide_table
 from daybook.quality.checks import require, warn_about
-from daybook.quality.declared import DECLARED_TESTS
+from daybook.quality.declared import DECLARED_TESTS, ONE_ROW_PER_ACCOUNT_AND_DAY
 from daybook.settings import AS_OF, CALENDAR_START
 from daybook.staging.staged import stage_folder
 from daybook.storage.tables import table_in
@@ -179,4 +179,4 @@ def _publish_account_days(
 ) -> DataFrame:
     """Publish a table only if it has one row per account and day."""
     table = table_in(rows.sparkSession, target, name, day_partitions(rules))
-    return table.replace(rows, rules.to_notes(), require(DECLARED_TESTS["accounts_daily"]))
+    return table.replace(rows, rules.to_notes(), require([ONE_ROW_PER_ACCOUNT_AND_DAY]))

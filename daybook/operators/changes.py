@@ -1,12 +1,10 @@
-"""The net change between two versions of a keyed table, and how to apply it."""
+"""The net change between two versions of a keyed table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.frames import without_keys
-
 
 def net_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per changed key, with ``change_type`` 'insert', 'update' or 'delete'.
@@ -31,8 +29,11 @@ def net_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows as they are after the given ``net_changes``."""
-    change_type = F.col("change_type")
-    kept = without_keys(rows, changes.where(change_type != "insert"), keys)
-    return kept.unionByName(changes.where(change_type != "delete").drop("change_type"))
+def displaced_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the old rows that ``net_changes`` update or delete."""
+    return changes.where(F.col("change_type") != "insert").select(*keys)
+
+
+def added_rows(changes: DataFrame) -> DataFrame:
+    """The new rows that ``net_changes`` insert or update to."""
+    return changes.where(F.col("change_type") != "delete").drop("change_type")

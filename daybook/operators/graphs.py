@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.frames import stack
 from daybook.operators.skew import salted_lookup, with_group_totals
-from daybook.storage.scratch import materialize_counting
+from daybook.storage.scratch import materialize_measuring
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("depth"),
         F.lit(True).alias("climbing"),
     )
-    paths, unfinished = materialize_counting(first_steps, climbing)
+    paths, unfinished = materialize_measuring(first_steps, F.count_if(climbing))
     while unfinished:
         onward = paths.select(
             F.col("node").alias("root"), F.struct("root", "depth", "climbing").alias("onward")
@@ -36,8 +36,8 @@ def find_roots(links: DataFrame) -> DataFrame:
             F.coalesce("onward.climbing", F.lit(False)).alias("climbing"),
         )
         before = unfinished
-        paths, unfinished = materialize_counting(
-            stack([paths.where(~climbing), advanced]), climbing
+        paths, unfinished = materialize_measuring(
+            stack([paths.where(~climbing), advanced]), F.count_if(climbing)
         )
         if unfinished == before:
             raise ValueError("the links contain a cycle")
@@ -55,9 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(node != neighbour).select(
         F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour")
     )
-    stars, moved = materialize_counting(downward.distinct(), F.lit(True))
+    stars, moved = materialize_measuring(downward.distinct(), F.count("*"))
     while moved:
-        stars, moved = materialize_counting(_small_star(_large_star(stars)), F.col("moved"))
+        stars, moved = materialize_measuring(_small_star(_large_star(stars)), F.count_if("moved"))
     return stars.select("node", neighbour.alias("component"))
 
 

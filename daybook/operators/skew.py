@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 SALTS = 1024
 SALT = "_salt"
 MAX_HOT_KEYS = 10_000
+CANDIDATE_BUCKETS = 2**22
 
 Combine = Callable[[Column], Column]
 
@@ -66,6 +67,18 @@ def skewed_semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return hot_rows.unionByName(other_rows).select(*rows.columns)
 
 
+def flag_candidates(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Set ``flag`` on every row whose key is in ``wanted``, and on some others, without a shuffle.
+
+    Only the keys' hash buckets are broadcast, so never more than ``CANDIDATE_BUCKETS`` numbers.
+    This thins rows out before an exact join.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(CANDIDATE_BUCKETS)).alias("_bucket")
+    buckets = wanted.select(bucket, F.lit(True).alias(flag)).distinct()
+    flagged = rows.select("*", bucket).join(F.broadcast(buckets), "_bucket", "left")
+    return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
 def flag_first(
     scanned: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str
 ) -> DataFrame:

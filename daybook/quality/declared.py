@@ -10,6 +10,8 @@ from daybook.quality.checks import (
 )
 from daybook.settings import ACCEPTED_TYPES
 
+ONE_ROW_PER_ACCOUNT_AND_DAY = DailyGrain("date_day", "account_id")
+
 DECLARED_TESTS: dict[str, tuple[DataTest, ...]] = {
     "stg_account_created": (
         Unique("account_id"),
@@ -33,8 +35,8 @@ DECLARED_TESTS: dict[str, tuple[DataTest, ...]] = {
         Unique("account_transaction_id"),
         NotNull("account_transaction_id"),
     ),
-    "fct_accounts_snapshot_day": (DailyGrain("date_day", "account_id"),),
+    "fct_accounts_snapshot_day": (ONE_ROW_PER_ACCOUNT_AND_DAY,),
     "dim_accounts": (Unique("account_id"), NotNull("account_id")),
     "dim_users": (Unique("user_id"), NotNull("user_id")),
-    "accounts_daily": (DailyGrain("date_day", "account_id"),),
+    "accounts_daily": (ONE_ROW_PER_ACCOUNT_AND_DAY,),
 }

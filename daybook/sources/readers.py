@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from daybook.functions.times import as_instant
-from daybook.sources.schemas import COLUMNS, LOADED_AT, declared_schema
+from daybook.sources.schemas import COLUMNS, LOADED_AT, declared_columns
 from daybook.storage.tables import Table
 
 
@@ -66,10 +66,10 @@ def stream_sources(spark: SparkSession, folder: str, files_per_batch: int = 1000
     """The tables ``<folder>/<name>.parquet`` as streams of arriving files."""
 
     def open_stream(name: str) -> DataFrame:
-        reader = spark.readStream.schema(declared_schema(name))
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in declared_columns(name).items())
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # Spark streams from a single file only if it is named by a glob pattern.
-        pattern = f"{folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
     return Sources(open_stream)
 

@@ -40,6 +40,6 @@ COLUMNS = {
 }
 
 
-def declared_schema(table: str) -> str:
-    """A table's own columns as a Spark schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS[table].items())
+def declared_columns(table: str) -> dict[str, str]:
+    """All columns of a table with their declared types, the loader's included."""
+    return COLUMNS[table] | ({LOADED_AT: "timestamp_ntz"} if table in ACCOUNT_SOURCES else {})

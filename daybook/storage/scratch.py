@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.session import is_local
 
@@ -38,11 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize`` the rows, and count those that meet ``condition`` in the same pass."""
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and take an aggregate such as a count in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
 
 
 @contextmanager

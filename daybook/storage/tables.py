@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.storage.files import Files
@@ -92,6 +92,22 @@ class Table:
         values = rows.select(F.expr(self.version.partition_by)).distinct().collect()
         return [str(value) for (value,) in values]
 
+    def belongs_to(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the given partitions."""
+        if self.version.partition_by is None:
+            return F.lit(_UNPARTITIONED in partitions)
+        return F.expr(self.version.partition_by).isin([int(name) for name in partitions])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of rows that this version does not use, including any still being written."""
+        in_use = set(self.published().folders_of())
+        writes_in_use = {folder.partition(f"/{_PARTITION}=")[0] for folder in in_use}
+        unused = []
+        for write in (f"data/{name}" for name in self._files.names(f"{self.path}/data/*")):
+            parts = self._partition_folders(write).values() if write in writes_in_use else [write]
+            unused += [f"{self.path}/{folder}" for folder in parts if folder not in in_use]
+        return unused
+
     def replace(
         self,
         rows: DataFrame,
@@ -143,8 +159,11 @@ class Table:
             return {_UNPARTITIONED: [folder]}
         keyed = rows.withColumn(_PARTITION, F.expr(partition_by))
         keyed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        return {name: [part] for name, part in self._partition_folders(folder).items()}
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
         names = self._files.names(f"{self.path}/{folder}/{_PARTITION}=*")
-        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
     def _next(
         self, rows: DataFrame, partition_by: str | None, folders: dict, notes: Mapping | None

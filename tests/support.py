@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.definitions import standalone_sql
-from daybook.sources.schemas import ACCOUNT_SOURCES, COLUMNS, LOADED_AT
+from daybook.sources.schemas import ACCOUNT_SOURCES, COLUMNS, declared_columns
 from daybook.storage.tables import Table, Version
 
 DEFAULT_LOADED_AT = datetime(2024, 1, 1)
@@ -25,9 +25,8 @@ _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa
 
 def write_sources(folder: Path, **tables: list[tuple]) -> str:
     """Add one file to each raw table in a folder. A row may leave out its ``loaded_at``."""
-    for name, columns in COLUMNS.items():
-        if name in ACCOUNT_SOURCES:
-            columns = columns | {LOADED_AT: "timestamp_ntz"}
+    for name in COLUMNS:
+        columns = declared_columns(name)
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
         rows = [dict(zip(columns, (*row, DEFAULT_LOADED_AT))) for row in tables.get(name, [])]
         directory = folder / f"{name}.parquet"

@@ -58,11 +58,15 @@ def test_a_stopped_refresh_reaches_a_full_build_and_lists_the_net_change(spark,
     assert refresh() == []
 
 
-def test_refreshes_can_follow_each_other_under_exact_rules(spark, awkward, tmp_path):
+def test_refreshes_can_follow_each_other_even_when_too_large_to_broadcast(
+    spark, awkward, tmp_path, monkeypatch
+):
     sources, rules = folder_sources(spark, awkward), FactRules(date(2024, 2, 25), exact=True)
     table = Table(spark, str(tmp_path / FACT), day_partitions(rules))
     start_fact(table, sources, rules, Load(before=datetime(2024, 3, 5)))
     refresh_fact(table, sources, date(2024, 3, 1), Load(since=datetime(2024, 6, 1)))
+    monkeypatch.setattr("daybook.incremental.refresh.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("daybook.operators.skew.CANDIDATE_BUCKETS", 2)
     refresh_fact(table, sources, AS_OF)
     assert_same_rows(rows_of(table.read()), defined(awkward, f"{FACT}_exact"))
     with pytest.raises(ValueError, match="cannot go back"):
@@ -83,6 +87,13 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert rewritten == {"202405", "202406"}
 
 
+def test_a_fact_that_does_not_know_its_loads_cannot_be_refreshed(spark, empty, tmp_path):
+    table = Table(spark, str(tmp_path / FACT))
+    table.replace(spark.range(1), FactRules().to_notes())
+    with pytest.raises(ValueError, match="which loads it holds"):
+        refresh_fact(table, folder_sources(spark, empty), AS_OF)
+
+
 def test_a_backfill_replaces_its_days_and_no_others(spark, awkward, tmp_path):
     def in_range(row):
         return row[0] is not None and date(2024, 2, 20) <= row[0] <= date(2024, 3, 10)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import day_sets, graphs, ranks, skew, spans
-from daybook.operators.changes import apply_changes, net_changes
+from daybook.operators.changes import added_rows, displaced_keys, net_changes
+from daybook.operators.frames import without_keys
 from daybook.operators.running import after, as_of_join, before, running, through
 from tests.support import at, frame, in_order, rows_of
 
@@ -197,4 +198,5 @@ def test_net_changes_treat_nulls_as_equal_and_can_be_applied(spark):
         ("update", None, "x", 2),
         ("update", 2, "x", 0),
     ]
-    assert rows_of(apply_changes(old, changes, ["a", "b"])) == rows_of(new)
+    kept = without_keys(old, displaced_keys(changes, ["a", "b"]), ["a", "b"])
+    assert rows_of(kept.union(added_rows(changes))) == rows_of(new)

@@ -30,6 +30,7 @@ def test_a_reader_of_the_old_version_outlives_a_replacement(reopen, numbers):
     old = reopen().replace(numbers(1, 12))
     reopen().replace(numbers(3))
     assert (ids(old), ids(reopen().read())) == ([1, 12], [3])
+    assert len(reopen().superseded_folders()) == 1
 
 
 def test_a_stopped_or_rejected_write_leaves_the_old_version(reopen, numbers):
@@ -47,6 +48,7 @@ def test_a_merge_leaves_the_files_of_other_partitions(spark, reopen, numbers):
     reopen().merge(numbers(2, 3, 31), lambda rows: rows.distinct())
     assert reopen().read(["1", "2"]).inputFiles() == untouched
     assert ids(reopen().read()) == ids(spark.sql(reopen().select_sql())) == [1, 2, 3, 11, 21, 31]
+    assert ids(spark.read.parquet(*reopen().superseded_folders())) == [1, 2]
 
 
 def test_a_second_writer_cannot_undo_the_first(reopen, numbers):
