@@ -5,7 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.learning.features import account_snapshots, type_features, usage_features
+from daybook.learning.features import (
+    account_snapshots,
+    fading_features,
+    type_features,
+    usage_features,
+)
 from daybook.learning.linear import fit_classifier, probability
 from daybook.staging.staged import Staged
 from daybook.storage.scratch import materialize
@@ -26,6 +31,7 @@ def score_closure_risk(staged: Staged, cut_off: date, horizon_days: int = 60) ->
     )
     features = [
         *usage_features(),
+        *fading_features(),
         *type_features(),
         F.log1p("closures"),
         F.coalesce(F.exp(-F.col("days_since_reopen") / horizon_days), F.lit(0.0)),

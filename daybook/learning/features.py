@@ -83,6 +83,18 @@ def usage_features() -> list[Column]:
     return features
 
 
+def fading_features() -> list[Column]:
+    """Signs that use is dying down. A recent silence says more than one that has long lasted."""
+    silence = F.coalesce("days_since_use", F.lit(-1))
+    days_lived = F.greatest("age", F.lit(0)) + 1
+    habitual = F.col("days_used_ever") * F.least(28 / days_lived, F.lit(1))
+    shortfall = F.greatest(F.log1p(habitual) - F.log1p("days_used_last_28"), F.lit(0))
+    return [
+        *(silence >= days for days in LOOKBACKS),
+        F.when(silence < 28, shortfall).otherwise(0),
+    ]
+
+
 def type_features() -> list[Column]:
     """One indicator for each product."""
     return [F.col("account_type") == product for product in PRODUCT_TYPES]

@@ -13,7 +13,7 @@ from daybook.marts.rules import FactRules
 from daybook.marts.timeline import account_timeline
 from daybook.operators.frames import stack
 from daybook.operators.ranks import exact_median
-from daybook.operators.skew import with_group_totals
+from daybook.operators.skew import flag_candidates, with_group_totals
 from daybook.operators.spans import expand_days, merge_spans, sum_spans
 from daybook.settings import CALENDAR_START
 from daybook.staging.daily import daily_totals, uses
@@ -119,8 +119,9 @@ def activity_before_closure(staged: Staged, weeks: int = 12) -> DataFrame:
     present = closing.select(
         "account_type", F.explode(F.sequence(F.lit(1), "weeks")).alias("weeks_before")
     )
+    counts = flag_candidates(uses(staged.transactions), staged.closed, "account_id", "may_close")
     transacting = (
-        daily_totals(uses(staged.transactions))
+        daily_totals(counts.where("may_close"))
         .join(closing, "account_id")
         .withColumn("weeks_before", F.ceil(F.datediff("closed_on", "day") / 7))
         .where(F.col("weeks_before").between(1, F.col("weeks")))

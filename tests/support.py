@@ -35,6 +35,17 @@ def write_sources(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_source_rows(folder: Path, rows: duckdb.DuckDBPyRelation, **replaced: str) -> str:
+    """Write rows of the definition ``source_rows`` as raw tables, with some columns replaced."""
+    tables = {
+        name: rows.filter(f"source_name = '{name}'")
+        .project(", ".join(replaced.get(column, column) for column in declared_columns(name)))
+        .fetchall()
+        for name in ACCOUNT_SOURCES
+    }
+    return write_sources(folder, **tables)
+
+
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame of the given rows. Times without a zone are UTC."""
     fields = StructType.fromDDL(schema)

@@ -1,10 +1,12 @@
 """Building the warehouse: routing, retries, restarts, test gates and the command line."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from daybook.cli import main
+from daybook.definitions import standalone_sql
 from daybook.marts.rules import FactRules
 from daybook.plans.build import Build
 from daybook.plans.models import DIM_ACCOUNTS, DIM_USERS, FACT, MODELS, VIEWS, WIDE
@@ -16,9 +18,11 @@ from daybook.storage.tables import Table
 from tests.support import (
     Stopped,
     assert_same_rows,
+    connect,
     defined,
     failing_publish,
     rows_of,
+    write_source_rows,
     write_sources,
 )
 
@@ -103,22 +107,26 @@ def test_sources_can_be_catalog_tables_and_are_checked_first(spark, warehouse, c
     assert versions(warehouse) == [1, 0, 0, 0]
 
 
-def test_gates_stop_the_raw_build_and_let_the_screened_one_further(spark, tmp_path):
-    folder = write_sources(
-        tmp_path,
-        account_created=[("a", "u", None, "2024-06-27")] * 2 + [("b", None, None, "2024-06-29")],
-        account_transactions=[("2024-06-28", "a", "1"), (None, None, "1")],
-    )
-    report = {row[:2]: row[2:] for row in rows_of(build_with_test_gates(spark, folder))}
-    skipped = ("skipped", None, None)
-    assert [report["raw", name] for name in MODELS] == [
-        *[("failed", 1, 3), ("passed", 0, 0), ("passed", 0, 0), ("failed", 2, 2)],
-        *[skipped] * 4,
-    ]
-    assert [report["screened", name] for name in MODELS] == [
-        *[("passed", 0, 2), ("passed", 0, 0), ("passed", 0, 0), ("passed", 0, 1)],
-        *[("passed", 0, 4), ("passed", 0, 2), ("failed", 1, 2), skipped],
-    ]
+def gated_outcomes(run_name, folder):
+    """What a gated build of the folder must report, from the SQL definitions."""
+    failed = Counter(row[0] for row in defined(folder, "run_data_tests") if not row[-1])
+    sizes = {row[0]: row[-1] for row in defined(folder, "build_warehouse")}
+    outcomes = {}
+    for name, model in MODELS.items():
+        if all(outcomes[upstream][0] == "passed" for upstream in model.depends_on):
+            outcomes[name] = ("failed" if failed[name] else "passed", failed[name], sizes[name])
+        else:
+            outcomes[name] = ("skipped", None, None)
+    return [(run_name, name, *outcome) for name, outcome in outcomes.items()]
+
+
+def test_gates_stop_the_raw_build_and_let_the_screened_one_further(spark, awkward, tmp_path):
+    kept = connect(awkward).sql(standalone_sql("screened_source_rows")).filter("reason IS NULL")
+    screened = write_source_rows(tmp_path, kept)
+    expected = gated_outcomes("raw", awkward) + gated_outcomes("screened", screened)
+
+    assert {("raw", FACT, "skipped"), ("screened", FACT, "passed")} <= {row[:3] for row in expected}
+    assert rows_of(build_with_test_gates(spark, awkward)) == sorted(expected)
 
 
 def test_exit_status_shows_failures_and_skipped_tables_stay(command, warehouse, tmp_path):

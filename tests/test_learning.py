@@ -9,8 +9,7 @@ from daybook.definitions import standalone_sql
 from daybook.learning import queries
 from daybook.learning.closure_risk import risk_quality
 from daybook.learning.rhythms import SHARES
-from daybook.sources.schemas import ACCOUNT_SOURCES, COLUMNS, LOADED_AT
-from tests.support import connect, defined, rows_of, write_sources
+from tests.support import connect, defined, rows_of, write_source_rows, write_sources
 
 JOBS = [
     queries.closure_risk_scores,
@@ -24,13 +23,7 @@ JOBS = [
 def altered_copy(folder: str, destination: Path, where="true", **replaced: str) -> str:
     """The sources in another row order, filtered, and with some columns replaced."""
     rows = connect(folder).sql(standalone_sql("source_rows")).filter(where).order("hash(raw_time)")
-    tables = {
-        name: rows.filter(f"source_name = '{name}'")
-        .project(", ".join(replaced.get(column, column) for column in [*COLUMNS[name], LOADED_AT]))
-        .fetchall()
-        for name in ACCOUNT_SOURCES
-    }
-    return write_sources(destination, **tables)
+    return write_source_rows(destination, rows, **replaced)
 
 
 def test_closure_risk_ranks_well_without_seeing_later_events(spark, medium_sample, tmp_path):
