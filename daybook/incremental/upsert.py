@@ -17,7 +17,7 @@ from daybook.staging.register import creation_rank
 from daybook.staging.staged import Staged
 from daybook.storage.tables import Table
 
-_CREATED, _WAITING = "1", "0"
+_CREATED, _WAITING = 1, 0
 
 
 class StoredAccountDimension:

@@ -9,7 +9,7 @@ from daybook.marts.rules import FactRules
 from daybook.operators.spans import days_between
 from daybook.storage.tables import Table
 
-_NULL_DAY_PARTITION = "0"
+_NULL_DAY_PARTITION = 0
 
 
 def day_partitions(rules: FactRules) -> str:
@@ -28,7 +28,7 @@ def stored_rules(table: Table) -> FactRules:
     return FactRules.from_notes(table.published().notes)
 
 
-def partitions_between(table: Table, first: date, last: date) -> list[str]:
+def partitions_between(table: Table, first: date, last: date) -> list[int]:
     """The partitions that the days from ``first`` through ``last`` belong to."""
     days = F.explode(days_between(F.lit(first), F.lit(last))).alias("date_day")
     return table.partitions_of(table.spark.range(0, 1, 1, 1).select(days))

@@ -16,7 +16,16 @@ from daybook.marts.rules import FactRules
 from daybook.marts.stored import day_partitions, read_days, stored_rules
 from daybook.marts.wide import wide_rows, wide_table
 from daybook.operators.concurrency import THREADS, map_together
-from daybook.plans.models import DIM_ACCOUNTS, DIM_USERS, FACT, MODELS, STEPS, VIEWS, WIDE, Model
+from daybook.plans.models import (
+    DIM_ACCOUNTS,
+    DIM_USERS,
+    FACT,
+    MODELS,
+    STEPS,
+    VIEWS,
+    WIDE,
+    upstream_of,
+)
 from daybook.plans.warehouse import Warehouse
 from daybook.quality.checks import failed_tests
 from daybook.quality.declared import DECLARED_TESTS
@@ -89,24 +98,24 @@ class Build:
             if FACT in select and WIDE in select:
                 cleanup.enter_context(cached(self._spans))
             for step in STEPS:
-                models = [model for model in step if model.name in select]
+                names = [model.name for model in step if model.name in select]
                 job = partial(self._run_model, earlier=dict(outcomes))
-                for outcome in map_together(self.warehouse.spark, job, models, self.threads):
+                for outcome in map_together(self.warehouse.spark, job, names, self.threads):
                     log.info("%s: %s", outcome.model, outcome.status)
                     outcomes[outcome.model] = outcome
         return list(outcomes.values())
 
-    def _run_model(self, model: Model, earlier: dict[str, Outcome]) -> Outcome:
-        if not all(earlier[name].succeeded for name in model.depends_on if name in earlier):
-            return Outcome(model.name, SKIPPED)
+    def _run_model(self, name: str, earlier: dict[str, Outcome]) -> Outcome:
+        if not all(earlier[upstream].succeeded for upstream in upstream_of(name) & earlier.keys()):
+            return Outcome(name, SKIPPED)
         for retries_left in range(self.retries, -1, -1):
             try:
-                self._publish(model.name)
-                return self._test(model.name) if self.gated else Outcome(model.name, BUILT)
+                self._publish(name)
+                return self._test(name) if self.gated else Outcome(name, BUILT)
             except Exception as error:
-                log.warning("%s failed, %d retries left: %s", model.name, retries_left, error)
+                log.warning("%s failed, %d retries left: %s", name, retries_left, error)
                 last_error = error
-        return Outcome(model.name, ERROR, error=last_error)
+        return Outcome(name, ERROR, error=last_error)
 
     def _publish(self, name: str) -> None:
         if name in VIEWS:
@@ -133,8 +142,8 @@ class Build:
             latest = read_days(fact, last_day, last_day, null_day=True)
             return user_dimension(self._staged.accounts, latest)
         # Joining the stored fact would shuffle every dense row; its spans hold the same values.
-        dimensions = (self.warehouse.table(name).read() for name in (DIM_ACCOUNTS, DIM_USERS))
-        return wide_rows(self._spans, *dimensions)
+        accounts, users = self.warehouse.table(DIM_ACCOUNTS), self.warehouse.table(DIM_USERS)
+        return wide_rows(self._spans, accounts.read(), users.read())
 
     def _test(self, name: str) -> Outcome:
         failed = failed_tests(self.warehouse.read(name), DECLARED_TESTS[name])

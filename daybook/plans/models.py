@@ -35,3 +35,9 @@ STEPS = (
 )
 
 MODELS = {model.name: model for step in STEPS for model in step}
+
+
+def upstream_of(name: str) -> set[str]:
+    """The models that a model is built on, directly or through others."""
+    direct = MODELS[name].depends_on
+    return set(direct).union(*map(upstream_of, direct))

@@ -8,7 +8,7 @@ and progress always change together. Nothing is ever deleted, and a table has on
 
 import json
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,30 +17,22 @@ from pyspark.sql import functions as F
 from daybook.storage.files import Files
 from daybook.storage.scratch import scratch_folder
 
-_PARTITION = "part"
-_UNPARTITIONED = "all"
+_PART = "part"
+
+# The one partition of a table that is not partitioned.
+_WHOLE = 0
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``folders`` lists each partition's Parquet folders."""
+    """One state of a table. ``writes`` lists, per written folder, the partitions still in use."""
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    writes: dict[str, list[int]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders of the given partitions, or of all."""
-        wanted = self.folders if partitions is None else partitions
-        return [folder for name in wanted for folder in self.folders.get(name, [])]
-
-    def no_rows_sql(self) -> str:
-        """A query with the table's columns and no rows."""
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        return f"SELECT {', '.join(nulls)} WHERE false"
-
 
 class Table:
     """The table stored under ``path``, as last published.
@@ -55,8 +47,10 @@ class Table:
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
         self._partition_by = partition_by
-        latest = self._files.last_name(f"{self.path}/_versions/*.json")
-        self.version = self._load(latest) if latest else Version(partition_by=partition_by)
+        self.version = Version(partition_by=partition_by)
+        if latest := self._files.last_name(f"{self.path}/_versions/*.json"):
+            text = self._files.read_text(f"{self.path}/_versions/{latest}")
+            self.version = Version(**json.loads(text))
 
     @property
     def exists(self) -> bool:
@@ -74,39 +68,30 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return self.version
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions only."""
         return self._read(self.published(), partitions)
 
     def select_sql(self) -> str:
         """A query for the rows of this version, to be stored in a catalog view."""
-        folders = self.published().folders_of()
-        if not folders:
-            return self.version.no_rows_sql()
-        return f"SELECT * FROM parquet.`{self.path}/{{{','.join(folders)}}}`"
+        version = self.published()
+        columns = ", ".join(f"`{name}`" for name in version.columns)
+        selects = (
+            f"SELECT {columns} FROM parquet.`{self.path}/data/{write}`"
+            + (f" WHERE {_PART} IN ({', '.join(map(str, parts))})" if version.partition_by else "")
+            for write, parts in version.writes.items()
+        )
+        return " UNION ALL ".join(selects) or _no_rows_sql(version)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that the given rows belong to."""
         if self.version.partition_by is None:
-            return [_UNPARTITIONED]
-        values = rows.select(F.expr(self.version.partition_by)).distinct().collect()
-        return [str(value) for (value,) in values]
+            return [_WHOLE]
+        return [part for (part,) in rows.selectExpr(self.version.partition_by).distinct().collect()]
 
-    def belongs_to(self, partitions: Collection[str]) -> Column:
+    def belongs_to(self, partitions: Collection[int]) -> Column:
         """Whether a row belongs to one of the given partitions."""
-        if self.version.partition_by is None:
-            return F.lit(_UNPARTITIONED in partitions)
-        return F.expr(self.version.partition_by).isin([int(name) for name in partitions])
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of rows that this version does not use, including any still being written."""
-        in_use = set(self.published().folders_of())
-        writes_in_use = {folder.partition(f"/{_PARTITION}=")[0] for folder in in_use}
-        unused = []
-        for write in (f"data/{name}" for name in self._files.names(f"{self.path}/data/*")):
-            parts = self._partition_folders(write).values() if write in writes_in_use else [write]
-            unused += [f"{self.path}/{folder}" for folder in parts if folder not in in_use]
-        return unused
+        return F.expr(self.version.partition_by or str(_WHOLE)).isin(list(partitions))
 
     def replace(
         self,
@@ -118,22 +103,24 @@ class Table:
 
         ``audit`` sees the written rows first. If it raises, the earlier version stays in place.
         """
-        folders = self._write(rows, self._partition_by)
-        draft = self._next(rows, self._partition_by, folders, notes)
+        draft = self._write(rows, self._partition_by, dict(notes or {}))
+        written = self._read(draft)
         if audit:
-            audit(self._read(draft))
+            audit(written)
         self._publish(draft)
-        return self.read()
+        return written
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: Mapping | None = None
+        self, rows: DataFrame, partitions: Collection[int], notes: Mapping | None = None
     ) -> None:
         """Drop the given partitions from the table and add ``rows``, in one step."""
-        written = self._write(rows, self.version.partition_by)
-        kept = {name: old for name, old in self.version.folders.items() if name not in partitions}
-        folders = {name: kept.get(name, []) + written.get(name, []) for name in kept | written}
-        notes = self.notes | dict(notes or {})
-        self._publish(self._next(rows, self.version.partition_by, folders, notes))
+        draft = self._write(rows, self.version.partition_by, self.notes | dict(notes or {}))
+        kept = {
+            write: [part for part in parts if part not in partitions]
+            for write, parts in self.version.writes.items()
+        }
+        in_use = {write: parts for write, parts in kept.items() if parts}
+        self._publish(replace(draft, writes=in_use | draft.writes))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, all or none."""
@@ -152,40 +139,51 @@ class Table:
             rows = self.read(touched).unionByName(rows)
         self.replace_partitions(combine(rows), touched, notes)
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, list[str]]:
-        folder = f"data/{uuid4().hex}"
-        if partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {_UNPARTITIONED: [folder]}
-        keyed = rows.withColumn(_PARTITION, F.expr(partition_by))
-        keyed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        return {name: [part] for name, part in self._partition_folders(folder).items()}
-
-    def _partition_folders(self, folder: str) -> dict[str, str]:
-        names = self._files.names(f"{self.path}/{folder}/{_PARTITION}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-
-    def _next(
-        self, rows: DataFrame, partition_by: str | None, folders: dict, notes: Mapping | None
-    ) -> Version:
-        number = self.version.number + 1
-        return Version(number, dict(rows.dtypes), partition_by, folders, dict(notes or {}))
+    def superseded_folders(self) -> list[str]:
+        """The folders that this version does not use, including any that a job is still writing."""
+        in_use, unused = self.published().writes, []
+        for write in self._files.names(f"{self.path}/data/*"):
+            folder = f"{self.path}/data/{write}"
+            if write in in_use:
+                dropped = set(self._written_partitions(folder)) - set(in_use[write])
+                unused += [f"{folder}/{_PART}={part}" for part in sorted(dropped)]
+            else:
+                unused.append(folder)
+        return unused
+
+    def _write(self, rows: DataFrame, partition_by: str | None, notes: dict) -> Version:
+        """Write rows to a new folder, and draft the next version as holding just those."""
+        write = uuid4().hex
+        folder = f"{self.path}/data/{write}"
+        if partition_by:
+            rows.withColumn(_PART, F.expr(partition_by)).write.partitionBy(_PART).parquet(folder)
+            parts = self._written_partitions(folder)
+        else:
+            rows.write.parquet(folder)
+            parts = [_WHOLE]
+        writes = {write: parts} if parts else {}
+        return Version(self.version.number + 1, dict(rows.dtypes), partition_by, writes, notes)
+
+    def _written_partitions(self, folder: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in self._files.names(f"{folder}/{_PART}=*")]
 
     def _publish(self, version: Version) -> None:
         self._files.create_text(
             f"{self.path}/_versions/{version.number:010d}.json",
-            json.dumps(asdict(version), indent=1),
+            json.dumps(asdict(version)),
             draft=f"{self.path}/_versions/{uuid4().hex}.draft",
         )
         self.version = version
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{name}")))
-
-    def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        folders = [f"{self.path}/{folder}" for folder in version.folders_of(partitions)]
+    def _read(self, version: Version, partitions: Collection[int] | None = None) -> DataFrame:
+        folders = [
+            f"{self.path}/data/{write}" + (f"/{_PART}={part}" if version.partition_by else "")
+            for write, parts in version.writes.items()
+            for part in parts
+            if partitions is None or part in partitions
+        ]
         if not folders:
-            return self.spark.sql(version.no_rows_sql())
+            return self.spark.sql(_no_rows_sql(version))
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -200,3 +198,8 @@ def table_in(
 ) -> Table:
     """The table ``name`` in the folder ``target``, or in new scratch space if there is none."""
     return Table(spark, f"{target or scratch_folder(spark)}/{name}", partition_by)
+
+
+def _no_rows_sql(version: Version) -> str:
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
+    return f"SELECT {', '.join(nulls)} WHERE false"

@@ -58,7 +58,7 @@ class StreamTarget:
             else:
                 notes = {_BATCH: batch_id, "keys": list(keys)}
                 table.append(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), notes)
-            if len(table.version.folders_of()) > self.compact_after:
+            if len(table.version.writes) > self.compact_after:
                 table.replace(_latest_rows(table), table.notes)
 
         return self.each_batch(rows, name, store)
@@ -127,7 +127,7 @@ def _discard(replayed: DataFrame) -> None:
 
 def _latest_rows(table: Table) -> DataFrame:
     rows = table.read()
-    if len(table.version.folders_of()) == 1:
+    if len(table.version.writes) == 1:
         return rows
     latest = F.max(_BATCH).over(Window.partitionBy(*table.notes["keys"]))
     return rows.withColumn("_latest", latest).where(f"{_BATCH} = _latest").drop("_latest")

@@ -136,6 +136,7 @@ def test_exit_status_shows_failures_and_skipped_tables_stay(command, warehouse,
     write_sources(tmp_path / "raw", account_reopened=[(None, "2024-01-03")])
     assert command("test", "--select", *VIEWS) == 1
     assert command("build", "--as-of", "2024-01-05", "--gated") == 1
+    assert command("build", "--gated", "--select", "stg_account_reopened", WIDE) == 1
     assert versions(warehouse) == [1, 1, 1, 1]
     assert warehouse.read(WIDE).count() == 5
 

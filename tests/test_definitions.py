@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is held to that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.catalogue import ready_made_queries
@@ -9,16 +11,32 @@ from tests.support import assert_same_rows, connect, in_order, rows_of
 QUERIES = ready_made_queries()
 
 
-@pytest.mark.parametrize("sources", ["awkward", "small_sample"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions()])
-def test_query_returns_what_its_definition_states(spark, request, name, sources):
-    folder = request.getfixturevalue(sources)
-    expected = connect(folder).sql(standalone_sql(name))
+@pytest.fixture(scope="module", params=["awkward", "small_sample"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def query_runs(request, spark, folder):
+    """The selected queries, started together because none of them fills the cores alone."""
 
-    result = QUERIES[name](spark, folder)
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
 
-    assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), in_order(expected.fetchall()))
+    selected = (item for item in request.session.items if "query_runs" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions()])
+def test_query_returns_what_its_definition_states(query_runs, folder, name):
+    expected = connect(folder).sql(standalone_sql(name))
+    columns, rows = query_runs[name].result()
+    assert columns == expected.columns
+    assert_same_rows(rows, in_order(expected.fetchall()))
 
 
 def test_every_query_says_what_it_is_for():

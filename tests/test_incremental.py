@@ -81,10 +81,8 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     rules = FactRules(date(2024, 6, 23))
     table = Table(spark, str(tmp_path / FACT), day_partitions(rules))
     start_fact(table, folder_sources(spark, folder), rules, Load(before=datetime(2024, 6, 24)))
-    earlier = table.version.folders
     refresh_fact(table, folder_sources(spark, folder), AS_OF)
-    rewritten = {month for month, files in table.version.folders.items() if files != earlier[month]}
-    assert rewritten == {"202405", "202406"}
+    assert list(table.version.writes.values()) == [[202403, 202404], [202405, 202406]]
 
 
 def test_a_fact_that_does_not_know_its_loads_cannot_be_refreshed(spark, empty, tmp_path):

@@ -44,9 +44,9 @@ def test_a_stopped_or_rejected_write_leaves_the_old_version(reopen, numbers):
 
 def test_a_merge_leaves_the_files_of_other_partitions(spark, reopen, numbers):
     reopen().replace(numbers(1, 2, 11, 21))
-    untouched = reopen().read(["1", "2"]).inputFiles()
+    untouched = reopen().read([1, 2]).inputFiles()
     reopen().merge(numbers(2, 3, 31), lambda rows: rows.distinct())
-    assert reopen().read(["1", "2"]).inputFiles() == untouched
+    assert reopen().read([1, 2]).inputFiles() == untouched
     assert ids(reopen().read()) == ids(spark.sql(reopen().select_sql())) == [1, 2, 3, 11, 21, 31]
     assert ids(spark.read.parquet(*reopen().superseded_folders())) == [1, 2]
 

@@ -59,12 +59,34 @@ def test_compaction_keeps_the_current_rows_when_creations_come_last(spark, tmp_p
     streams = stream_sources(spark, folder, files_per_batch=1)
     await_all(lifecycle.start_account_states(streams, target))
 
-    assert len(target.table(lifecycle.ACCOUNT_STATES).version.folders_of()) == 1
+    assert len(target.table(lifecycle.ACCOUNT_STATES).version.writes) == 1
     states = target.upserted(lifecycle.ACCOUNT_STATES)
     assert rows_of(states) == defined(folder, "stream_account_state")
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
+    folder = write_sources(tmp_path / "raw", account_closed=[("a", "2024-01-01"), (None, "")])
+    target = StreamTarget(spark, str(tmp_path / "live"), interval="100 milliseconds")
+    running = lifecycle.start_closure_dedup(stream_sources(spark, folder), target)
+    try:
+        for query in running:
+            query.processAllAvailable()
+        write_sources(tmp_path / "next", account_closed=[("a", "2024-01-01 00:00:00Z"), ("b", "")])
+        arriving = next((tmp_path / "next").glob("account_closed.parquet/*"))
+        arriving.rename(tmp_path / "raw" / "account_closed.parquet" / arriving.name)
+        # A trigger that was under way may have looked just before the file arrived.
+        for query in running * 2:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+
+    unusable = target.appended(lifecycle.UNUSABLE_CLOSURES, "account_id_hashed string")
+    assert target.appended(lifecycle.CLOSURES, lifecycle.CLOSURE_SCHEMA).count() == 1
+    assert rows_of(unusable) == [(None,), ("b",)]
+
+
 def test_a_late_row_withdraws_an_inactivity_alert(spark, tmp_path):
     def alerts_after(*days):
         rows = [(day, "a", "1") for day in days]
