@@ -46,7 +46,10 @@ def score_closure_risk(staged: Staged, cut_off: date, horizon_days: int = 60) ->
 
 
 def risk_quality(scores: DataFrame) -> DataFrame:
-    """One row: the mean risk beside the share that closed, and the area under the ROC curve."""
+    """One row: the mean risk beside the share that closed, and the area under the ROC curve.
+
+    The area is read from a histogram of the risks, so only its fixed number of steps is sorted.
+    """
     steps = scores.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.count_if("closes_next").cast("double").alias("closed"),
         F.count_if(~F.col("closes_next")).cast("double").alias("stayed"),

@@ -23,6 +23,7 @@ SIGNALS = {
 
 # Signals are compared on a logarithmic scale with this many grades per doubling.
 _GRADES_PER_DOUBLING = 4
+_USUAL_RARITY = 100
 
 
 def behaviour_signals(staged: Staged, as_of: date) -> DataFrame:
@@ -70,8 +71,9 @@ def rank_for_review(signals: DataFrame) -> DataFrame:
     """Add each account's ``unusualness``, its ``main_reason`` and its ``review_rank``.
 
     A signal's surprise is minus the decimal logarithm of the share of peers with at least its
-    grade: 2 means one peer in a hundred. Unusualness adds up the surprises, so it needs no
-    assumption about distributions, and a rare mix outranks one raised signal. Ties share a rank.
+    grade: 2 means one peer in a hundred. Each doubling beyond what one in a hundred reaches adds
+    1 more, which tells the extreme from the merely rare. Unusualness adds up the surprises, so a
+    rare mix outranks one raised signal. Ties share a rank.
     """
     grades = {
         f"{name}_grade": F.floor(F.log2(F.col(name) + 1) * _GRADES_PER_DOUBLING) for name in SIGNALS
@@ -103,5 +105,7 @@ def rank_for_review(signals: DataFrame) -> DataFrame:
 def _surprises(graded: DataFrame, grade: str, name: str) -> DataFrame:
     peers = Window.partitionBy("peer_group")
     rarity = F.sum("count").over(peers) / F.sum("count").over(peers.orderBy(F.desc(grade)))
-    histogram = graded.groupBy("peer_group", grade).count()
-    return histogram.select("peer_group", grade, F.log10(rarity).alias(name))
+    histogram = graded.groupBy("peer_group", grade).count().withColumn("rarity", rarity)
+    highest_usual = F.max(F.when(F.col("rarity") <= _USUAL_RARITY, F.col(grade))).over(peers)
+    doublings = F.greatest(F.col(grade) - highest_usual, F.lit(0)) / _GRADES_PER_DOUBLING
+    return histogram.select("peer_group", grade, (F.log10("rarity") + doublings).alias(name))

@@ -112,7 +112,8 @@ def sum_spans(
 def fill_days(daily: DataFrame, keys: Sequence[str], last_day: date | None = None) -> DataFrame:
     """Add the missing days to a report with one row per key and ``date_day``, as rows of nulls.
 
-    A key's days run from its first through ``last_day``, or else through its own last.
+    A key's days run from its first through ``last_day``, or else through its own last. The
+    calendar bounds a key's rows, so a report without keys is small enough for one task.
     """
     values = [name for name in daily.columns if name not in (*keys, "date_day")]
     next_day = F.lead("date_day").over(Window.partitionBy(*keys).orderBy("date_day"))

@@ -11,6 +11,8 @@ from daybook.operators.day_sets import has_repeated_days
 
 log = logging.getLogger(__name__)
 
+_LOGGED_EXAMPLES = 5
+
 
 class DataTestError(RuntimeError):
     """A table failed a test that it must pass to be published."""
@@ -131,6 +133,7 @@ def warn_about(tests: Sequence[DataTest]) -> Callable[[DataFrame], None]:
 
     def audit(rows: DataFrame) -> None:
         for test, count in failed_tests(rows, tests).items():
-            log.warning("%s has %d failure(s)", test, count)
+            examples = test.failures(rows).select(*test.columns).take(_LOGGED_EXAMPLES)
+            log.warning("%s has %d failure(s), such as %s", test, count, examples)
 
     return audit

@@ -1,38 +1,50 @@
-"""The Spark session used by the command line."""
+"""Starting a session, and the few settings that the library prefers in any session."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# None of these affects a result, and each gives way to a choice made by the cluster or the caller.
-PREFERRED_SETTINGS = {
-    # Show times as the warehouse means them.
-    "spark.sql.session.timeZone": "UTC",
-    # Write dense daily rows straight to their partitions, instead of sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "48",
-    # Unlike Spark's default encoding of times, this one has statistics that let readers skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+_lock = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the preferred settings.
+    """Start or reuse a session that displays times in UTC.
 
     Sizing (executors, shuffle partitions) is left to ``spark-submit`` or ``conf``. The library
-    also works with any other session.
+    also works with any other session: no result depends on the session's time zone.
     """
-    builder = SparkSession.builder.appName("daybook").config(map=dict(conf or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, PREFERRED_SETTINGS)
-    return spark
-
-
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session has not chosen itself, and return their names."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+    builder = SparkSession.builder.appName("daybook").config("spark.sql.session.timeZone", "UTC")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map=dict(conf or {})).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of the settings that the session has not chosen itself.
+
+    Blocks may overlap across threads; the last one to end gives the session its default back.
+    """
+    with _lock:
+        borrowed = [
+            key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in borrowed:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def is_local(spark: SparkSession) -> bool:

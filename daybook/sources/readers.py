@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from daybook.functions.times import as_instant
 from daybook.sources.schemas import COLUMNS, LOADED_AT, declared_columns
+from daybook.storage.files import Files
 from daybook.storage.tables import Table
 
 
@@ -68,8 +69,11 @@ def stream_sources(spark: SparkSession, folder: str, files_per_batch: int = 1000
     def open_stream(name: str) -> DataFrame:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in declared_columns(name).items())
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        # Spark streams from a single file only if it is named by a glob pattern.
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        path = f"{folder}/{name}.parquet"
+        if Files(spark, path).is_file(path):
+            # Spark streams from a single file only if it is named by a glob pattern.
+            path = f"{folder}/{{{name}.parquet}}"
+        return reader.parquet(path)
 
     return Sources(open_stream)
 

@@ -14,6 +14,10 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path is a single file rather than a folder or nothing."""
+        return self._system.isFile(self._path(path))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

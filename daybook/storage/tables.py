@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.session import preferring
 from daybook.storage.files import Files
 from daybook.storage.scratch import scratch_folder
 
@@ -22,6 +23,11 @@ _PART = "part"
 # The one partition of a table that is not partitioned.
 _WHOLE = 0
 
+# A task keeps a file open per partition, because sorting its rows by partition first costs as much
+# as writing them. Small row groups bound the memory that those files take.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -156,7 +162,9 @@ class Table:
         write = uuid4().hex
         folder = f"{self.path}/data/{write}"
         if partition_by:
-            rows.withColumn(_PART, F.expr(partition_by)).write.partitionBy(_PART).parquet(folder)
+            writer = rows.withColumn(_PART, F.expr(partition_by)).write.partitionBy(_PART)
+            with preferring(rows.sparkSession, _WRITE_UNSORTED):
+                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
             parts = self._written_partitions(folder)
         else:
             rows.write.parquet(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daybook.session import is_local, set_where_unset
+from daybook.session import is_local, preferring
 from daybook.storage.tables import Table
 
 _BATCH = "batch_id"
@@ -76,13 +76,9 @@ class StreamTarget:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
-        # A stream copies the session's settings as it starts, so the session gets its own back.
-        borrowed = set_where_unset(self.spark, _state_settings(self.spark))
-        try:
+        # A stream keeps a copy of the settings that it starts with.
+        with preferring(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
 
 
 def add_once(table: Table, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:

@@ -1,11 +1,13 @@
 """Published tables and scratch space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from daybook.quality.checks import DataTestError, Unique, require
+from daybook.session import preferring
 from daybook.storage.scratch import materialize, scratch_folder
 from daybook.storage.tables import Table
 from tests.support import Stopped, failing_publish, frame, rows_of
@@ -71,6 +73,17 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, numbers)
     assert all(file.startswith(shared) for file in materialize(numbers(1)).inputFiles())
 
 
+def test_preferred_settings_yield_to_the_session_and_are_given_back(spark, settings):
+    settings({"example.chosen": "mine"})
+    preferred = {"example.chosen": "other", "example.free": "borrowed"}
+    with ExitStack() as first:
+        first.enter_context(preferring(spark, preferred))
+        with preferring(spark, preferred):
+            first.close()
+            assert [spark.conf.get(key) for key in preferred] == ["mine", "borrowed"]
+    assert [spark.conf.get(key, None) for key in preferred] == ["mine", None]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = mock.Mock()

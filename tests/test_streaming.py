@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from daybook.sources.readers import stream_sources
 from daybook.streaming import activity, lifecycle, queries
@@ -87,6 +87,11 @@ def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
     assert rows_of(unusable) == [(None,), ("b",)]
 
 
+def test_a_missing_source_is_reported_at_once(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="account_feed.parquet"):
+        queries.stream_feed_health(spark, str(tmp_path))
+
+
 def test_a_late_row_withdraws_an_inactivity_alert(spark, tmp_path):
     def alerts_after(*days):
         rows = [(day, "a", "1") for day in days]
