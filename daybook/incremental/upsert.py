@@ -32,7 +32,10 @@ class StoredAccountDimension:
         self.table = Table(spark, f"{target}/dim_accounts_current", partition_by)
 
     def read(self) -> DataFrame:
-        """One row per account, with the ``change_type`` that the last load gave it."""
+        """One row per account, with the ``change_type`` that the last load gave it.
+
+        The first version is the baseline, in which every account counts as unchanged.
+        """
         return self.table.read([_CREATED])
 
     def upsert(self, sources: Sources, load: Load = Load()) -> None:
@@ -42,10 +45,12 @@ class StoredAccountDimension:
             return
         staged = Staged(intake.new)
         creations = staged.accounts.withColumnRenamed("created_at", "account_created_at")
-        parts = [stack([creations, *event_summaries(staged)]).withColumn("is_stored", F.lit(False))]
+        loaded = stack([creations, *event_summaries(staged)]).withColumn("is_stored", F.lit(False))
         if self.table.exists:
-            parts.append(self.table.read().withColumn("is_stored", F.lit(True)))
-        self.table.replace(_merge(stack(parts)), intake.notes)
+            rows = _merge(stack([loaded, self.table.read().withColumn("is_stored", F.lit(True))]))
+        else:
+            rows = _merge(loaded).withColumn("change_type", F.lit("unchanged"))
+        self.table.replace(rows, intake.notes)
 
 
 def _merge(parts: DataFrame) -> DataFrame:

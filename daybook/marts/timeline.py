@@ -32,19 +32,8 @@ def account_timeline(
     (rows of ``dated_counts``) on the span's first day. For each length in ``rolling_spans``, a
     new span also starts that many days after every count.
     """
-    first_day, last_day = rules.first_day(), F.lit(rules.last_day)
-    entries = staged.accounts.select(
-        "account_id",
-        first_day.alias("day"),
-        first_day.isNotNull().alias("entered"),
-        F.lit(None).cast("bigint").alias("transactions"),
-    )
-    if rules.exact:
-        entries = entries.where("entered")
-    events = [daily_lifecycle(staged.closed, staged.reopened)]
-    if counts is not None:
-        events.append(daily_totals(counts))
-    points = stack([entries, *events]).repartition("account_id")
+    last_day = F.lit(rules.last_day)
+    points = _event_days(staged, rules, counts).repartition("account_id")
     if rolling_spans:
         points = _with_expiries(points, rolling_spans)
 
@@ -71,6 +60,21 @@ def account_timeline(
     )
 
 
+def _event_days(staged: Staged, rules: FactRules, counts: DataFrame | None) -> DataFrame:
+    """The day on which each account ``entered`` the calendar, and the days of its events."""
+    first_day = rules.first_day()
+    entries = staged.accounts.select(
+        "account_id",
+        first_day.alias("day"),
+        first_day.isNotNull().alias("entered"),
+        F.lit(None).cast("bigint").alias("transactions"),
+    )
+    if rules.exact:
+        entries = entries.where("entered")
+    lifecycle = daily_lifecycle(staged.closed, staged.reopened)
+    return stack([entries, lifecycle, *([] if counts is None else [daily_totals(counts)])])
+
+
 def _with_expiries(points: DataFrame, rolling_spans: Collection[int]) -> DataFrame:
     """Add an empty point on each day on which a count drops out of a rolling sum."""
     delay = F.col("delay")

@@ -116,7 +116,8 @@ def test_an_upsert_reaches_the_exact_dimension_even_after_a_stop(spark, awkward,
     StoredAccountDimension(spark, target).upsert(sources, Load(before=datetime(2024, 6, 1)))
     with failing_publish("dim_accounts_current"), pytest.raises(Stopped):
         StoredAccountDimension(spark, target).upsert(sources)
-    assert rows_of(StoredAccountDimension(spark, target).read().drop("change_type")) == old
+    baseline = [(*row, "unchanged") for row in old]
+    assert rows_of(StoredAccountDimension(spark, target).read()) == baseline
 
     known = {row[0] for row in old}
     expected = [
