@@ -67,7 +67,8 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(is_count & F.isnull("number_of_transactions"), "bad_count")
         .otherwise(ACCEPTED)
     )
-    return converted.withColumn("status", status).select(
+    # Filters do not pass a generator, so one on the status cannot have payloads parsed again.
+    return converted.withColumn("status", F.explode(F.array(status))).select(
         *messages.columns,
         "status",
         *(F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in EVENT_COLUMNS),

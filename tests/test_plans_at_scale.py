@@ -5,11 +5,13 @@ import re
 import pytest
 
 from daybook.catalogue import ready_made_queries
+from daybook.feed.messages import validate_messages
 from daybook.marts.dimensions import account_dimension
 from daybook.marts.fact import snapshot_fact
 from daybook.marts.rollups import user_days
 from daybook.marts.rules import FactRules
 from daybook.marts.wide import wide_table
+from daybook.sources.schemas import FEED
 from daybook.staging.daily import daily_totals, uses
 from daybook.staging.staged import stage_folder
 from tests.support import physical_plan
@@ -54,6 +56,11 @@ def test_filters_do_not_parse_a_count_or_date_again(staged):
     assert "loaded_at" not in plan
 
 
+def test_a_filter_on_the_status_does_not_parse_a_payload_again(staged):
+    accepted = validate_messages(staged.sources[FEED]).where("status = 'accepted'")
+    assert physical_plan(accepted).count("from_json") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
