@@ -7,10 +7,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from daybook.session import is_local
+from daybook.session import is_local, preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached result keeps every shuffle partition, and tables written from it get a set
+# of files for each, however small.
+_CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name under the session's ``spark.checkpoint.dir``.
@@ -47,7 +51,9 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' caches for a block. Lost parts are recomputed."""
+    with preferring(rows.sparkSession, _CACHE_ADAPTIVELY):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
