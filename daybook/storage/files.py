@@ -46,5 +46,9 @@ class Files:
         if self._system.exists(final) or not self._system.rename(self._path(draft), final):
             raise FileExistsError(f"{path} was written by another job in the meantime")
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder that this run made, with all that it holds."""
+        self._system.delete(self._path(path), True)
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

@@ -3,11 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from daybook.session import is_local, preferring
+from daybook.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # of files for each, however small.
 _CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once a result is stored, nothing reads the shuffles that led to it.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name under the session's ``spark.checkpoint.dir``.
@@ -25,8 +30,7 @@ def scratch_folder(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="daybook-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_root()
     return f"{root.rstrip('/')}/daybook-{uuid4().hex}"
 
 
@@ -35,17 +39,43 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins are planned on the true size instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Workspace(rows.sparkSession).store(rows)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """``materialize`` the rows, and take an aggregate such as a count in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    return Workspace(rows.sparkSession).store_measuring(rows, measure)
+
+
+class Workspace:
+    """A new scratch folder for the intermediate tables of one job.
+
+    Used in a ``with`` block, it removes that folder at the end. Whatever must outlive the block
+    has to be stored elsewhere, for example by ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        Files(self._spark, self._folder).remove_folder(self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table of this folder and read them back."""
+        table = f"{self._folder}/{uuid4().hex}"
+        with preferring(self._spark, _DROP_SHUFFLES):
+            rows.write.parquet(table)
+        return self._spark.read.schema(rows.schema).parquet(table)
+
+    def store_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """``store`` the rows, and take an aggregate such as a count in the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("measure")))
+        return stored, observation.get["measure"]
 
 
 @contextmanager
@@ -57,3 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="daybook-")
