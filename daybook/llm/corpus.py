@@ -1,10 +1,15 @@
 """The tables of a corpus folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The default share of each language in the tokens of a mix.
+LANGUAGE_MIX = MappingProxyType({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2})
+
 
 def held_out() -> Column:
     """Whether a document is in the third whose labels are kept back to judge the models."""
@@ -18,11 +23,16 @@ class Corpus:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def documents(self) -> DataFrame:
         """``doc_id, text, lang, source, n_chars``."""
         return self._read("documents")
 
+    @property
+    def texts(self) -> DataFrame:
+        """``doc_id, text`` of all documents."""
+        return self.documents.select("doc_id", "text")
+
     @property
     def conversations(self) -> DataFrame:
         """``conv_id, turn, role, text``."""
@@ -34,5 +44,10 @@ class Corpus:
         labels = self._read("labels").where(~held_out())
         return labels.select("doc_id", F.col("quality").alias("label"))
 
+    @property
+    def language_labels(self) -> DataFrame:
+        """``doc_id, label`` (the stated language) of the documents that are not held out."""
+        return self.documents.where(~held_out()).select("doc_id", F.col("lang").alias("label"))
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")

@@ -1,11 +1,23 @@
 """Ready-made jobs over a folder that holds ``documents.parquet`` and ``labels.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import exact_dedup, secret_scan, sharding
+from daybook.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    sharding,
+)
 from daybook.llm.columns import text_or_empty
-from daybook.llm.corpus import Corpus
+from daybook.llm.corpus import LANGUAGE_MIX, Corpus, held_out
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
@@ -51,3 +63,51 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         *counts("verdict", ["live", "copied", "placeholder"]),
         joined(findings("verdict", "live")).alias("live_spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that are linked by a similarity of 85% or more."""
+    return near_dedup.near_duplicates(Corpus(spark, folder).documents)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line equals or resembles."""
+    return line_dedup.dedup_lines(Corpus(spark, folder).texts)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good, learned from the labels not held out."""
+    corpus = Corpus(spark, folder)
+    model = quality_model.fit_quality_model(corpus.texts, corpus.quality_labels)
+    scored = quality_model.score_quality(corpus.texts, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and share of content, and whether the rules keep it."""
+    corpus = Corpus(spark, folder)
+    crf = quality_rules.fit_line_crf(corpus.texts, corpus.quality_labels)
+    return quality_rules.apply_quality_rules(corpus.texts, crf).drop("text")
+
+
+def domain_mix(
+    spark: SparkSession, folder: str, targets: Mapping[str, float] = LANGUAGE_MIX
+) -> DataFrame:
+    """Every document's rate and copies in a mix of the same size with the target languages."""
+    corpus = Corpus(spark, folder)
+    model = mixing.fit_domain_model(corpus.texts, corpus.language_labels, list(targets))
+    mixed = mixing.mix_domains(corpus.documents.select("doc_id", "source", "text"), model, targets)
+    posteriors = {f"p_{domain}": F.col("posteriors")[domain] for domain in targets}
+    return mixed.withColumns(posteriors).drop("text", "posteriors")
+
+
+def piece_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    vocabulary = sentence_pieces.load_vocabulary(model_file)
+    encoded = sentence_pieces.encode_pieces(Corpus(spark, folder).texts, vocabulary)
+    return sentence_pieces.decode_pieces(encoded, vocabulary, output="decoded").select(
+        "doc_id",
+        "token_ids",
+        F.array_size("token_ids").cast("bigint").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
