@@ -174,7 +174,8 @@ def _descend(
             share * ((reached - goal * tokens) / max(held, 1.0))
             for share, reached, goal, held in zip(shares, expected, wanted, supply, strict=True)
         )
-        rated = rated.withColumns({"before": rate, "rate": F.greatest(rate - gradient, F.lit(0.0))})
+        projected = F.greatest(F.when(mass > 0, rate - gradient), F.lit(0.0))
+        rated = rated.withColumns({"before": rate, "rate": projected})
         if step % _STEPS_PER_TABLE == 0:
             rated = work.store(rated)
         moved, *expected = rated.agg(
