@@ -1,8 +1,9 @@
 """Analyses of how single accounts transact."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import or_zero
@@ -14,6 +15,9 @@ from daybook.staging.staged import Staged
 
 FUNNEL_DAYS = 60
 
+_WIDE = "decimal(38, 0)"
+_BASE = 10**10
+
 
 def activation(staged: Staged, as_of: date) -> DataFrame:
     """Per creation month and type, how many new accounts reached each step of the funnel.
@@ -112,14 +116,16 @@ def spikes(
 
     Silent days count as 0 without being generated: a baseline's sums are differences of running
     sums. The test is made on integers, so a total exactly on the threshold is never flagged.
+    Squares of 64-bit totals outgrow every numeric type, so they are held as three large digits.
     """
     history = Window.partitionBy("account_id").orderBy("day_number")
     until_yesterday = history.rangeBetween(Window.unboundedPreceding, -1)
     until_baseline = history.rangeBetween(Window.unboundedPreceding, -baseline_days - 1)
-    value = F.col("transactions").cast("decimal(38, 0)")
+    value = F.col("transactions").cast(_WIDE)
+    squares = {f"squares_{place}": digit for place, digit in enumerate(_square(value))}
     moments = {
         name: or_zero(F.sum(term).over(until_yesterday)) - or_zero(F.sum(term).over(until_baseline))
-        for name, term in (("sum", value), ("squares", value * value))
+        for name, term in ({"sum": value} | squares).items()
     }
     candidates = (
         daily_totals(dated_counts(transactions))
@@ -130,11 +136,35 @@ def spikes(
     )
     # Both are scaled by the number of days: the distance from the mean once, the variance twice.
     excess = value * baseline_days - F.col("sum")
-    spread = F.col("squares") * baseline_days - F.col("sum") * F.col("sum")
-    return candidates.where((excess > 0) & (excess * excess > spread * deviations**2)).select(
+    spread = [
+        F.col(name) * baseline_days - digit for name, digit in zip(squares, _square(F.col("sum")))
+    ]
+    margin = [own - usual * deviations**2 for own, usual in zip(_square(excess), spread)]
+    return candidates.where((excess > 0) & (_as_double(margin) > 0)).select(
         "account_id",
         F.col("day").alias("transaction_date"),
         "transactions",
         (F.col("sum").cast("double") / baseline_days).alias("baseline_mean"),
-        (F.sqrt(spread) / baseline_days).alias("baseline_stddev"),
+        (F.sqrt(_as_double(spread)) / baseline_days).alias("baseline_stddev"),
     )
+
+
+def _split(value: Column) -> tuple[Column, Column]:
+    low = value % _BASE
+    return ((value - low) * F.lit(Decimal(1) / _BASE)).cast(_WIDE), low.cast(_WIDE)
+
+
+def _square(value: Column) -> list[Column]:
+    """The digits of a square in ``_BASE``, highest first. Nothing is carried between them."""
+    high, low = _split(value)
+    return [high * high, high * low * 2, low * low]
+
+
+def _as_double(digits: list[Column]) -> Column:
+    """The number that three digits spell. Carrying first keeps its sign exact, zero included."""
+    top, middle, bottom = digits
+    carry, bottom = _split(bottom)
+    carry, middle = _split(middle + carry)
+    top, rest = top + carry, middle * _BASE + bottom
+    exact = (top * _BASE * _BASE + rest).cast("double")
+    return F.when(F.abs(top) < _BASE, exact).otherwise(top.cast("double") * float(_BASE**2) + rest)

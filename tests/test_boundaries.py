@@ -9,7 +9,7 @@ from daybook.lifecycle import queries as lifecycle
 from tests.support import at, rows_of, write_sources
 
 
-@pytest.mark.parametrize("scale", [1, 10**12])
+@pytest.mark.parametrize("scale", [1, 10**12, 2**59])
 def test_a_spike_must_lie_strictly_above_the_threshold(spark, tmp_path, scale):
     # Half of the 28 days have 4, so the mean and the deviation are 2 and the threshold is 10.
     totals = {"on_it": 10 * scale, "above": 10 * scale + 1}
