@@ -7,6 +7,10 @@ The functions return Spark SQL text, so that one definition serves DataFrames, s
 stored text of a catalog view.
 """
 
+import re
+from collections.abc import Callable
+from contextlib import suppress
+
 from pyspark.sql import types as T
 
 # The accepted spellings, as Java patterns. Spark's own casts are laxer: they trim white space,
@@ -20,6 +24,20 @@ _INTEGER = r"[+-]?\d+"
 # Stands for a null part of a surrogate key. Existing keys were hashed with this text.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
+# Patterns for the names that ``typeof`` gives, each with a type that holds all their values.
+_TYPE_FAMILIES = {
+    "string.*|(var)?char.*|void": T.StringType(),
+    "binary": T.BinaryType(),
+    "boolean": T.BooleanType(),
+    "(tiny|small|big)?int": T.LongType(),
+    "float|double": T.DoubleType(),
+    "decimal.*,0.": T.DecimalType(38, 0),
+    "decimal.*": T.DecimalType(38, 18),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
 
 class SourceTypeError(TypeError):
     """A source column has a type that cannot be converted without guessing."""
@@ -88,6 +106,24 @@ def count_sql(field: T.StructField) -> str:
     raise _refusal(field, "a count")
 
 
+def any_type_sql(name: str, to_sql: Callable[[T.StructField], str]) -> str:
+    """``to_sql`` for whichever type the column ``name`` has when the text is run.
+
+    Every branch must be valid for every type, so typed values pass through a variant. Catalyst
+    folds ``typeof`` and keeps one branch. A type without a safe reading raises when it is read.
+    """
+    column, branches = _quoted(T.StructField(name, T.NullType())), []
+    typed_uses = re.compile(rf"{re.escape(column)}(?! AS STRING| IS NULL)")
+    for family, kind in _TYPE_FAMILIES.items():
+        spelled = "timestamp_ltz" if kind == T.TimestampType() else kind.simpleString()
+        value = f"try_cast(CAST({column} AS VARIANT) AS {spelled})"
+        with suppress(SourceTypeError):
+            converted = value.join(typed_uses.split(to_sql(T.StructField(name, kind))))
+            branches.append(f"WHEN {_spelled(f'typeof({column})', family)} THEN {converted}")
+    refusal = f"raise_error('{column} cannot be read from the type ' || typeof({column}))"
+    return f"CASE {' '.join(branches)} ELSE {refusal} END"
+
+
 def surrogate_key_sql(*parts: str) -> str:
     """Hash text expressions into one MD5 key that is never null."""
     filled = ", ".join(f"coalesce({part}, '{NULL_KEY_PART}')" for part in parts)

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.casts import count_sql, date_sql, instant_sql, surrogate_key_sql, text_sql
+from daybook.functions.casts import (
+    any_type_sql,
+    count_sql,
+    date_sql,
+    instant_sql,
+    surrogate_key_sql,
+    text_sql,
+)
 from daybook.settings import UNASSIGNED
 from daybook.sources.readers import StoredSources
 from daybook.sources.schemas import CLOSED, COLUMNS, CREATED, RAW_ACCOUNT_ID, REOPENED, TRANSACTIONS
@@ -56,7 +63,8 @@ class StagingModel:
 
     def columns(self, raw: DataFrame) -> dict[str, Column]:
         """The staged values of each raw row, for jobs that need them beside the raw ones."""
-        return {name: F.expr(sql) for name, sql in self._column_sql(raw.schema).items()}
+        columns = self._column_sql(lambda name, to_sql: to_sql(raw.schema[name]))
+        return {name: F.expr(sql) for name, sql in columns.items()}
 
     def convert(self, raw: DataFrame, *extra: Column | str) -> DataFrame:
         """One staged row per raw row, redeliveries included, followed by the ``extra`` columns."""
@@ -69,19 +77,19 @@ class StagingModel:
         return self.convert(raw)
 
     def view_sql(self, sources: StoredSources) -> str:
-        """The model as a query that looks its source up anew whenever it runs."""
+        """The model as a query that looks its source and its types up anew whenever it runs."""
         relation = sources.relation(self.source)
         if self.drop_redeliveries:
             relation = f"(SELECT DISTINCT {', '.join(COLUMNS[self.source])} FROM {relation})"
-        columns = self._column_sql(sources[self.source].schema)
+        columns = self._column_sql(any_type_sql)
         selected = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
         return f"SELECT {selected} FROM {relation}"
 
-    def _column_sql(self, schema: T.StructType) -> dict[str, str]:
-        columns = {column.name: column.to_sql(schema[column.raw]) for column in self.conversions}
+    def _column_sql(self, read: Callable[[str, Callable], str]) -> dict[str, str]:
+        columns = {column.name: read(column.raw, column.to_sql) for column in self.conversions}
         if self.surrogate_key is None:
             return columns
-        parts = (_key_part_sql(schema[raw]) for raw in self.key_parts)
+        parts = (read(raw, _key_part_sql) for raw in self.key_parts)
         return {self.surrogate_key: surrogate_key_sql(*parts)} | columns
 
 
