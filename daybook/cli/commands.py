@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 from daybook.catalogue import ready_made_queries
 from daybook.incremental.backfill import backfill_days
 from daybook.incremental.daily_counts import StoredDailyCounts
-from daybook.incremental.loads import Load
+from daybook.incremental.loads import Load, held_rows
 from daybook.incremental.refresh import refresh_fact
 from daybook.incremental.upsert import StoredAccountDimension
 from daybook.marts.rules import FactRules
+from daybook.marts.stored import stored_rules
 from daybook.plans.build import Build
-from daybook.plans.models import FACT, WIDE
+from daybook.plans.models import DIM_ACCOUNTS, DIM_USERS, FACT, WIDE
 from daybook.plans.warehouse import Warehouse
 from daybook.quality.declared import DECLARED_TESTS
 from daybook.quality.reports import run_tests
@@ -65,12 +66,14 @@ def test(spark: SparkSession, args: Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Bring the stored fact up to date without a rebuild."""
-    warehouse = _warehouse(spark, args)
-    changes = refresh_fact(warehouse.table(FACT), _sources(spark, args), args.as_of, _load(args))
+    """Bring the stored fact up to date without a rebuild, and the other tables in line with it."""
+    warehouse, sources = _warehouse(spark, args), _sources(spark, args)
+    fact = warehouse.table(FACT)
+    changes = refresh_fact(fact, sources, args.as_of, _load(args))
     warehouse.publish_table(FACT)
     changes.groupBy("change_type").count().show()
-    return True
+    others = Build(warehouse, held_rows(sources, fact), stored_rules(fact))
+    return all(outcome.succeeded for outcome in others.run([DIM_ACCOUNTS, DIM_USERS, WIDE]))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> bool:

@@ -8,6 +8,7 @@ from daybook.operators.concurrency import map_together
 from daybook.sources.readers import Sources, loaded_at
 from daybook.sources.schemas import TRANSACTIONS
 from daybook.staging.models import STG_TRANSACTIONS
+from daybook.storage.scratch import materialize
 from daybook.storage.tables import Table, by_month
 
 _KEY = ["account_id", "transaction_date"]
@@ -29,7 +30,7 @@ class StoredDailyCounts:
         writers = {self.counts: self._add, self.set_aside: self._set_aside}
 
         def bring_up_to_date(table: Table) -> None:
-            intake = take_in(sources, load, table.notes, [TRANSACTIONS])
+            intake = take_in(sources, load, table, [TRANSACTIONS])
             if not (intake.is_empty and table.exists):
                 writers[table](intake.new[TRANSACTIONS], intake.notes)
 
@@ -44,7 +45,7 @@ class StoredDailyCounts:
         rows = STG_TRANSACTIONS.convert(
             raw, F.lit(1).alias("source_rows"), loaded_at(raw).alias("last_loaded_at")
         )
-        self.counts.merge(rows.drop("account_transaction_id").dropna(subset=_KEY), _add_up, notes)
+        self.counts.merge(materialize(_add_up(rows.dropna(subset=_KEY))), _add_up, notes, _KEY)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -1,29 +1,35 @@
 """Tell new source rows from those that a table has already taken in.
 
-The sources only grow, and all rows of a source with one ``loaded_at`` appear together. A table
-notes, per source, the ranges of ``loaded_at`` that it holds. Loads may therefore be repeated,
-overlap or come in any order, and every row still counts once.
+A table keeps a ledger: for each source file, the ranges of ``loaded_at`` that were read from it
+and how many rows those had. Loads may therefore be repeated, overlap or land in any order, and
+every row still counts once. A source that does not name its files, such as a view, is one file.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.numbers import or_zero
 from daybook.operators.frames import stack
 from daybook.sources.readers import Sources, loaded_at
 from daybook.sources.schemas import ACCOUNT_SOURCES, LOADED_AT
+from daybook.storage.tables import Table
 
-_NOTE = "taken_in"
+_NOTE = "ledger"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_EARLIEST = datetime.min.replace(tzinfo=UTC)
+_FILE, _RANGES = "_file", "_ranges"
 
-# A range of arrival times, both ends included.
-Range = tuple[datetime, datetime]
+# Ranges are microseconds since 1970, both ends included.
+_RANGES_TYPE = "array<struct<first: bigint, last: bigint>>"
+
+
+class SourceChangedError(ValueError):
+    """Rows that a table holds were rewritten, so new rows can no longer be told from them."""
 
 
 @dataclass(frozen=True)
@@ -59,67 +65,133 @@ class Intake:
 
 
 def take_in(
-    sources: Sources, load: Load, notes: Mapping, names: Sequence[str] = ACCOUNT_SOURCES
+    sources: Sources,
+    load: Load,
+    table: Table,
+    names: Sequence[str] = ACCOUNT_SOURCES,
+    afresh: bool = False,
 ) -> Intake:
-    """Work out what ``load`` adds to a table with the given notes. Reads only ``loaded_at``."""
-    since = _in_utc(load.since) if load.since else _EARLIEST
-    taken = {name: _read_ranges(notes, name) for name in names}
+    """Work out what ``load`` adds to a table, or with ``afresh`` to an empty one in its place.
 
-    def new_rows(name: str) -> DataFrame:
-        raw = sources[name]
-        return raw.where(load.includes(raw) & ~_within(raw, taken[name]))
-
-    new = Sources(new_rows)
-    latest = stack(_last_arrival(new[name], name) for name in names)
-    ends = dict(latest.dropna().collect())
-    held = taken | {
-        name: _merged([*taken[name], (since, _EPOCH + timedelta(microseconds=micros))])
-        for name, micros in ends.items()
-    }
-    written = {
-        name: [[first.isoformat(), last.isoformat()] for first, last in ranges]
-        for name, ranges in held.items()
-    }
-    earlier, known = _rows_within(sources, taken), _rows_within(sources, held)
-    return Intake(earlier, new, known, {_NOTE: written}, is_empty=not ends)
+    Reads only ``loaded_at``. The next ledger is written beside the table's data, and takes effect
+    when the notes that name it are published.
+    """
+    held = _read_ledger(table, None if afresh else table.notes.get(_NOTE))
+    entries = stack(_entries(sources[name], name, load, held) for name in names)
+    written = f"_ledgers/{uuid4().hex}"
+    entries.write.parquet(f"{table.path}/{written}")
+    ledger = table.spark.read.schema(entries.schema).parquet(f"{table.path}/{written}")
+    first_new = _first_new_arrivals(ledger)
 
+    def with_ranges(name: str, files: str, ranges: str, how: str) -> DataFrame:
+        chosen = ledger.where(F.col("source") == name).where(files)
+        listed = chosen.select(_FILE, F.col(ranges).alias(_RANGES))
+        return _with_file(sources[name]).join(listed, _FILE, how)
 
-def has_progress(notes: Mapping) -> bool:
-    """Whether a table's notes say which loads it holds."""
-    return _NOTE in notes
+    def covered(ranges: str, rows: str) -> Sources:
+        """Only files that are not covered whole are joined, so the join follows the load."""
 
+        def read(name: str) -> DataFrame:
+            raw = with_ranges(name, f"{rows} < all_rows", ranges, "left")
+            return raw.where(F.isnull(_RANGES) | _within(raw)).drop(_FILE, _RANGES)
 
-def _rows_within(sources: Sources, ranges: Mapping[str, list[Range]]) -> Sources:
-    return Sources(lambda name: sources[name].where(_within(sources[name], ranges[name])))
+        return Sources(read)
 
+    def new_rows(name: str) -> DataFrame:
+        if name not in first_new:
+            return sources[name].where(F.lit(False))
+        raw = with_ranges(name, "added IS NOT NULL", "earlier_ranges", "inner")
+        arriving = Load(first_new[name], load.before).includes(raw)
+        return raw.where(arriving & ~_within(raw)).drop(_FILE, _RANGES)
 
-def _read_ranges(notes: Mapping, name: str) -> list[Range]:
-    written = notes.get(_NOTE, {}).get(name, [])
-    return [tuple(map(datetime.fromisoformat, ends)) for ends in written]
+    earlier, known = covered("earlier_ranges", "earlier_rows"), covered("ranges", "rows")
+    return Intake(earlier, Sources(new_rows), known, {_NOTE: written}, is_empty=not first_new)
 
 
-def _merged(ranges: list[Range]) -> list[Range]:
-    merged: list[Range] = []
-    for first, last in sorted(ranges):
-        if merged and first <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
-        else:
-            merged.append((first, last))
-    return merged
+def held_rows(sources: Sources, table: Table) -> Sources:
+    """The source rows that a table has taken in."""
+    return take_in(sources, Load(since=_EPOCH, before=_EPOCH), table).earlier
 
 
-def _within(raw: DataFrame, ranges: list[Range]) -> Column:
-    tests = (_arrival(raw).between(*(_literal(raw, end) for end in ends)) for ends in ranges)
-    return reduce(operator.or_, tests, F.lit(False))
+def has_progress(notes: Mapping) -> bool:
+    """Whether a table's notes say which loads it holds."""
+    return _NOTE in notes
 
 
-def _in_utc(moment: datetime) -> datetime:
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+def _read_ledger(table: Table, written: str | None) -> DataFrame:
+    columns = {"source": "string", _FILE: "bigint", "ranges": _RANGES_TYPE, "rows": "bigint"}
+    if written is None:
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+        return table.spark.range(1).where(F.lit(False)).select(*nulls)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return table.spark.read.schema(schema).parquet(f"{table.path}/{written}")
+
+
+def _entries(raw: DataFrame, name: str, load: Load, ledger: DataFrame) -> DataFrame:
+    """One source's part of the next ledger: each file before and after the load."""
+    held = ledger.where(F.col("source") == name).withColumnRenamed("ranges", _RANGES)
+    new = F.when(load.includes(raw) & ~_within(raw), F.unix_micros(loaded_at(raw)))
+    added = F.struct(F.min(new).alias("first"), F.max(new).alias("last"))
+    # Counting each arrival time first leaves only a few rows per file to be joined.
+    files = (
+        _with_file(raw)
+        .groupBy(_FILE, LOADED_AT)
+        .count()
+        .join(held, _FILE, "full")
+        .groupBy(_FILE)
+        .agg(
+            F.coalesce(F.first(_RANGES), F.array()).alias("earlier_ranges"),
+            or_zero(F.first("rows")).alias("earlier_rows"),
+            or_zero(F.sum(F.when(_within(raw), F.col("count")))).alias("found_rows"),
+            or_zero(F.sum(F.when(new.isNotNull(), F.col("count")))).alias("added_rows"),
+            or_zero(F.sum("count")).alias("all_rows"),
+            F.when(F.count(new) > 0, added).alias("added"),
+        )
+    )
+    return files.withColumns(
+        {
+            "source": F.lit(name),
+            "ranges": F.array_compact(F.array_append("earlier_ranges", F.col("added"))),
+            "rows": F.col("earlier_rows") + F.col("added_rows"),
+        }
+    )
+
+
+def _first_new_arrivals(ledger: DataFrame) -> dict[str, datetime]:
+    """When the new rows of each source begin. Refuses rows that may have been counted already."""
+    is_gone = F.col("all_rows") == 0
+    sources = ledger.groupBy("source").agg(
+        F.min("added.first"),
+        F.max(F.when(is_gone, F.array_max("ranges.last"))),
+        F.count_if(~is_gone & (F.col("found_rows") != F.col("earlier_rows"))),
+    )
+    arrivals = {}
+    for name, first_new, last_gone, altered in sources.collect():
+        if altered or (None not in (first_new, last_gone) and first_new <= last_gone):
+            raise SourceChangedError(
+                f"rows of '{name}' that the table holds have changed or moved; build it in full"
+            )
+        if first_new is not None:
+            arrivals[name] = _EPOCH + timedelta(microseconds=first_new)
+    return arrivals
+
+
+def _with_file(raw: DataFrame) -> DataFrame:
+    """Add a hash of each row's file name, which stays the same if the folder is moved."""
+    try:
+        return raw.withColumn(_FILE, F.xxhash64(raw.metadataColumn("_metadata")["file_name"]))
+    except AnalysisException:
+        return raw.withColumn(_FILE, F.lit(0).cast("bigint"))
+
+
+def _within(raw: DataFrame) -> Column:
+    arrival = F.unix_micros(loaded_at(raw))
+    found = F.exists(_RANGES, lambda ends: arrival.between(ends["first"], ends["last"]))
+    return found.eqNullSafe(True)
 
 
-def _last_arrival(raw: DataFrame, name: str) -> DataFrame:
-    last = raw.agg(F.max(_arrival(raw)).alias(LOADED_AT))
-    return last.select(F.lit(name).alias("name"), F.unix_micros(loaded_at(last)).alias("micros"))
+def _in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _is_zoneless(raw: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import add_skipping_nulls, total
+from daybook.functions.numbers import add_skipping_nulls
 from daybook.functions.times import utc_date
 from daybook.incremental.loads import Load, has_progress, take_in
 from daybook.marts.fact import COUNT, FACT_KEY, TO_DATE, fact_rows, fact_spans, snapshot_fact
@@ -14,22 +14,18 @@ from daybook.marts.rules import FactRules
 from daybook.marts.stored import read_days, stored_rules
 from daybook.operators.changes import added_rows, displaced_keys, net_changes
 from daybook.operators.frames import stack, without_keys
-from daybook.operators.skew import flag_candidates
+from daybook.operators.skew import flag_candidates, split_candidates
 from daybook.operators.spans import clip_spans
 from daybook.sources.readers import Sources
 from daybook.staging.daily import daily_totals, dated_counts
 from daybook.staging.staged import Staged
-from daybook.storage.scratch import materialize, materialize_measuring
+from daybook.storage.scratch import materialize
 from daybook.storage.tables import Table
 
-# The most that the keys of updated and deleted rows may weigh to be broadcast.
-MAX_BROADCAST_BYTES = 128 * 2**20
-_KEY_OVERHEAD_BYTES = 64
-
 
 def start_fact(table: Table, sources: Sources, rules: FactRules, load: Load = Load()) -> None:
     """Build the fact in full from a load, noting how far the sources have been taken in."""
-    intake = take_in(sources, load, notes={})
+    intake = take_in(sources, load, table, afresh=True)
     table.replace(snapshot_fact(Staged(intake.known), rules), rules.to_notes() | intake.notes)
 
 
@@ -46,7 +42,7 @@ def refresh_fact(table: Table, sources: Sources, as_of: date, load: Load = Load(
     if as_of < old_rules.as_of:
         raise ValueError(f"the fact is at {old_rules.as_of} and cannot go back to {as_of}")
     rules = replace(old_rules, as_of=as_of)
-    intake = take_in(sources, load, table.notes)
+    intake = take_in(sources, load, table)
     if intake.is_empty and rules == old_rules:
         no_rows = table.read(partitions=())
         return net_changes(no_rows, no_rows, FACT_KEY)
@@ -60,7 +56,7 @@ def refresh_fact(table: Table, sources: Sources, as_of: date, load: Load = Load(
     old_rows = fact_rows(clip_spans(old_spans, first_day, F.lit(old_rules.last_day), [COUNT]))
     new_rows = fact_rows(clip_spans(new_spans, first_day, F.lit(rules.last_day), [COUNT]))
     changes = net_changes(old_rows, new_rows, FACT_KEY)
-    return _store_changes(table, changes, known, rules, intake.notes)
+    return _store_changes(table, materialize(changes), rules.to_notes() | intake.notes)
 
 
 def _restated_accounts(new: Staged, known: Staged, old_rules: FactRules) -> DataFrame:
@@ -113,25 +109,15 @@ def _continued_spans(
     )
 
 
-def _store_changes(
-    table: Table, changes: DataFrame, known: Staged, rules: FactRules, progress: dict
-) -> DataFrame:
-    """Merge the changes into the table without shuffling any of its rows, and return them.
+def _store_changes(table: Table, changes: DataFrame, notes: dict) -> DataFrame:
+    """Merge the changes into the table, and return them.
 
     Inserts are appended. A partition with updates or deletes is copied without the rows that they
-    displace, or derived anew from the sources if their keys are too many to broadcast.
+    displace. Only rows of the changed accounts take part in that join; the rest pass by it.
     """
-    key_bytes = F.octet_length("account_id") + _KEY_OVERHEAD_BYTES
-    changes, displaced_bytes = materialize_measuring(
-        changes, total(F.when(F.col("change_type") != "insert", key_bytes))
-    )
-    if displaced_bytes <= MAX_BROADCAST_BYTES:
-        displaced = displaced_keys(changes, FACT_KEY)
-        rewritten = table.partitions_of(displaced)
-        kept = without_keys(table.read(rewritten), F.broadcast(displaced), FACT_KEY)
-        rows = kept.unionByName(added_rows(changes))
-    else:
-        rewritten = table.partitions_of(changes)
-        rows = snapshot_fact(known, rules).where(table.belongs_to(rewritten))
-    table.replace_partitions(rows, rewritten, rules.to_notes() | progress)
+    displaced = displaced_keys(changes, FACT_KEY)
+    rewritten = table.partitions_of(displaced)
+    affected, others = split_candidates(table.read(rewritten), displaced, ["account_id"])
+    rows = stack([others, without_keys(affected, displaced, FACT_KEY), added_rows(changes)])
+    table.replace_partitions(rows, rewritten, notes)
     return changes

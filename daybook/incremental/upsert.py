@@ -12,9 +12,11 @@ from daybook.incremental.loads import Load, take_in
 from daybook.marts.dimensions import ACCOUNT_COLUMNS, LAST_TRANSACTION, TOTAL, event_summaries
 from daybook.marts.fact import LAST_CLOSED, LAST_REOPENED, OPEN
 from daybook.operators.frames import stack
+from daybook.operators.skew import split_candidates
 from daybook.sources.readers import Sources
 from daybook.staging.register import creation_rank
 from daybook.staging.staged import Staged
+from daybook.storage.scratch import materialize
 from daybook.storage.tables import Table
 
 _CREATED, _WAITING = 1, 0
@@ -39,15 +41,21 @@ class StoredAccountDimension:
         return self.table.read([_CREATED])
 
     def upsert(self, sources: Sources, load: Load = Load()) -> None:
-        """Merge in the rows of a load that the dimension does not hold yet."""
-        intake = take_in(sources, load, self.table.notes)
+        """Merge in the rows of a load that the dimension does not hold yet.
+
+        Stored accounts that the load does not name are copied without being shuffled.
+        """
+        intake = take_in(sources, load, self.table)
         if intake.is_empty and self.table.exists:
             return
         staged = Staged(intake.new)
         creations = staged.accounts.withColumnRenamed("created_at", "account_created_at")
         loaded = stack([creations, *event_summaries(staged)]).withColumn("is_stored", F.lit(False))
         if self.table.exists:
-            rows = _merge(stack([loaded, self.table.read().withColumn("is_stored", F.lit(True))]))
+            loaded = materialize(loaded)
+            touched, others = split_candidates(self.table.read(), loaded, ["account_id"])
+            merged = _merge(stack([loaded, touched.withColumn("is_stored", F.lit(True))]))
+            rows = stack([merged, others.withColumn("change_type", F.lit("unchanged"))])
         else:
             rows = _merge(loaded).withColumn("change_type", F.lit("unchanged"))
         self.table.replace(rows, intake.notes)

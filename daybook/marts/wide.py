@@ -26,12 +26,21 @@ def wide_rows(spans: DataFrame, dim_accounts: DataFrame, dim_users: DataFrame) -
     Both columns are constant per account. They are looked up once per account and attached to the
     spans, which are partitioned by account already, before the days are produced.
     """
+    labelled = spans.join(_labels(dim_accounts, dim_users), "account_id", "left")
+    return expand_days(labelled, [COUNT]).select(*WIDE_COLUMNS)
+
+
+def widen_fact(fact: DataFrame, dim_accounts: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """``wide_rows`` of a fact whose spans are no longer at hand."""
+    return fact.join(_labels(dim_accounts, dim_users), "account_id", "left").select(*WIDE_COLUMNS)
+
+
+def _labels(dim_accounts: DataFrame, dim_users: DataFrame) -> DataFrame:
     first_accounts = dim_users.select(
         "user_id", F.col("first_account_created_at").alias("user_first_account_created_at")
     )
     accounts = dim_accounts.select("account_id", "user_id", "account_type")
-    labels = salted_lookup(accounts, first_accounts, ["user_id"], "account_id").drop("user_id")
-    return expand_days(spans.join(labels, "account_id", "left"), [COUNT]).select(*WIDE_COLUMNS)
+    return salted_lookup(accounts, first_accounts, ["user_id"], "account_id").drop("user_id")
 
 
 def wide_table(staged: Staged, rules: FactRules, spans: DataFrame | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def skewed_semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return hot_rows.unionByName(other_rows).select(*rows.columns)
 
 
-def flag_candidates(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_candidates(rows: DataFrame, wanted: DataFrame, key: Column | str, flag: str) -> DataFrame:
     """Set ``flag`` on every row whose key is in ``wanted``, and on some others, without a shuffle.
 
     Only the keys' hash buckets are broadcast, so never more than ``CANDIDATE_BUCKETS`` numbers.
@@ -79,6 +79,15 @@ def flag_candidates(rows: DataFrame, wanted: DataFrame, key: str, flag: str) ->
     return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
+def split_candidates(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in ``wanted`` and those whose keys are not, without a shuffle."""
+    flagged = flag_candidates(rows, wanted, F.struct(*keys), "_candidate")
+    likely, others = flagged.where("_candidate"), flagged.where("NOT _candidate")
+    return likely.drop("_candidate"), others.drop("_candidate")
+
+
 def flag_first(
     scanned: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from daybook.marts.dimensions import account_dimension, user_dimension
 from daybook.marts.fact import fact_rows, fact_spans, latest_flags, snapshot_fact
 from daybook.marts.rules import FactRules
 from daybook.marts.stored import day_partitions, read_days, stored_rules
-from daybook.marts.wide import wide_rows, wide_table
+from daybook.marts.wide import wide_rows, wide_table, widen_fact
 from daybook.operators.concurrency import THREADS, map_together
 from daybook.plans.models import (
     DIM_ACCOUNTS,
@@ -29,10 +29,11 @@ from daybook.plans.models import (
 from daybook.plans.warehouse import Warehouse
 from daybook.quality.checks import failed_tests
 from daybook.quality.declared import DECLARED_TESTS
-from daybook.sources.readers import StoredSources
+from daybook.sources.readers import Sources
 from daybook.sources.schemas import ACCOUNT_SOURCES, LOADED_AT
 from daybook.staging.staged import Staged
 from daybook.storage.scratch import cached
+from daybook.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +68,13 @@ class Build:
     """One run of the build.
 
     A table notes the ``run_id`` that published it. Repeating a stopped run under the same id
-    therefore leaves its finished tables alone. With ``gated``, each model is tested once it is
-    published, and nothing is built on a model that failed.
+    therefore leaves its finished tables alone, unless the fact is still to be built: it may see
+    newer rows, which the other tables then need too. With ``gated``, each model is tested once it
+    is published, and nothing is built on a model that failed. Views need ``StoredSources``.
     """
 
     warehouse: Warehouse
-    sources: StoredSources
+    sources: Sources
     rules: FactRules = FactRules()
     gated: bool = False
     retries: int = 1
@@ -81,6 +83,8 @@ class Build:
 
     def __post_init__(self):
         self.run_id = self.run_id or uuid4().hex
+        self._written: set[str] = set()
+        self._fact_was_finished = False
         if self.retries < 0:
             raise ValueError(f"retries must be at least 0, not {self.retries}")
 
@@ -92,6 +96,10 @@ class Build:
             # A missing column or an unusable type stops the run before anything is published.
             view.columns(self.sources[view.source])
         log.info("building run %s", self.run_id)
+        own_notes = {"run_id": self.run_id, **self.rules.to_notes()}.items()
+        self._fact_was_finished = (
+            FACT not in select or own_notes <= self.warehouse.table(FACT).notes.items()
+        )
 
         outcomes: dict[str, Outcome] = {}
         with ExitStack() as cleanup:
@@ -121,16 +129,26 @@ class Build:
         if name in VIEWS:
             self.warehouse.publish_view(name, self.sources)
             return
-        partition_by = day_partitions(self.rules) if name in (FACT, WIDE) else None
+        follows_fact = name in (DIM_USERS, WIDE)
+        rules = stored_rules(self.warehouse.table(FACT)) if follows_fact else self.rules
+        partition_by = day_partitions(rules) if name in (FACT, WIDE) else None
         table = self.warehouse.table(name, partition_by)
-        notes = {"run_id": self.run_id, **self.rules.to_notes()}
-        if notes.items() <= table.notes.items():
+        notes = {"run_id": self.run_id, "built_on": self._built_on(name), **rules.to_notes()}
+        if self._fact_was_finished and notes.items() <= table.notes.items():
             log.info("%s was finished by an earlier attempt of this run", name)
         else:
-            progress = self._progress() if name == FACT else {}
-            table.replace(self._rows(name), notes | progress)
+            progress = self._progress(table) if name == FACT else {}
+            mixes_attempts = name == WIDE and not {FACT, DIM_ACCOUNTS} <= self._written
+            audit = _require_account_types if mixes_attempts else None
+            table.replace(self._rows(name), notes | progress, audit)
+            self._written.add(name)
         self.warehouse.publish_table(name)
 
+    def _built_on(self, name: str) -> dict[str, int]:
+        """The current versions of the tables that a model reads."""
+        tables = upstream_of(name) - VIEWS.keys()
+        return {upstream: self.warehouse.table(upstream).version.number for upstream in tables}
+
     def _rows(self, name: str) -> DataFrame:
         if name == FACT:
             return fact_rows(self._spans)
@@ -141,9 +159,11 @@ class Build:
             last_day = stored_rules(fact).last_day
             latest = read_days(fact, last_day, last_day, null_day=True)
             return user_dimension(self._staged.accounts, latest)
-        # Joining the stored fact would shuffle every dense row; its spans hold the same values.
-        accounts, users = self.warehouse.table(DIM_ACCOUNTS), self.warehouse.table(DIM_USERS)
-        return wide_rows(self._spans, accounts.read(), users.read())
+        dimensions = [self.warehouse.table(model).read() for model in (DIM_ACCOUNTS, DIM_USERS)]
+        if FACT in self._written:
+            # Joining the stored fact would shuffle every dense row; its spans hold the same values.
+            return wide_rows(self._spans, *dimensions)
+        return widen_fact(self.warehouse.table(FACT).read(), *dimensions)
 
     def _test(self, name: str) -> Outcome:
         failed = failed_tests(self.warehouse.read(name), DECLARED_TESTS[name])
@@ -151,11 +171,11 @@ class Build:
             log.warning("%s: %s has %d failure(s)", name, test, count)
         return Outcome(name, FAILED if failed else PASSED, len(failed))
 
-    def _progress(self) -> dict:
+    def _progress(self, table: Table) -> dict:
         """How far the sources reach, so that incremental refreshes can continue from this build."""
         if any(LOADED_AT not in self.sources[name].columns for name in ACCOUNT_SOURCES):
             return {}
-        return take_in(self.sources, Load(), notes={}).notes
+        return take_in(self.sources, Load(), table, afresh=True).notes
 
     @cached_property
     def _staged(self) -> Staged:
@@ -166,6 +186,11 @@ class Build:
         return fact_spans(self._staged, self.rules)
 
 
+def _require_account_types(wide: DataFrame) -> None:
+    if not wide.where("account_type IS NULL").isEmpty():
+        raise BuildError(f"{DIM_ACCOUNTS} lacks accounts of the fact; select it as well")
+
+
 def raise_errors(outcomes: Collection[Outcome]) -> None:
     """Raise for the first model that could not be built. Failed tests are not errors."""
     for outcome in outcomes:

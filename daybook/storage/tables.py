@@ -7,13 +7,15 @@ and progress always change together. Nothing is ever deleted, and a table has on
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import stack
+from daybook.operators.skew import split_candidates
 from daybook.session import preferring
 from daybook.storage.files import Files
 from daybook.storage.scratch import scratch_folder
@@ -79,14 +81,21 @@ class Table:
         return self._read(self.published(), partitions)
 
     def select_sql(self) -> str:
-        """A query for the rows of this version, to be stored in a catalog view."""
+        """A query for the rows of this version, to be stored in a catalog view.
+
+        It restates how a row's partition is derived, so a filter on one value reads one partition.
+        """
         version = self.published()
         columns = ", ".join(f"`{name}`" for name in version.columns)
-        selects = (
-            f"SELECT {columns} FROM parquet.`{self.path}/data/{write}`"
-            + (f" WHERE {_PART} IN ({', '.join(map(str, parts))})" if version.partition_by else "")
-            for write, parts in version.writes.items()
-        )
+
+        def select(write: str, parts: list[int]) -> str:
+            rows = f"SELECT {columns} FROM parquet.`{self.path}/data/{write}`"
+            if not version.partition_by:
+                return rows
+            in_use = ", ".join(map(str, parts))
+            return f"{rows} WHERE {_PART} IN ({in_use}) AND {_PART} = ({version.partition_by})"
+
+        selects = (select(write, parts) for write, parts in version.writes.items())
         return " UNION ALL ".join(selects) or _no_rows_sql(version)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -95,10 +104,6 @@ class Table:
             return [_WHOLE]
         return [part for (part,) in rows.selectExpr(self.version.partition_by).distinct().collect()]
 
-    def belongs_to(self, partitions: Collection[int]) -> Column:
-        """Whether a row belongs to one of the given partitions."""
-        return F.expr(self.version.partition_by or str(_WHOLE)).isin(list(partitions))
-
     def replace(
         self,
         rows: DataFrame,
@@ -137,13 +142,20 @@ class Table:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         notes: Mapping | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine`` of their old and new rows."""
-        touched = []
-        if self.exists:
-            touched = self.partitions_of(rows)
-            rows = self.read(touched).unionByName(rows)
-        self.replace_partitions(combine(rows), touched, notes)
+        """Rewrite the partitions that ``rows`` touch as ``combine`` of their old and new rows.
+
+        With ``keys``, old rows that share them with no new row are copied instead of combined.
+        """
+        if not self.exists:
+            self.append(combine(rows), notes)
+            return
+        touched = self.partitions_of(rows)
+        stored = self.read(touched)
+        matching, *copied = split_candidates(stored, rows, keys) if keys else [stored]
+        merged = combine(matching.unionByName(rows))
+        self.replace_partitions(stack([merged, *copied]), touched, notes)
 
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not use, including any that a job is still writing."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.numbers import or_zero, total
 from daybook.operators.day_sets import count_by_day, extend_days, pack_days
+from daybook.operators.skew import split_candidates
 from daybook.sources.readers import Sources
 from daybook.sources.schemas import TRANSACTIONS
 from daybook.staging.daily import uses
@@ -65,6 +66,9 @@ def start_active_counts(
     counted = {"active_accounts": "account_id", "active_users": "user_id"}
     keys = ["figure", "member", "block"]
 
+    def united(sets: DataFrame) -> DataFrame:
+        return sets.groupBy(*keys).agg(F.bit_or("days").alias("days"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
         members = (
             pack_days(batch, ["account_id"])
@@ -81,7 +85,7 @@ def start_active_counts(
         increments = count_by_day(new_days, list(counted)).withColumnRenamed("day", "date_day")
         # The figures go first: a replay skips them by batch id, and merging sets twice is harmless.
         add_once(target.table(ACTIVE_COUNTS), increments, ["date_day"], batch_id)
-        state.merge(offered, lambda sets: sets.groupBy(*keys).agg(F.bit_or("days").alias("days")))
+        state.merge(offered, united, keys=keys)
 
     rows = uses(STG_TRANSACTIONS.convert(streams[TRANSACTIONS])).select("account_id", "day")
     return [target.each_batch(rows, ACTIVE_COUNTS, store)]
@@ -91,7 +95,8 @@ def _unknown_days(offered: DataFrame, state: Table, keys: list[str]) -> DataFram
     """The offered sets without the days that the stored ones hold already."""
     if not state.exists:
         return offered
-    known = state.read(state.partitions_of(offered)).withColumnRenamed("days", "known_days")
+    stored, _ = split_candidates(state.read(state.partitions_of(offered)), offered, keys)
+    known = stored.withColumnRenamed("days", "known_days")
     unknown = F.col("days").bitwiseAND(F.bitwise_not(or_zero("known_days")))
     return offered.join(known, keys, "left").withColumn("days", unknown)
 

@@ -1,5 +1,6 @@
 """Building the warehouse: routing, retries, restarts, test gates and the command line."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -21,6 +22,7 @@ from tests.support import (
     connect,
     defined,
     failing_publish,
+    physical_plan,
     rows_of,
     write_source_rows,
     write_sources,
@@ -152,9 +154,56 @@ def test_refresh_and_backfill_continue_from_a_build(command, warehouse, tmp_path
     write_sources(tmp_path / "raw", account_transactions=[late_row])
 
     assert command("refresh", "--as-of", "2024-01-05") == 0
+    assert counts(FACT) == counts(WIDE) == {2: None, 3: 7, 4: None}
+    totals = warehouse.read(DIM_ACCOUNTS).select("account_id", "total_account_transactions")
+    assert rows_of(totals) == [("a", 2), ("b", 7)]
+    assert warehouse.read(DIM_USERS).first().total_active_accounts_last_7_days == 2
+
+    write_sources(tmp_path / "raw", account_transactions=[late_row])
     assert command("backfill", "--first-day", "2024-01-03", "--last-day", "2024-01-03") == 0
-    assert counts(FACT) == {2: None, 3: 7, 4: None}
-    assert counts(WIDE) == {2: None, 3: 7}
+    assert counts(WIDE) == {2: None, 3: 14, 4: None}
+
+
+def test_the_wide_table_follows_the_stored_fact(spark, warehouse, clean, tmp_path):
+    def build(select=TABLES, rules=RULES, run_id=None):
+        sources = folder_sources(spark, clean)
+        return statuses(Build(warehouse, sources, rules, retries=0, run_id=run_id).run(select))
+
+    def assert_agreement():
+        fact = warehouse.read(FACT)
+        shared = [name for name in fact.columns if name in warehouse.read(WIDE).columns]
+        assert rows_of(warehouse.read(WIDE).select(*shared)) == rows_of(fact.select(*shared))
+        assert warehouse.read(WIDE).where("account_type IS NULL").isEmpty()
+
+    with failing_publish(WIDE), pytest.raises(Stopped):
+        build(run_id="stopped")
+    write_sources(tmp_path / "raw", account_created=[("c", "v", None, "2023-12-30")])
+    build(run_id="stopped")
+    assert_agreement()
+    build([WIDE], FactRules(date(2024, 2, 1), exact=True))
+    assert_agreement()
+    assert build([FACT, WIDE])[WIDE] == "error"
+    build([DIM_ACCOUNTS, DIM_USERS, WIDE])
+    assert_agreement()
+
+    one_day = warehouse.read(WIDE).where("date_day = '2023-12-31'")
+    assert re.search(r"PartitionFilters: [^]]*\(part#\d+ = 202312\)", physical_plan(one_day))
+    assert one_day.count() == 1
+
+
+def test_views_read_the_same_after_their_sources_are_retyped(spark, warehouse, clean, tmp_path):
+    def land(**types):
+        for name in ACCOUNT_SOURCES:
+            raw = folder_sources(spark, clean)[name]
+            typed = {c: raw[c].cast(kind) for c, kind in types.items() if c in raw.columns}
+            raw.withColumns(typed).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    land()
+    Build(warehouse, folder_sources(spark, str(tmp_path)), RULES).run(list(VIEWS))
+    as_text = [rows_of(warehouse.read(view)) for view in VIEWS]
+    times = {"created_ts": "timestamp_ntz", "closed_ts": "date", "reopened_ts": "binary"}
+    land(**times, date="date", transactions_num="double", account_id_hashed="binary")
+    assert [rows_of(warehouse.read(view)) for view in VIEWS] == as_text
 
 
 @pytest.mark.parametrize(

@@ -7,14 +7,14 @@ import pytest
 from daybook.definitions import standalone_sql
 from daybook.incremental import queries
 from daybook.incremental.daily_counts import StoredDailyCounts
-from daybook.incremental.loads import Load
+from daybook.incremental.loads import Load, SourceChangedError
 from daybook.incremental.refresh import refresh_fact, start_fact
 from daybook.incremental.upsert import StoredAccountDimension
 from daybook.marts.rules import FactRules
 from daybook.marts.stored import day_partitions
 from daybook.plans.models import FACT, WIDE
 from daybook.settings import AS_OF
-from daybook.sources.readers import folder_sources
+from daybook.sources.readers import Sources, folder_sources
 from daybook.storage.tables import Table
 from tests.support import (
     Stopped,
@@ -59,13 +59,13 @@ def test_a_stopped_refresh_reaches_a_full_build_and_lists_the_net_change(spark,
 
 
 def test_refreshes_can_follow_each_other_even_when_too_large_to_broadcast(
-    spark, awkward, tmp_path, monkeypatch
+    spark, awkward, tmp_path, monkeypatch, settings
 ):
     sources, rules = folder_sources(spark, awkward), FactRules(date(2024, 2, 25), exact=True)
     table = Table(spark, str(tmp_path / FACT), day_partitions(rules))
     start_fact(table, sources, rules, Load(before=datetime(2024, 3, 5)))
     refresh_fact(table, sources, date(2024, 3, 1), Load(since=datetime(2024, 6, 1)))
-    monkeypatch.setattr("daybook.incremental.refresh.MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("daybook.operators.skew.CANDIDATE_BUCKETS", 2)
     refresh_fact(table, sources, AS_OF)
     assert_same_rows(rows_of(table.read()), defined(awkward, f"{FACT}_exact"))
@@ -146,3 +146,45 @@ def test_loads_count_once_however_they_are_cut_ordered_or_stopped(spark, awkward
     assert_same_rows(rows_of(stored.counts.read()), expected)
     all_rows = len(defined(awkward, "stg_account_transactions"))
     assert stored.set_aside.read().count() == all_rows - sum(row[3] for row in expected)
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        (queries.merge_daily_counts, "number_of_transactions"),
+        (queries.dim_accounts_upsert, "total_account_transactions"),
+        (queries.snapshot_incremental_refresh, "number_of_transactions"),
+    ],
+)
+def test_a_file_that_lands_out_of_order_counts_once(spark, tmp_path, job, column):
+    def counts():
+        result = job(spark, folder, target=str(tmp_path / "tables"))
+        return [count for (count,) in rows_of(result.select(column).dropna())]
+
+    def sent(count, day):
+        return ("2024-06-20", "a", str(count), datetime(2024, 6, day))
+
+    created = [("a", "u", None, "2024-06-19")]
+    folder = write_sources(tmp_path, account_created=created, account_transactions=[sent(1, 27)])
+    assert counts() == [1]
+    write_sources(tmp_path, account_transactions=[sent(10, 26), sent(100, 27)])
+    assert counts() == [111]
+    assert counts() == ([] if job is queries.snapshot_incremental_refresh else [111])
+
+
+def test_rows_that_cannot_be_told_from_held_ones_are_refused(spark, tmp_path):
+    def sources_in(name):
+        rows = [("2024-06-20", "a", "1")]
+        return folder_sources(spark, write_sources(tmp_path / name, account_transactions=rows))
+
+    def without_file_names(sources):
+        return Sources(lambda name: sources[name].union(sources[name]))
+
+    by_file, by_count = (StoredDailyCounts(spark, str(tmp_path / name)) for name in "ab")
+    first = sources_in("raw")
+    by_file.merge(first)
+    by_count.merge(without_file_names(first))
+    with pytest.raises(SourceChangedError):
+        by_file.merge(sources_in("compacted"))
+    with pytest.raises(SourceChangedError):
+        by_count.merge(without_file_names(sources_in("raw")))
