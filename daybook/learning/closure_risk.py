@@ -15,17 +15,21 @@ from daybook.learning.linear import fit_classifier, probability
 from daybook.staging.staged import Staged
 from daybook.storage.scratch import materialize
 
-TRAINING_PERIODS = 4
 _RISK_STEPS = 10_000
 
 
-def score_closure_risk(staged: Staged, cut_off: date, horizon_days: int = 60) -> DataFrame:
+def score_closure_risk(
+    staged: Staged, cut_off: date, horizon_days: int = 60, training_periods: int = 4
+) -> DataFrame:
     """The ``risk`` that each account open at ``cut_off`` closes within the horizon.
 
     A logistic regression learns from earlier cut-offs whose horizons had ended by then, so no
     later event affects a score. ``closes_next`` tells what really happened.
+
+    ``training_periods`` bounds the labelled rows: each account gives one for each of that many
+    horizons before the cut-off. The features of a row cover the account's whole history.
     """
-    cut_offs = [cut_off - timedelta(days=horizon_days * n) for n in range(TRAINING_PERIODS + 1)]
+    cut_offs = [cut_off - timedelta(days=horizon_days * n) for n in range(training_periods + 1)]
     snapshots = materialize(
         account_snapshots(staged, cut_offs, horizon_days).where("age >= 0 AND is_open")
     )

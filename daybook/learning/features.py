@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import or_zero
@@ -65,6 +65,55 @@ def account_snapshots(staged: Staged, cut_offs: Sequence[date], horizon_days: in
     )
 
 
+def period_snapshots(staged: Staged, cut_off: date, period_days: int) -> DataFrame:
+    """What ``usage_features`` need, at the end of every period of each account's life.
+
+    ``period`` counts back from 0, which ends on the cut-off. ``transactions_next`` is the use in
+    the period after. Events are summed once per period, and windows over those sums do the rest,
+    so a lookback must lie within one period or span whole ones.
+    """
+    if any(days > period_days and days % period_days for days in LOOKBACKS):
+        raise ValueError(f"periods of {period_days} days do not divide the lookbacks")
+    period, used = F.col("period"), F.col("transactions")
+    ago, period_end = F.datediff(F.lit(cut_off), "day"), period * period_days
+    age = F.datediff(F.lit(cut_off), utc_date("created_at"))
+    accounts = staged.accounts.where(age >= 0)
+    lived = F.explode(F.sequence(F.lit(0), F.floor(age / period_days))).alias("period")
+    events = stack(
+        [daily_totals(uses(staged.transactions)), daily_lifecycle(staged.closed, staged.reopened)]
+    ).withColumn("period", F.floor(ago / period_days))
+    sums = (
+        stack([events.where(period >= -1), accounts.select("account_id", lived)])
+        .repartition("account_id")
+        .groupBy("account_id", "period")
+        .agg(
+            F.sum(used).alias("used"),
+            F.count(used).alias("days_used"),
+            *(F.count(F.when(ago - period_end < n, used)).alias(f"days_{n}") for n in LOOKBACKS),
+            F.min(F.when(used.isNotNull(), ago)).alias("last_use"),
+            *(F.max(name).alias(name) for name in ("closed_at", "reopened_at")),
+        )
+    )
+    in_time = Window.partitionBy("account_id").orderBy(-period)
+
+    def trailing(name: str, days: int) -> Column:
+        return F.sum(name).over(in_time.rangeBetween(min(1 - days // period_days, 0), 0))
+
+    history = sums.select(
+        "account_id",
+        "period",
+        or_zero("used").alias("transactions"),
+        or_zero(F.sum("used").over(in_time.rangeBetween(1, 1))).alias("transactions_next"),
+        or_zero(F.sum("used").over(in_time)).alias("transactions_ever"),
+        F.sum("days_used").over(in_time).alias("days_used_ever"),
+        *(trailing(f"days_{n}", n).alias(f"days_used_last_{n}") for n in LOOKBACKS),
+        (F.min("last_use").over(in_time) - period_end).alias("days_since_use"),
+        is_open(*(F.max(at).over(in_time) for at in ("closed_at", "reopened_at"))).alias("is_open"),
+    )
+    aged = history.join(accounts, "account_id").withColumn("age", age - period_end)
+    return aged.where("period >= 0 AND age >= 0")
+
+
 def usage_features() -> list[Column]:
     """How much and how recently an account was used, on scales that suit linear models."""
     days_lived = F.greatest("age", F.lit(0)) + 1

@@ -4,6 +4,7 @@ Scoring is then ordinary SQL. Weights are kept to a few decimals, which hides th
 noise of summing partitions in a varying order, so the same input gives the same scores.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DECIMALS = 4
-_MAX_ITERATIONS = 30
 
 
 def fit_regression(
@@ -34,9 +34,14 @@ def fit_classifier(
     label: Column,
     classes: Sequence,
     penalty: float,
+    tolerance: float = 1e-6,
+    max_iterations: int = 1000,
 ) -> Column:
     """An array with the logit of each of the ``classes`` that ``label`` can take.
 
+    The fit ends once its loss settles within ``tolerance``, and warns if it has not by
+    ``max_iterations``.
+
     If the examples show fewer than two classes, the logits are those of the smoothed shares.
     """
     index = F.array_position(F.lit(list(classes)), label) - 1
@@ -45,9 +50,13 @@ def fit_classifier(
     seen = [float(i) for i, size in enumerate(sizes) if size]
     if len(seen) < 2:
         return F.array(*(F.log1p(F.lit(size)) for size in sizes))
-    learner = LogisticRegression(family="multinomial", regParam=penalty, maxIter=_MAX_ITERATIONS)
+    learner = LogisticRegression(
+        family="multinomial", regParam=penalty, tol=tolerance, maxIter=max_iterations
+    )
     numbered = (F.array_position(F.lit(seen), F.col("label")) - 1).cast("double")
     model = learner.fit(training.withColumn("label", numbered))
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the classifier did not converge in {max_iterations} steps", stacklevel=2)
     logits = {
         i: _weighted_sum(features, weights, intercept)
         for i, weights, intercept in zip(

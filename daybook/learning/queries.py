@@ -17,10 +17,14 @@ log = logging.getLogger(__name__)
 
 
 def closure_risk_scores(
-    spark: SparkSession, source_dir: str, *, cut_off: date = date(2024, 4, 30)
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    cut_off: date = date(2024, 4, 30),
+    training_periods: int = 4,
 ) -> DataFrame:
     """The learned chance that each open account closes within 60 days, beside what happened."""
-    scores = score_closure_risk(stage_folder(spark, source_dir), cut_off, horizon_days=60)
+    scores = score_closure_risk(stage_folder(spark, source_dir), cut_off, 60, training_periods)
     _report("closure risk on the later period", risk_quality(scores))
     return scores.withColumnRenamed("closes_next", "closed_within_60_days")
 

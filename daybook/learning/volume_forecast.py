@@ -1,17 +1,16 @@
 """Forecast each account's transactions over the next four weeks."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.learning.features import account_snapshots, type_features, usage_features
+from daybook.learning.features import period_snapshots, type_features, usage_features
 from daybook.learning.linear import fit_regression
 from daybook.staging.staged import Staged
 from daybook.storage.scratch import materialize
 
 HORIZON_DAYS = 28
-TRAINING_PERIODS = 3
 
 # The logarithm of the largest 64-bit count, which keeps every forecast finite.
 _MAX_LOG_COUNT = 43.7
@@ -20,18 +19,17 @@ _MAX_LOG_COUNT = 43.7
 def forecast_volumes(staged: Staged, cut_off: date) -> DataFrame:
     """Per account created by ``cut_off``: its last four weeks, the next four, and their forecast.
 
-    A ridge regression on the logarithm of the volume learns from earlier periods that had ended
+    A ridge regression on the logarithm of the volume learns from every period that had ended
     by the cut-off, so no later event affects a forecast.
     """
-    cut_offs = [cut_off - timedelta(days=HORIZON_DAYS * n) for n in range(TRAINING_PERIODS + 1)]
-    snapshots = materialize(account_snapshots(staged, cut_offs, HORIZON_DAYS).where("age >= 0"))
-    previous, actual = F.col(f"transactions_last_{HORIZON_DAYS}"), F.col("transactions_next")
+    snapshots = materialize(period_snapshots(staged, cut_off, HORIZON_DAYS))
+    previous, actual = F.col("transactions"), F.col("transactions_next")
     # Past use foretells little once an account is closed, so it counts only while open.
     habits = [F.lit(1), F.log1p(previous), *usage_features(), *type_features()]
     features = [F.when(F.col("is_open"), habit.cast("double")).otherwise(0) for habit in habits]
     features.append(F.log1p(previous))
 
-    is_current = F.col("cut_off") == F.lit(cut_off)
+    is_current = F.col("period") == 0
     learned = fit_regression(snapshots.where(~is_current), features, F.log1p(actual), penalty=0.001)
     estimate = F.log1p(previous) if learned is None else learned
     bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(_MAX_LOG_COUNT))

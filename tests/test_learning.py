@@ -1,14 +1,20 @@
 """Models must beat their baselines on held-out data, and must not have seen that data."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.definitions import standalone_sql
 from daybook.learning import queries
 from daybook.learning.closure_risk import risk_quality
+from daybook.learning.features import account_snapshots, period_snapshots
+from daybook.learning.linear import fit_classifier
 from daybook.learning.rhythms import SHARES
+from daybook.learning.volume_forecast import forecast_error
+from daybook.staging.staged import stage_folder
 from tests.support import connect, defined, rows_of, write_source_rows, write_sources
 
 JOBS = [
@@ -53,7 +59,8 @@ def test_closure_risk_ranks_well_without_seeing_later_events(spark, medium_sampl
 
 
 def test_forecast_beats_repetition_without_seeing_later_events(spark, medium_sample, tmp_path):
-    forecasts = rows_of(queries.account_volume_forecast(spark, medium_sample))
+    result = queries.account_volume_forecast(spark, medium_sample)
+    forecasts = rows_of(result)
     volumes = {
         account: [0, 0]
         for account, _, _, created_at, _ in defined(medium_sample, "account_register")
@@ -66,7 +73,9 @@ def test_forecast_beats_repetition_without_seeing_later_events(spark, medium_sam
 
     previous, actual, forecast = np.log1p([row[1:] for row in forecasts]).T
     assert forecast.min() >= 0
-    assert np.mean((forecast - actual) ** 2) < np.mean((previous - actual) ** 2)
+    errors = [np.mean((estimate - actual) ** 2) for estimate in (forecast, previous)]
+    assert errors[0] < errors[1]
+    assert list(forecast_error(result).first()) == pytest.approx(errors)
 
     past = altered_copy(medium_sample, tmp_path, "event_at < '2024-06-03'")
     blind = rows_of(queries.account_volume_forecast(spark, past))
@@ -138,3 +147,18 @@ def test_a_single_account_is_enough_for_a_complete_result(spark, tmp_path, job):
     )
     (row,) = rows_of(job(spark, folder).drop("main_reason"))
     assert None not in row
+
+
+def test_sums_per_period_give_the_features_of_each_cut_off(spark, small_sample):
+    staged, last = stage_folder(spark, small_sample), date(2024, 6, 2)
+    by_period = period_snapshots(staged, last, 28).where("period IN (0, 1, 9)")
+    cut_offs = [last - timedelta(28 * period) for period in (0, 1, 9)]
+    by_cut_off = account_snapshots(staged, cut_offs, 28).where("age >= 0")
+    shared = [name for name in by_period.columns if name in by_cut_off.columns]
+    assert rows_of(by_period.select(*shared)) == rows_of(by_cut_off.select(*shared))
+
+
+def test_a_classifier_that_does_not_converge_says_so(spark):
+    number = F.col("id")
+    with pytest.warns(UserWarning, match="did not converge"):
+        fit_classifier(spark.range(20), [number], number > 5, [False, True], 0.01, max_iterations=1)
