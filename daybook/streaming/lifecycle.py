@@ -8,18 +8,21 @@ from daybook.functions.numbers import whole_quotient
 from daybook.functions.rules import is_open
 from daybook.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from daybook.operators.frames import stack
+from daybook.operators.range_join import following_within
+from daybook.operators.skew import split_candidates
 from daybook.sources.readers import Sources
 from daybook.sources.schemas import CLOSED, CREATED, REOPENED, TRANSACTIONS
 from daybook.staging.models import STG_CLOSED, STG_CREATED, STG_REOPENED, STG_TRANSACTIONS
-from daybook.streaming.sinks import StreamTarget
+from daybook.storage.scratch import Workspace
+from daybook.streaming.sinks import StreamTarget, append_once
 
 CLOSURES = "closures"
 UNUSABLE_CLOSURES = "closures_unusable"
 QUICK_REOPENS = "quick_reopens"
+SEEN_EVENTS = "quick_reopen_events"
 ACCOUNT_STATES = "account_states"
 
 CLOSURE_SCHEMA = "account_id string, closed_at timestamp"
-QUICK_REOPEN_SCHEMA = f"{CLOSURE_SCHEMA}, reopened_at timestamp, seconds_closed bigint"
 
 
 def start_closure_dedup(streams: Sources, target: StreamTarget) -> list[StreamingQuery]:
@@ -38,28 +41,31 @@ def start_quick_reopens(
 ) -> list[StreamingQuery]:
     """Append an alert for each closure and reopen of one account at most ``within_hours`` apart.
 
-    The streams are joined on the account and a slot of that length. A closure waits in its own
-    slot and the next, so an event is compared only with its neighbours in time.
+    Distinct events are kept in a table, so a partner is found however late it comes. A batch meets
+    only the stored events of its own accounts, in a range join that splits busy accounts by time.
     """
-    slot_seconds = within_hours * SECONDS_PER_HOUR
-    closure_slot = F.floor(F.unix_seconds("closed_at") / slot_seconds)
-    reopen_slot = F.floor(F.unix_seconds("reopened_at") / slot_seconds)
-    closures = _once(STG_CLOSED.convert(streams[CLOSED])).withColumn(
-        "slot", F.explode(F.array(closure_slot, closure_slot + 1))
-    )
-    reopens = _once(STG_REOPENED.convert(streams[REOPENED])).withColumn("slot", reopen_slot)
+    reach = within_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
     gap = F.unix_micros("reopened_at") - F.unix_micros("closed_at")
-    alerts = (
-        closures.join(reopens, ["account_id", "slot"])
-        .where(gap.between(1, slot_seconds * MICROS_PER_SECOND))
-        .select(
-            "account_id",
-            "closed_at",
-            "reopened_at",
-            whole_quotient(gap, MICROS_PER_SECOND).alias("seconds_closed"),
-        )
-    )
-    return [target.append(alerts, QUICK_REOPENS)]
+
+    def alerts(closures: DataFrame, reopens: DataFrame) -> DataFrame:
+        pairs = following_within(closures, reopens, "account_id", "closed_at", "reopened_at", reach)
+        return pairs.withColumn("seconds_closed", whole_quotient(gap, MICROS_PER_SECOND))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = target.table(SEEN_EVENTS)
+        with Workspace(target.spark) as work:
+            new = work.store(batch)
+            if seen.exists:
+                old = work.store(split_candidates(seen.read(), new, ["account_id"])[0])
+                found = alerts(new, new.union(old)).union(alerts(old, new))
+            else:
+                found = alerts(new, new)
+            # The alerts go first, so that a replay never takes the batch's own events for old ones.
+            append_once(target.table(QUICK_REOPENS), found, batch_id, target.compact_after)
+            append_once(seen, new, batch_id, target.compact_after)
+
+    sides = (STG_CLOSED.convert(streams[CLOSED]), STG_REOPENED.convert(streams[REOPENED]))
+    return [target.each_batch(stack(map(_once, sides)), QUICK_REOPENS, store)]
 
 
 def start_account_states(streams: Sources, target: StreamTarget) -> list[StreamingQuery]:

@@ -31,7 +31,7 @@ def stream_quick_reopens(
     """Alert when an account is reopened within a day of being closed."""
     sink = _sink(spark, target)
     await_all(lifecycle.start_quick_reopens(stream_sources(spark, source_dir), sink))
-    return sink.appended(lifecycle.QUICK_REOPENS, lifecycle.QUICK_REOPEN_SCHEMA)
+    return sink.table(lifecycle.QUICK_REOPENS).read()
 
 
 def stream_account_state(

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daybook.session import is_local, preferring
+from daybook.session import preferring
 from daybook.storage.tables import Table
 
 _BATCH = "batch_id"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ class StreamTarget:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
         # A stream keeps a copy of the settings that it starts with.
-        with preferring(self.spark, _state_settings(self.spark)):
+        with preferring(self.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
 
@@ -90,6 +94,14 @@ def add_once(table: Table, increments: DataFrame, keys: Sequence[str], batch_id:
         table.merge(increments, lambda rows: rows.groupBy(*keys).agg(*sums), {_BATCH: batch_id})
 
 
+def append_once(table: Table, rows: DataFrame, batch_id: int, compact_after: int) -> None:
+    """Append a batch's rows unless the table holds them, and keep its number of folders small."""
+    if not _holds_batch(table, batch_id):
+        table.append(rows, {_BATCH: batch_id})
+    if len(table.version.writes) > compact_after:
+        table.replace(table.read(), table.notes)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -101,17 +113,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if is_local(spark):
-        # Each partition opens its own stores, and Spark's default of 200 swamps one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def _holds_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get(_BATCH, -1) >= batch_id
 

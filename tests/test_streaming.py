@@ -1,6 +1,7 @@
 """Streaming results must not depend on order, batches, restarts or replays."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -9,7 +10,7 @@ from daybook.sources.readers import stream_sources
 from daybook.streaming import activity, lifecycle, queries
 from daybook.streaming.sinks import StreamTarget, await_all
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, defined, failing_publish, rows_of, write_sources
+from tests.support import assert_same_rows, at, defined, failing_publish, rows_of, write_sources
 
 JOBS = [name for name in vars(queries) if name.startswith("stream_") and name != "stream_sources"]
 
@@ -101,3 +102,18 @@ def test_a_late_row_withdraws_an_inactivity_alert(spark, tmp_path):
 
     assert alerts_after("2024-05-01", "2024-06-01") == ["2024-05-31"]
     assert alerts_after("2024-05-31") == []
+
+
+def test_a_busy_account_alerts_only_on_its_few_matches(spark, tmp_path):
+    def each_second(start):
+        return [("busy", str(at(start) + timedelta(seconds=n))) for n in range(20_000)]
+
+    on_the_limit = ("busy", "2024-03-02 12:00:00")
+    folder = write_sources(
+        tmp_path,
+        account_reopened=[*each_second("2024-03-01"), on_the_limit][::-1],
+        account_closed=each_second("2024-03-01 06:26:41"),
+    )
+    assert rows_of(queries.stream_quick_reopens(spark, folder)) == [
+        ("busy", at("2024-03-01 12:00:00"), at("2024-03-02 12:00:00"), 86_400)
+    ]
