@@ -3,28 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.feed.messages import ACCEPTED, distinct_messages, validate_messages
+from daybook.feed.messages import ACCEPTED, EVENT_COLUMNS, distinct_messages, validate_messages
 from daybook.functions.times import utc_date
 from daybook.sources.readers import Sources
 from daybook.sources.schemas import FEED
 from daybook.staging.models import STG_TRANSACTIONS, StagingModel
 from daybook.staging.staged import Staged
+from daybook.storage.scratch import materialize
 
 
 class StagedWithFeed(Staged):
     """The staged sources followed by the feed's accepted messages, each message once.
 
-    It can stand in for ``Staged`` in any job.
+    It can stand in for ``Staged`` in any job. The feed is read and validated once.
     """
 
     def __init__(self, sources: Sources):
         super().__init__(sources)
-        self._messages = distinct_messages(sources[FEED])
+        messages = validate_messages(distinct_messages(sources[FEED]))
+        accepted = messages.where(F.col("status") == ACCEPTED)
+        self._events = materialize(accepted.select("source_name", *EVENT_COLUMNS))
 
     def rows(self, model: StagingModel) -> DataFrame:
         """A staging model's rows from its source and from the messages meant for that source."""
-        messages = validate_messages(self._messages.where(F.col("source_name") == model.source))
         time = utc_date("event_at") if model is STG_TRANSACTIONS else F.col("event_at")
-        events = messages.where(F.col("status") == ACCEPTED).withColumn(model.time, time)
+        own = self._events.where(F.col("source_name") == model.source)
+        events = own.withColumn(model.time, time)
         typed_source = events.select(*(F.col(c.name).alias(c.raw) for c in model.conversions))
         return super().rows(model).unionByName(model.stage(typed_source))
