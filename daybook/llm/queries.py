@@ -19,6 +19,24 @@ from daybook.llm import (
 from daybook.llm.columns import text_or_empty
 from daybook.llm.corpus import LANGUAGE_MIX, Corpus, held_out
 
+# What ``exact_copies`` returns, stated for DuckDB.
+EXACT_COPIES_SQL = r"""
+WITH hashed AS (
+    SELECT
+        doc_id,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT
+    doc_id,
+    min(doc_id) OVER copies AS keep_id,
+    count(*) OVER copies AS group_size,
+    row_number() OVER (PARTITION BY text_sha256 ORDER BY doc_id) = 1 AS kept,
+    text_sha256
+FROM hashed
+WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Every document's shard and slot, and the shard it would be on if there were one more."""
