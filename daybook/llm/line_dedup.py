@@ -59,11 +59,12 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         occurrences = work.store(_occurrences(lines, distinct.where("copies > 1"), candidates))
         spelled = occurrences.where(F.isnotnull("line")).select(*_DIGEST, "line").distinct()
         texts = work.store(spelled.join(candidates, _DIGEST).select("node", "line"))
+        bitmaps = work.store(similarity.bitmaps(texts, "node"))
 
         sets = DisjointSets(work)
-        with_pivots = members.where("node != pivot").select("node", "pivot").distinct()
+        with_pivots = work.store(_pivot_pairs(members, bitmaps, similarity))
         sets.union(_verified(with_pivots, texts, similarity, work))
-        remaining = _remaining_pairs(members, sets, texts, similarity, work)
+        remaining = _remaining_pairs(members, sets, bitmaps, similarity, work)
         sets.union(_verified(remaining, texts, similarity, work))
 
         roots = sets.find(candidates, "node", "root").select(*_DIGEST, "root")
@@ -108,6 +109,17 @@ def _occurrences(lines: DataFrame, copied: DataFrame, candidates: DataFrame) ->
     return flagged.where("copied OR candidate").select(DOCUMENT, "number", *_DIGEST, spelling)
 
 
+def _pivot_pairs(members: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line with those pivots of its buckets that their bitmaps do not rule out."""
+    pairs = members.where("node != pivot").select("node", "pivot").distinct()
+    return (
+        pairs.join(bitmaps.toDF("pivot", "other"), "pivot")
+        .join(bitmaps, "node")
+        .where(similarity.may_be_alike(F.col("bitmap"), F.col("other")))
+        .select("node", "pivot")
+    )
+
+
 def _verified(
     pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, work: Workspace
 ) -> DataFrame:
@@ -122,7 +134,7 @@ def _verified(
 def _remaining_pairs(
     members: DataFrame,
     sets: DisjointSets,
-    texts: DataFrame,
+    bitmaps: DataFrame,
     similarity: LineSimilarity,
     work: Workspace,
 ) -> DataFrame:
@@ -140,7 +152,6 @@ def _remaining_pairs(
         (F.min("root") != F.max("root")).alias("open"),
     )
     unsettled = work.store(lines.join(work.store(counts.where("open")), "bucket"))
-    bitmaps = similarity.bitmaps(texts.join(unsettled, "node", "left_semi"), "node")
     mapped = work.store(unsettled.join(bitmaps, "node"))
 
     def tiled(side: DataFrame, own: str, across: str, name: str) -> DataFrame:

@@ -96,12 +96,18 @@ class LineSimilarity:
         units = pairs.withColumns({name: F.encode(name, "UTF-16BE") for name in (line, other)})
         # Generating the sets as a row of their own keeps the filter from building them twice.
         sets = F.struct(*(self._shingles(F.col(name)).alias(name) for name in (line, other)))
-        common, either = (
-            F.size(combine(line, other)).cast("bigint")
-            for combine in (F.array_intersect, F.array_union)
+        shared = F.size(F.array_intersect(line, other)).cast("bigint")
+        compared = units.select(*rest, F.inline(F.array(sets))).withColumn(
+            "common", F.explode(F.array(shared))
         )
-        compared = units.select(*rest, F.inline(F.array(sets)))
-        return compared.where(100 * common >= self.percent * either).select(*rest)
+
+        def suffices_for(union_size: Column) -> Column:
+            return 100 * F.col("common") >= self.percent * union_size.cast("bigint")
+
+        # Counting repeated shingles overstates the union, yet settles most alike pairs without it.
+        is_clear = suffices_for(F.size(line) + F.size(other) - F.col("common"))
+        is_alike = is_clear | suffices_for(F.size(F.array_union(line, other)))
+        return compared.where(is_alike).select(*rest)
 
     def _positions(self) -> Column:
         return F.greatest(F.length("units") / _UNIT_BYTES - self.shingle_chars + 1, F.lit(1))
