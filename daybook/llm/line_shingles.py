@@ -120,7 +120,11 @@ class LineSimilarity:
         return F.substring(units, offset, F.lit(self.shingle_chars * _UNIT_BYTES))
 
     def _shingles(self, units: Column) -> Column:
-        return F.transform(self._offsets(units), lambda at: F.xxhash64(self._shingle(units, at)))
+        def hashes(held: Column) -> Column:
+            return F.transform(self._offsets(held), lambda at: F.xxhash64(self._shingle(held, at)))
+
+        # Each use of a binary column copies it out of its row; a function's argument is shared.
+        return F.transform(F.array(units), hashes)[0]
 
     def _hashed(self, encoded: DataFrame) -> DataFrame:
         """One row per shingle. Unlike a function over an array, this runs as generated code."""
