@@ -108,7 +108,14 @@ def _field_text(name: Column | str) -> Column:
     """A JSON string's content or a JSON integer's digits. Any other value is null."""
     text = F.col("texts")[name]
     is_string = F.schema_of_variant(F.col("values")[name]) == "STRING"
-    return F.when(is_string | text.rlike(r"^-?\d+\z"), text)
+    # The parsers drop the sign of -0. Spelling it as -1 shows whether a zero had one.
+    respelled = F.replace("payload", F.lit("-0"), F.lit("-1"))
+    again = F.call_function("get_json_object", respelled, F.concat(F.lit("$."), F.lit(name)))
+    return (
+        F.when(is_string, text)
+        .when(text == "0", F.when(again == "-1", "-0").otherwise("0"))
+        .when(text.rlike(r"^-?\d+\z"), text)
+    )
 
 
 def _json_type(value: Column) -> Column:

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 import pytest
 
 from daybook.engagement import queries as engagement
+from daybook.feed.messages import validate_messages
 from daybook.lifecycle import queries as lifecycle
-from tests.support import at, rows_of, write_sources
+from tests.support import at, frame, rows_of, write_sources
 
 
 @pytest.mark.parametrize("scale", [1, 10**12, 2**59])
@@ -73,3 +74,11 @@ def test_dormancy_begins_on_the_ninetieth_idle_day(spark, tmp_path):
         ("idle", 90, True),
         ("unowned", 90, False),
     ]
+
+
+def test_an_id_sent_as_negative_zero_keeps_its_sign(spark):
+    payload = '{"note": -0, "account_id_hashed": %s, "closed_ts": "2024-01-01"}'
+    rows = [(n, "account_closed", payload % sent) for n, sent in enumerate(["-0", "0", '"-0"'])]
+    messages = frame(spark, "message_id bigint, source_name string, payload string", rows)
+    ids = validate_messages(messages).select("message_id", "account_id")
+    assert rows_of(ids) == [(0, "-0"), (1, "0"), (2, "-0")]
