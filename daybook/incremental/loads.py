@@ -5,7 +5,7 @@ and how many rows those had. Loads may therefore be repeated, overlap or land in
 every row still counts once. A source that does not name its files, such as a view, is one file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
@@ -76,6 +76,8 @@ def take_in(
     Reads only ``loaded_at``. The next ledger is written beside the table's data, and takes effect
     when the notes that name it are published.
     """
+    if table.exists and not (afresh or _NOTE in table.notes):
+        raise ValueError(f"{table.path} does not say which loads it holds; build it in full first")
     held = _read_ledger(table, None if afresh else table.notes.get(_NOTE))
     entries = stack(_entries(sources[name], name, load, held) for name in names)
     written = f"_ledgers/{uuid4().hex}"
@@ -113,11 +115,6 @@ def held_rows(sources: Sources, table: Table) -> Sources:
     return take_in(sources, Load(since=_EPOCH, before=_EPOCH), table).earlier
 
 
-def has_progress(notes: Mapping) -> bool:
-    """Whether a table's notes say which loads it holds."""
-    return _NOTE in notes
-
-
 def _read_ledger(table: Table, written: str | None) -> DataFrame:
     columns = {"source": "string", _FILE: "bigint", "ranges": _RANGES_TYPE, "rows": "bigint"}
     if written is None:
