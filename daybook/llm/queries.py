@@ -122,10 +122,9 @@ def domain_mix(
 def piece_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     vocabulary = sentence_pieces.load_vocabulary(model_file)
-    encoded = sentence_pieces.encode_pieces(Corpus(spark, folder).texts, vocabulary)
-    return sentence_pieces.decode_pieces(encoded, vocabulary, output="decoded").select(
+    return sentence_pieces.encode_verified(Corpus(spark, folder).texts, vocabulary).select(
         "doc_id",
         "token_ids",
         F.array_size("token_ids").cast("bigint").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
     )

@@ -14,13 +14,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.columns import unused_name
 from daybook.llm.piece_lattice import Segmenter
 from daybook.llm.piece_vocabulary import Vocabulary
 from daybook.llm.word_arrays import flat_bytes, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BATCH_BYTES, _INDEX_BYTES = 2**24, 2**18
+_BATCH_BYTES, _INDEX_BYTES = 2**22, 2**18
 _DECODED_ROWS = 256
 
 # Any normalisation, and any other kind of model, changes the ids of this text.
@@ -82,6 +83,28 @@ def decode_pieces(
     return rows.withColumn(output, decode(ids))
 
 
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_pieces``, and as ``round_trip`` whether the ids decode to the text (true for null).
+
+    One Python worker does both on a slice at a time, where the two steps in a row need two.
+    """
+
+    @F.arrow_udf("token_ids array<int>, exact boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        segmenter, spellings = Segmenter(vocabulary), vocabulary.spellings
+        for batch in batches:
+            for texts in slices(batch, _BATCH_BYTES):
+                ids = _encode(texts, segmenter)
+                exact = pc.equal(_decode(ids, spellings), texts).fill_null(texts.is_null())
+                yield pa.StructArray.from_arrays([ids, exact], ["token_ids", "exact"])
+
+    result = unused_name(docs, "encoded")
+    encoded = docs.withColumn(result, encode.asNondeterministic()(F.make_valid_utf8("text")))
+    round_trip = F.col(result)["exact"] & (F.isnull("text") | F.is_valid_utf8("text"))
+    added = {"token_ids": F.col(result)["token_ids"], "round_trip": round_trip}
+    return encoded.withColumns(added).drop(result)
+
+
 def _encode(texts: pa.Array, segmenter: Segmenter) -> pa.ListArray:
     is_empty = pc.equal(texts.fill_null(""), "")
     data, text_bounds = flat_bytes(texts.filter(pc.invert(is_empty)), before=" ")

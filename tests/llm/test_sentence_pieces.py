@@ -7,7 +7,13 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from daybook.llm.sentence_pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_vocabulary
+from daybook.llm.sentence_pieces import (
+    DEFAULT_MODEL,
+    decode_pieces,
+    encode_pieces,
+    encode_verified,
+    load_vocabulary,
+)
 from tests.llm.samples import BLANK_TEXTS, junk, prose, texts
 from tests.support import frame, rows_of
 
@@ -33,6 +39,8 @@ def test_ids_equal_the_librarys_and_decode_exactly(spark, vocabulary):
             assert row.token_ids is None
         elif "▁" not in row.text:
             assert row.token_ids == library.encode(row.text)
+    verified = {row.text: row[2:] for row in encode_verified(docs, vocabulary).collect()}
+    assert verified == {row.text: (row.token_ids, True) for row in rows}
 
 
 def test_ids_that_spell_nothing_are_skipped(spark, vocabulary):
