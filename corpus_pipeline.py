@@ -12,7 +12,7 @@ from daybook.llm.line_dedup import dedup_lines
 from daybook.llm.mixing import fit_domain_model, mix_domains, repeat_copies
 from daybook.llm.near_dedup import drop_near_duplicates
 from daybook.llm.quality_model import fit_quality_model, score_quality
-from daybook.llm.sentence_pieces import decode_pieces, encode_pieces, load_vocabulary
+from daybook.llm.sentence_pieces import encode_verified, load_vocabulary
 from daybook.storage.scratch import Workspace
 
 
@@ -45,17 +45,16 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ids (null for null), and tell whether they decode to it again."""
     vocabulary = load_vocabulary()
-    encoded = encode_pieces(_packed(docs), vocabulary)
+    encoded = encode_verified(_packed(docs), vocabulary)
     results = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.array_size("token_ids").cast("bigint"),
-        "round_trip": F.col("decoded").eqNullSafe(F.col("text")),
+        "round_trip": F.col("round_trip"),
     }
     row = F.col("row")
     for name, result in results.items():
         row = row.withField(name, result)
-    decoded = decode_pieces(encoded, vocabulary, output="decoded")
-    return decoded.select(row.alias("row")).select("row.*").drop("text")
+    return encoded.select(row.alias("row")).select("row.*").drop("text")
 
 
 STAGES = [
