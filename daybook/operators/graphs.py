@@ -4,12 +4,14 @@ Every pass is written to shared scratch space. That keeps plans short, and a los
 only the pass that was running.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import stack
-from daybook.operators.skew import salted_lookup, with_group_totals
-from daybook.storage.scratch import materialize_measuring
+from daybook.operators.skew import salted_lookup
+from daybook.storage.scratch import Workspace, materialize, materialize_measuring, sized_for
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -47,37 +49,50 @@ def find_roots(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the undirected ``node, neighbour`` edges.
 
-    A component is named after its smallest node, which itself gets no row. The passes alternate
-    the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), until every component is a star around that node.
+    A component is named after its smallest node, which itself gets no row. The large-star and
+    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    alternate until every component is a star around that node.
+
+    A step looks up only the nodes that are not part of a star yet. Both sides of that join are
+    stored tables, so adaptive execution can split the edges of a node that holds many of them.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     downward = edges.where(node != neighbour).select(
         F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour")
     )
-    stars, moved = materialize_measuring(downward.distinct(), F.count("*"))
-    while moved:
-        stars, moved = materialize_measuring(_small_star(_large_star(stars)), F.count_if("moved"))
-    return stars.select("node", neighbour.alias("component"))
+    with Workspace(edges.sparkSession) as work:
+        # No step adds an edge, so the first count bounds all later tables.
+        stars, size = work.store_measuring(downward.distinct(), F.count("*"))
+        for step in cycle((_large_star, _small_star)):
+            unsettled = sized_for(_inner_nodes(stars), size)
+            inner, pending = work.store_measuring(unsettled, F.count("*"))
+            if not pending:
+                break
+            stars = work.store(sized_for(step(stars, inner).distinct(), size))
+        return materialize(sized_for(stars.select(node, neighbour.alias("component")), size))
 
 
-def _large_star(downward: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node of its neighbourhood."""
-    node, neighbour = F.col("node"), F.col("neighbour")
-    lowest = downward.groupBy(node.alias("via")).agg(F.min(neighbour).alias("lowest"))
-    edges = downward.select(node, neighbour.alias("via"))
-    return salted_lookup(edges, lowest, ["via"], "node").select(
-        node, F.coalesce("lowest", "via").alias("neighbour"), F.isnotnull("lowest").alias("moved")
+def _inner_nodes(downward: DataFrame) -> DataFrame:
+    """The nodes that are neither centre nor tip of a star, with their ``lowest`` neighbour."""
+    return (
+        stack([downward, downward.select(F.col("neighbour").alias("node"))])
+        .groupBy("node")
+        .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+        .where("lowest IS NOT NULL AND degree > 1")
+        .drop("degree")
     )
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _large_star(downward: DataFrame, inner: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the smallest node of its neighbourhood."""
+    edges = downward.join(inner.withColumnRenamed("node", "neighbour"), "neighbour", "left")
+    return edges.select("node", F.coalesce("lowest", "neighbour").alias("neighbour"))
+
+
+def _small_star(downward: DataFrame, inner: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of those."""
-    node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
-    edges = with_group_totals(downward, ["node"], "neighbour", lowest=(F.min, neighbour))
-    repointed = edges.select(
+    node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.coalesce("lowest", "neighbour")
+    return downward.join(inner, "node", "left").select(
         F.when(neighbour == lowest, node).otherwise(neighbour).alias("node"),
         lowest.alias("neighbour"),
-        (F.col("moved") | (neighbour != lowest)).alias("moved"),
     )
-    return repointed.groupBy("node", "neighbour").agg(F.max("moved").alias("moved"))

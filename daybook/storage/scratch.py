@@ -20,6 +20,8 @@ _CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Once a result is stored, nothing reads the shuffles that led to it.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_NARROW_ROWS_PER_FILE = 1_000_000
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name under the session's ``spark.checkpoint.dir``.
@@ -47,6 +49,16 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return Workspace(rows.sparkSession).store_measuring(rows, measure)
 
 
+def sized_for(summary: DataFrame, row_bound: int) -> DataFrame:
+    """An aggregate of at most ``row_bound`` narrow rows, laid out to be stored without tiny files.
+
+    The shuffle keeps its partitions, and a task finishes several of them in turn. Every core still
+    gets a task, and the tasks grow in number with the rows.
+    """
+    cores = summary.sparkSession.sparkContext.defaultParallelism
+    return summary.coalesce(max(cores, row_bound // _NARROW_ROWS_PER_FILE + 1))
+
+
 class Workspace:
     """A new scratch folder for the intermediate tables of one job.
 
