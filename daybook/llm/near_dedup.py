@@ -17,7 +17,7 @@ from daybook.llm.columns import DOCUMENT, document_key, unused_name
 from daybook.llm.group_links import BLOCK_MEMBERS, spanning_links
 from daybook.llm.minhash import SKETCH, TextSimilarity
 from daybook.operators.graphs import connected_components
-from daybook.operators.skew import flag_candidates, salted_lookup
+from daybook.operators.skew import flag_candidates
 from daybook.storage.scratch import Workspace, materialize
 
 
@@ -62,8 +62,9 @@ def _components(docs: DataFrame, similarity: TextSimilarity, block_members: int)
     with Workspace(docs.sparkSession) as work:
         sketches = work.store(sketched.select(DOCUMENT, "bytes", "sketch.*"))
         first = F.min(F.struct(F.col(DOCUMENT).alias("node"), "bytes", "signature", "buckets"))
-        classes = sketches.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"))
-        nodes = work.store(classes.select("digest", "first.*"))
+        classes = sketches.where("n_shingles > 0").groupBy("digest")
+        summed = classes.agg(F.count("*").alias("copies"), first.alias("first"))
+        nodes = work.store(summed.select("digest", "copies", "first.*"))
 
         in_buckets = nodes.select(
             F.explode("buckets").alias("group"), "node", F.lit(similarity.hashes).alias("bytes")
@@ -78,12 +79,14 @@ def _components(docs: DataFrame, similarity: TextSimilarity, block_members: int)
             neighbours, _texts(docs, neighbours), similarity.compare_texts, work, block_members
         )
 
-        named = nodes.join(connected_components(confirmed), "node", "left").select(
-            "digest", F.coalesce("component", "node").alias("component")
+        shared = (
+            nodes.join(connected_components(confirmed), "node", "left")
+            .where("copies > 1 OR component IS NOT NULL")
+            .select("digest", F.coalesce("component", "node").alias("component"))
         )
-        rows = sketches.select(DOCUMENT, "n_shingles", "digest")
+        # Between two stored tables, adaptive execution splits the rows of a large group of copies.
         return materialize(
-            salted_lookup(rows, named, ["digest"], DOCUMENT).select(
+            sketches.join(work.store(shared), "digest", "left").select(
                 DOCUMENT, "n_shingles", F.coalesce("component", DOCUMENT).alias("component")
             )
         )
