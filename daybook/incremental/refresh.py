@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import add_skipping_nulls
+from daybook.functions.numbers import add_skipping_nulls, or_zero
 from daybook.functions.times import utc_date
 from daybook.incremental.loads import Load, take_in
 from daybook.marts.fact import COUNT, FACT_KEY, TO_DATE, fact_rows, fact_spans, snapshot_fact
@@ -17,11 +17,13 @@ from daybook.operators.frames import stack, without_keys
 from daybook.operators.skew import flag_candidates, split_candidates
 from daybook.operators.spans import clip_spans
 from daybook.sources.readers import Sources
-from daybook.staging.daily import daily_totals, dated_counts
+from daybook.staging.daily import dated_counts
 from daybook.staging.staged import Staged
 from daybook.storage.scratch import materialize
 from daybook.storage.tables import Table
 
+_DAY_KEY = ["account_id", "day"]
+
 
 def start_fact(table: Table, sources: Sources, rules: FactRules, load: Load = Load()) -> None:
     """Build the fact in full from a load, noting how far the sources have been taken in."""
@@ -45,11 +47,13 @@ def refresh_fact(table: Table, sources: Sources, as_of: date, load: Load = Load(
         no_rows = table.read(partitions=())
         return net_changes(no_rows, no_rows, FACT_KEY)
 
-    known = Staged(intake.known)
-    restated = materialize(_restated_accounts(Staged(intake.new), known, old_rules))
-    # Deriving a few accounts' old rows again is far cheaper than finding them in the dense table.
-    old_spans = _partial_spans(Staged(intake.earlier), old_rules, restated, old_rules.last_day)
-    new_spans = _continued_spans(table, known, rules, restated)
+    known, new = Staged(intake.known), Staged(intake.new)
+    restated = materialize(_restated_accounts(new, known, old_rules))
+    settled_day = old_rules.last_span_start - timedelta(days=1)
+    totals = materialize(_needed_totals(known, rules, restated, settled_day))
+    old_spans = _old_spans(Staged(intake.earlier), old_rules, restated, _without(totals, new))
+    partial_spans = fact_spans(known, rules, totals).join(restated, "account_id", "left")
+    new_spans = _continued(partial_spans, table, settled_day)
     first_day = F.coalesce("from_day", F.date_add(F.lit(old_rules.last_day), 1))
     old_rows = fact_rows(clip_spans(old_spans, first_day, F.lit(old_rules.last_day), [COUNT]))
     new_rows = fact_rows(clip_spans(new_spans, first_day, F.lit(rules.last_day), [COUNT]))
@@ -76,34 +80,60 @@ def _restated_accounts(new: Staged, known: Staged, old_rules: FactRules) -> Data
     )
 
 
-def _partial_spans(
-    staged: Staged, rules: FactRules, restated: DataFrame, settled_day: date
+def _needed_totals(
+    known: Staged, rules: FactRules, restated: DataFrame, settled_day: date
 ) -> DataFrame:
-    """The fact's spans from all counts of restated accounts, and others' after ``settled_day``."""
+    """All daily totals of restated accounts, and those of others after ``settled_day``.
+
+    This is the only step that parses the whole history of transactions.
+    """
     is_recent = F.col("day") > F.lit(settled_day)
-    all_counts = dated_counts(staged.transactions, last=rules.last_day)
+    all_counts = dated_counts(known.transactions, last=rules.last_day)
     likely = flag_candidates(all_counts, restated, "account_id", "is_candidate")
-    needed = (
-        daily_totals(likely.where(is_recent | F.col("is_candidate")))
+    return (
+        _summed(likely.where(is_recent | F.col("is_candidate")))
         .join(restated, "account_id", "left")
         .where(is_recent | F.isnotnull("from_day"))
     )
-    return fact_spans(staged, rules, needed).join(restated, "account_id", "left")
 
 
-def _continued_spans(
-    table: Table, known: Staged, rules: FactRules, restated: DataFrame
+def _without(totals: DataFrame, new: Staged) -> DataFrame:
+    """The restated accounts' totals before the new rows came. A day with only new rows had none."""
+    added = _summed(dated_counts(new.transactions)).toDF(*_DAY_KEY, "added", "added_rows")
+    return (
+        totals.where(F.isnotnull("from_day"))
+        .join(added, _DAY_KEY, "left")
+        .where(F.col("rows") > or_zero(F.col("added_rows")))
+        .withColumn("transactions", F.col("transactions") - or_zero(F.col("added")))
+    )
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_DAY_KEY).agg(
+        F.sum("transactions").alias("transactions"), F.count("*").alias("rows")
+    )
+
+
+def _old_spans(
+    earlier: Staged, old_rules: FactRules, restated: DataFrame, totals: DataFrame
 ) -> DataFrame:
-    """``_partial_spans`` whose running totals go on from the stored ones where counts were cut."""
-    settled_day = stored_rules(table).last_span_start - timedelta(days=1)
+    """The stored spans that may change: those of restated accounts and of accounts without days.
+
+    Deriving them again is far cheaper than finding them in the dense table.
+    """
+    undated = earlier.accounts.where(F.isnull(old_rules.first_day())).select("account_id")
+    few = earlier.registering_only(stack([restated, undated]))
+    return fact_spans(few, old_rules, totals).join(restated, "account_id", "left")
+
+
+def _continued(spans: DataFrame, table: Table, settled_day: date) -> DataFrame:
+    """Let the running totals go on from the stored ones where only recent counts were read."""
     settled = read_days(table, settled_day, settled_day).select(
         "account_id", F.col(TO_DATE).alias("settled_total")
     )
     carried = F.when(F.isnull("from_day"), F.col("settled_total"))
-    return (
-        _partial_spans(known, rules, restated, settled_day)
-        .join(settled, "account_id", "left")
-        .withColumn(TO_DATE, add_skipping_nulls(F.col(TO_DATE), carried))
+    return spans.join(settled, "account_id", "left").withColumn(
+        TO_DATE, add_skipping_nulls(F.col(TO_DATE), carried)
     )
 
 
