@@ -1,7 +1,7 @@
 """The state of accounts and users to the microsecond.
 
 Unlike days, instants put no bound on the rows of one account or user. Every ordered step here
-therefore uses ``running``, which splits a history by clock hour.
+therefore uses ``running``, which splits a history into blocks of seconds.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import or_zero
 from daybook.functions.rules import is_open
-from daybook.functions.times import utc_date, utc_hour, utc_midnight
+from daybook.functions.times import utc_date, utc_midnight
 from daybook.operators.frames import stack
-from daybook.operators.running import Scan, after, as_of_join, before, running, through
+from daybook.operators.running import Scan, after, as_of_join, before, running, through, time_block
 from daybook.operators.skew import salted_lookup
 from daybook.staging.daily import dated_counts
 from daybook.staging.staged import Staged
@@ -45,7 +45,7 @@ def lifecycle_instants(staged: Staged, **scans: Scan) -> DataFrame:
         stack([instants, entries]),
         ["account_id"],
         ["at"],
-        utc_hour("at"),
+        time_block("at"),
         created_before=before(F.max, F.col("created_at")),
         closed_before=before(F.max, F.col("closed_at")),
         reopened_before=before(F.max, F.col("reopened_at")),
@@ -79,7 +79,7 @@ def status_periods(staged: Staged) -> DataFrame:
         starts,
         ["account_id"],
         ["valid_from"],
-        utc_hour("valid_from"),
+        time_block("valid_from"),
         period_number=through(F.sum, F.lit(1)),
         valid_to=after(F.min, F.col("valid_from")),
     )
@@ -103,12 +103,14 @@ def user_open_stretches(staged: Staged) -> DataFrame:
         .groupBy("user_id", "at")
         .agg(F.sum(step).alias("step"))
     )
-    levels = running(steps, ["user_id"], ["at"], utc_hour(at), open_accounts=through(F.sum, step))
+    levels = running(
+        steps, ["user_id"], ["at"], time_block(at), open_accounts=through(F.sum, step)
+    )
     stretches = running(
         levels,
         ["user_id"],
         ["at"],
-        utc_hour(at),
+        time_block(at),
         open_from=through(F.max, F.when(level == step, at)),
         open_to=after(F.min, F.when(level == 0, at)),
     )

@@ -1,7 +1,7 @@
 """Running aggregates and as-of joins over keys whose histories are too long for one task.
 
-A plain window sorts all rows of a key in one task. Here a history is cut into blocks, such as
-clock hours. One row per block carries the block's total to a small window across blocks and
+A plain window sorts all rows of a key in one task. Here a history is cut into blocks, such as a
+few seconds. One row per block carries the block's total to a small window across blocks and
 brings back what the other blocks add. Everything else happens inside a block.
 """
 
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import add_skipping_nulls
-from daybook.functions.times import utc_hour
 from daybook.operators.frames import stack
 from daybook.operators.skew import SALT, Combine, salt
 
 _BLOCK = "_block"
 _CARRIER = "_carrier"
+_BLOCK_SECONDS = 8
 
 # How two partial results of each supported aggregate are merged.
 _MERGE = {F.sum: add_skipping_nulls, F.max: F.greatest, F.min: F.least}
@@ -48,6 +48,15 @@ def after(combine: Combine, value: Column) -> Scan:
     return Scan(combine, value, backwards=True)
 
 
+def time_block(instant: Column | str) -> Column:
+    """The block of an instant in a history that has one row per instant.
+
+    The clock bounds both steps, however the events bunch: a block has at most eight million
+    instants, and a year about four million blocks.
+    """
+    return F.floor(F.unix_seconds(instant) / _BLOCK_SECONDS)
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **scans: Scan
 ) -> DataFrame:
@@ -113,7 +122,7 @@ def as_of_join(
     )
     # Events have no salt, so they sort ahead of the probes of the same instant.
     scans = {name: through(combine, F.col(name)) for name, combine in aggregates.items()}
-    answers = running(points, keys, [at, SALT], utc_hour(at), **scans)
+    answers = running(points, keys, [at, SALT], time_block(at), **scans)
     return salted.join(answers, place, "left").drop(SALT)
 
 
