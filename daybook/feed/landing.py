@@ -1,5 +1,6 @@
 """Land valid feed messages in one typed table per source, and quarantine the others."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,28 @@ def land_messages(feed: DataFrame, target: str) -> None:
     map_together(spark, land, tables, threads=len(tables))
 
 
+def land_new_files(feed: DataFrame, target: str) -> None:
+    """``land_messages`` from those files of an unfiltered ``feed`` that were not landed yet.
+
+    A file is known by its path, size and time of change, so a rewritten one is read again. Files
+    are recorded after their messages; a stop in between only costs a second reading. A feed that
+    does not name its files, such as a view, is read whole.
+    """
+    try:
+        file = feed.metadataColumn("_metadata")
+        stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+        new = feed.withColumn("stamp", stamp)
+    except AnalysisException:
+        land_messages(feed, target)
+        return
+    ledger = Table(feed.sparkSession, f"{target}/landed_files")
+    # One number per file is less than Spark's own listing holds. As literals, they prune that list.
+    if ledger.exists and (landed := ledger.read().collect()):
+        new = new.where(f"stamp NOT IN ({', '.join(str(row.stamp) for row in landed)})")
+    land_messages(new.drop("stamp"), target)
+    ledger.merge(new.select("stamp").distinct(), lambda stamps: stamps.distinct())
+
+
 def landed_messages(spark: SparkSession, target: str) -> DataFrame:
     """One row per message in the tables under ``target``, with its status and its event."""
     tables = _tables(spark, target)

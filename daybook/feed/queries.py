@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.feed.landing import land_messages, landed_messages
+from daybook.feed.landing import land_new_files, landed_messages
 from daybook.feed.merging import StagedWithFeed
 from daybook.feed.messages import field_inventory
 from daybook.marts.dimensions import account_dimension
@@ -16,7 +16,7 @@ def ingest_account_feed(
 ) -> DataFrame:
     """Land each valid message once, quarantine the rest, and list every message's outcome."""
     target = target or scratch_folder(spark)
-    land_messages(folder_sources(spark, source_dir)[FEED], target)
+    land_new_files(folder_sources(spark, source_dir)[FEED], target)
     return landed_messages(spark, target)
 
 

@@ -1,5 +1,6 @@
 """Validating and landing feed messages. All payloads are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -75,3 +76,18 @@ def test_no_message_lands_twice_across_redeliveries_and_restarts(spark, tmp_path
     assert rows_of(quarantined) == [
         (row[0], payloads[row[0]]) for row in expected if row[2] != "accepted"
     ]
+
+
+def test_a_landed_file_is_not_opened_again(spark, tmp_path):
+    raw, target = tmp_path / "raw", str(tmp_path / "landed")
+    first, second = ((n, "account_transactions", VALID, datetime(2024, 7, 1)) for n in (1, 2))
+    ingest_account_feed(spark, write_sources(raw, account_feed=[first]), target=target)
+
+    # The damage is made up for the test: the file keeps its size and time, but cannot be read.
+    [file] = (raw / "account_feed.parquet").iterdir()
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    landed = ingest_account_feed(spark, write_sources(raw, account_feed=[second]), target=target)
+    assert rows_of(landed.select("message_id")) == [(1,), (2,)]
