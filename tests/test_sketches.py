@@ -13,7 +13,7 @@ from daybook.sketches.accounts import heavy_accounts
 from daybook.sketches.users import users_between
 from daybook.sources.schemas import EVENT_SOURCES
 from daybook.storage.tables import Table
-from tests.support import connect, defined, rows_of
+from tests.support import connect, defined, rows_of, write_sources
 
 
 @pytest.fixture(params=["awkward", "medium_sample"])
@@ -92,3 +92,18 @@ def test_heavy_accounts_among_far_more_ids_than_counters(spark):
     events = spark.range(450_000).select(account.cast("string").alias("account_id"))
     found = {account: rows for account, rows, _ in rows_of(heavy_accounts(events))}
     assert found == pytest.approx({"-1": 150_000, "-2": 1_000}, abs=450)
+
+
+def test_user_estimates_among_far_more_users_than_a_sketch_holds(spark, tmp_path):
+    active = {"2024-05-31": range(110_000), "2024-06-01": range(50_000, 160_000)}
+    folder = write_sources(
+        tmp_path,
+        account_created=[(f"a{n}", f"u{n}", "uk_retail", "2024-05-01") for n in range(160_000)],
+        account_transactions=[(day, f"a{n}", "1") for day in active for n in active[day]],
+    )
+    rolling = {row[:2]: row[2] for row in rows_of(queries.approx_active_users(spark, folder))}
+    weekly = [rolling[date(2024, 6, day), 7] for day in (6, 7, 8)]
+    assert weekly == pytest.approx([160_000, 110_000, 0], rel=0.05)
+
+    [(_, _, *users)] = rows_of(queries.approx_returning_users(spark, folder))
+    assert users == pytest.approx([110_000, 110_000, 60_000], rel=0.05)
