@@ -13,7 +13,7 @@ from daybook.llm.columns import DOCUMENT, attach, document_key
 from daybook.llm.line_shingles import LineSimilarity
 from daybook.llm.union_find import DisjointSets
 from daybook.operators.skew import flag_candidates
-from daybook.storage.scratch import Workspace, materialize
+from daybook.storage.scratch import Workspace, materialize, sized_for
 
 # The two halves of a line's 128-bit hash.
 _DIGEST = ["digest", "check"]
@@ -54,8 +54,8 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     lines = _lines(docs)
     with Workspace(docs.sparkSession) as work:
         distinct = _signed(lines, similarity, work)
-        members = _shared_buckets(distinct, work)
-        candidates = work.store(members.select("node", *_DIGEST).distinct())
+        members, size = work.store_measuring(_shared_buckets(distinct, work), F.count("*"))
+        candidates = work.store(sized_for(members.select("node", *_DIGEST).distinct(), size))
         occurrences = work.store(_occurrences(lines, distinct.where("copies > 1"), candidates))
         spelled = occurrences.where(F.isnotnull("line")).select(*_DIGEST, "line").distinct()
         texts = work.store(spelled.join(candidates, _DIGEST).select("node", "line"))
@@ -98,7 +98,7 @@ def _shared_buckets(distinct: DataFrame, work: Workspace) -> DataFrame:
     placed = distinct.select("node", *_DIGEST, F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
     shared = work.store(sizes.where("size > 1"))
-    return work.store(_thinned(placed, shared, "bucket").join(shared, "bucket"))
+    return _thinned(placed, shared, "bucket").join(shared, "bucket")
 
 
 def _occurrences(lines: DataFrame, copied: DataFrame, candidates: DataFrame) -> DataFrame:

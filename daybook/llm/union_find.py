@@ -7,7 +7,7 @@ execution can split the lookups of a root that holds a large share of all nodes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.storage.scratch import Workspace
+from daybook.storage.scratch import Workspace, sized_for
 
 
 class DisjointSets:
@@ -31,12 +31,13 @@ class DisjointSets:
         Each root hooks under the smallest root that it is linked with. Any two passes at least
         halve the sets that still have links.
         """
-        while True:
-            links, pending = self._work.store_measuring(self._between_roots(links), F.count("*"))
-            if not pending:
-                return
-            hooks = links.groupBy("node").agg(F.min("neighbour").alias("parent"))
+        links, pending = self._work.store_measuring(self._between_roots(links), F.count("*"))
+        while pending:
+            lowest = links.groupBy("node").agg(F.min("neighbour").alias("parent"))
+            hooks = sized_for(lowest, pending)
             self._compress(hooks if self._forest is None else self._forest.union(hooks))
+            still_apart = sized_for(self._between_roots(links), pending)
+            links, pending = self._work.store_measuring(still_apart, F.count("*"))
 
     def _between_roots(self, links: DataFrame) -> DataFrame:
         ends = ("node", "neighbour")
