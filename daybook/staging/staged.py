@@ -1,6 +1,5 @@
 """The staged tables as one object, which is what most jobs take as their input."""
 
-from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +50,6 @@ class Staged:
         """``account_id, user_id, account_type, created_at``, one row per account."""
         return register_accounts(self.created).drop("creation_rows")
 
-    def registering_only(self, wanted: DataFrame) -> "Staged":
-        """The same views, except that ``accounts`` holds only the ids that occur in ``wanted``."""
-        narrowed = copy(self)
-        narrowed.accounts = self.accounts.join(wanted, "account_id", "left_semi")
-        return narrowed
-
 
 def stage_folder(spark: SparkSession, source_dir: str) -> Staged:
     """The staged views of the Parquet sources in a folder."""

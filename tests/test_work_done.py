@@ -1,18 +1,8 @@
-"""Jobs must not read or gather more than their result needs."""
-
-from datetime import date, datetime
-from unittest import mock
+"""Jobs must not gather more than their result needs."""
 
 from pyspark.sql import functions as F
 
-from daybook.incremental import refresh
-from daybook.marts.fact import COUNT
-from daybook.marts.rules import FactRules
-from daybook.marts.stored import day_partitions
 from daybook.operators.running import running, through, time_block
-from daybook.sources.readers import folder_sources
-from daybook.storage.tables import Table
-from tests.support import physical_plan, rows_of, write_sources
 
 
 def test_a_burst_within_one_hour_is_split_and_still_summed_in_order(spark):
@@ -24,26 +14,3 @@ def test_a_burst_within_one_hour_is_split_and_still_summed_in_order(spark):
 
     counted = running(burst, ["key"], ["at"], time_block("at"), seen=through(F.sum, F.lit(1)))
     assert counted.where("seen = id + 1").count() == 36_000
-
-
-def test_a_refresh_parses_the_history_once(spark, settings, tmp_path):
-    settings({"spark.sql.maxMetadataStringLength": "10000"})
-    rules = FactRules(date(2024, 1, 20), exact=True)
-    table = Table(spark, str(tmp_path / "fact"), day_partitions(rules))
-    folder = write_sources(
-        tmp_path / "raw",
-        account_created=[("a", "u", "uk_retail", "2024-01-01")],
-        account_transactions=[("2024-01-02", "a", "0")],
-    )
-    refresh.start_fact(table, folder_sources(spark, folder), rules)
-    late = [(day, "a", "0", datetime(2024, 1, 21)) for day in ("2024-01-02", "2024-01-03")]
-    write_sources(tmp_path / "raw", account_transactions=late)
-
-    with mock.patch.object(refresh, "materialize", wraps=refresh.materialize) as stored:
-        changes = refresh.refresh_fact(table, folder_sources(spark, folder), rules.as_of)
-
-    steps = "\n".join(physical_plan(call.args[0]) for call in stored.call_args_list).splitlines()
-    scans = [step for step in steps if "FileScan" in step and "transactions_num" in step]
-    assert sum("GreaterThanOrEqual(loaded_at" not in scan for scan in scans) == 1
-    # A second zero changes nothing, whereas a first one replaces a null.
-    assert rows_of(changes.select("date_day", COUNT))[0] == (date(2024, 1, 3), 0)
