@@ -86,11 +86,7 @@ def _thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def _signed(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
     """Each distinct line's digest, ``copies`` and ``buckets``, numbered as ``node``."""
     numbered = similarity.sign(lines, _DIGEST).withColumn("node", F.monotonically_increasing_id())
-    signed = work.store(numbered)
-    unsound = signed.where(~F.col("sound")).select("node", *_DIGEST)
-    again = _thinned(lines, unsound, "digest").select(*_DIGEST, "line")
-    resigned = similarity.sign(again, _DIGEST, all_ranks=True).join(unsound, _DIGEST)
-    return signed.where("sound").unionByName(work.store(resigned))
+    return work.store(numbered)
 
 
 def _shared_buckets(distinct: DataFrame, work: Workspace) -> DataFrame:

@@ -10,18 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import total
+from daybook.llm.columns import total, unit_draw
 
 _UNIT_BYTES = 2
 
-# One-permutation hashing (Li, Owen and Zhang, 2012): the top bits of a shingle's 32-bit hash pick
-# its bin, and the other bits rank it there.
-_BINS, _RANK_BITS = 32, 27
-_SMALLEST_INT = -(2**31)
-
-# All shingles are hashed, but the minima of a long line are among its lowest hundred or so ranks.
-# A line that repeats itself may fill too few bins with those; it is then signed from all ranks.
-_LOW_RANKS, _ENOUGH_BINS = 3 * _BINS, 24
+# Fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017): in each sweep, a new hash sends
+# every shingle to a bin at some time, and a bin keeps its earliest arrival. The fewer shingles a
+# line has, the more sweeps it gets, so no bin copies another. Later arrivals could change only
+# the 2% of bins that are still empty, which costs two lines under 0.01 of their agreement.
+_ARRIVALS_PER_BIN, _MOST_BINS = 4, 128
 
 _BITMAP_WORDS = 32
 
@@ -30,45 +27,46 @@ _BITMAP_WORDS = 32
 class LineSimilarity:
     """Lines are alike if the Jaccard similarity of their shingle sets is at least ``percent``.
 
-    With the default bands, a pair at 80% shares a bucket with a probability of about 0.999.
+    With the default bands, over 99.9% of the pairs at 80% share a bucket, whatever their length.
     """
 
     percent: int = 80
     shingle_chars: int = 10
-    bands: int = 10
-    rows_per_band: int = 3
+    bands: int = 20
+    rows_per_band: int = 5
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or self.shingle_chars < 1:
             raise ValueError("percent must be from 1 to 100, and a shingle needs a character")
-        if not 0 < self.bands * self.rows_per_band <= _BINS:
-            raise ValueError(f"the bands must have from 1 to {_BINS} rows in all")
-
-    def sign(self, lines: DataFrame, keys: Sequence[str], all_ranks: bool = False) -> DataFrame:
-        """Per key of ``line``: its ``copies``, its ``buckets``, and whether these are ``sound``.
-
-        Lines that are not must be signed again with ``all_ranks``.
-        """
-        ranks = 2**_RANK_BITS
-        limit = F.lit(ranks) if all_ranks else F.floor(ranks * _LOW_RANKS / self._positions())
-        shingles = self._hashed(_encoded(lines, keys).withColumn("limit", limit))
-        is_first, hashed = F.col("offset") == 1, F.col("hash")
-        # Flipping its bin's bits puts a hash first; an empty bin borrows from the nearest one.
-        flips = [_SMALLEST_INT + (number << _RANK_BITS) for number in range(_BINS)]
-        minima = [F.min(hashed.bitwiseXOR(flip)) for flip in flips]
-        filled = total((minimum < _SMALLEST_INT + ranks).cast("int") for minimum in minima)
-        buckets = (
-            F.xxhash64(F.lit(band), *minima[band :: self.bands][: self.rows_per_band])
-            for band in range(self.bands)
+        if not 0 < self.bands * self.rows_per_band <= _MOST_BINS:
+            raise ValueError(f"the bands must have from 1 to {_MOST_BINS} rows in all")
+
+    def sign(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per key of ``line``: its ``copies``, and its ``buckets`` from all of its shingles."""
+        bins, named = self.bands * self.rows_per_band, [*keys, "copies"]
+        distinct = lines.groupBy(*keys, "line").agg(F.count("*").alias("copies"))
+        # Once lines are dealt out by key, their far more numerous bands need no shuffle.
+        partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arrivals = (
+            _encoded(distinct.repartition(partitions, *keys), named)
+            .withColumn("shingles", F.array_distinct(self._shingles(F.col("units"))))
+            .withColumn("end", _ARRIVALS_PER_BIN * bins / F.size("shingles"))
+            .withColumn("sweep", F.explode(F.sequence(F.lit(0), F.col("end").cast("int"))))
+            # An inner explode would add a filter that builds the shingles a second time.
+            .withColumn("shingle", F.explode_outer("shingles"))
+            .withColumn("time", F.col("sweep") + unit_draw(F.col("shingle"), F.col("sweep")))
+            .where(F.col("time") < F.col("end"))
+            .withColumn("bin", F.pmod(F.hash("shingle", "sweep"), F.lit(bins)))
+        )
+        minima = (
+            F.min(F.when(F.col("bin").between(first, first + self.bands - 1), F.col("time")))
+            for first in range(0, bins, self.bands)
         )
         return (
-            shingles.where((hashed.bitwiseAND(ranks - 1) < F.col("limit")) | is_first)
-            .groupBy(*keys)
-            .agg(
-                F.count(F.when(is_first, 1)).alias("copies"),
-                F.array(*buckets).alias("buckets"),
-                ((filled >= _ENOUGH_BINS) | (F.max("limit") >= ranks)).alias("sound"),
-            )
+            arrivals.groupBy(*named, F.col("bin") % self.bands)
+            .agg(F.xxhash64(*minima).alias("bucket"))
+            .groupBy(*named)
+            .agg(F.collect_list("bucket").alias("buckets"))
         )
 
     def bitmaps(self, lines: DataFrame, key: str) -> DataFrame:

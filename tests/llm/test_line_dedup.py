@@ -1,5 +1,8 @@
 """The lines that stay are those that a comparison of all pairs would keep."""
 
+import random
+from string import ascii_letters
+
 import pytest
 
 from daybook.llm.line_dedup import dedup_lines
@@ -18,6 +21,22 @@ def test_lines_equal_those_of_all_pairs(spark):
     assert rows_of(dedup_lines(texts(spark, docs))) == plain.dedup_lines(docs)
 
 
+def test_short_lines_on_the_threshold_are_found(spark):
+    size, draw, pairs = LineSimilarity().shingle_chars, random.Random(0), 3_000
+    lines = []
+    # Made-up lines of up to 40 characters. The first of a pair has 4 in 5 of the second's shingles.
+    for fifth in draw.choices(range(1, (41 - size) // 5 + 1), k=pairs):
+        line = "".join(draw.choices(ascii_letters, k=5 * fifth + size - 1))
+        lines += [line[fifth:], line]
+    docs = list(enumerate(lines))
+    expected = plain.dedup_lines(docs)
+    assert sum(removed for *_, removed in expected) == pairs
+    wrong = set(rows_of(dedup_lines(texts(spark, docs)))) - set(expected)
+    assert not any(removed for *_, removed in wrong)
+    # A recall of 0.999 misses 3 pairs on average, and more than 8 for one seed in 260.
+    assert len(wrong) <= 8
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
