@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.corpus import LANGUAGE_MIX, Corpus
 from daybook.llm.line_dedup import dedup_lines
+from daybook.llm.minhash import TextSimilarity
 from daybook.llm.mixing import fit_domain_model, mix_domains, repeat_copies
 from daybook.llm.near_dedup import drop_near_duplicates
 from daybook.llm.quality_model import fit_quality_model, score_quality
@@ -31,8 +32,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that of the smallest id."""
-    return drop_near_duplicates(docs)
+    """Keep one row of each group of near duplicates or repeated rows: that of the smallest id.
+
+    Texts are near duplicates from a similarity of 80% on.
+    """
+    return drop_near_duplicates(docs, TextSimilarity(percent=80))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,17 @@ def test_each_clean_document_comes_out_once_as_ids(spark, folder):
     assert (sizes[1], sizes[3]) == (len(f"{prose(1, 150)}\n{FOOTER}"), len(prose(3, 150)))
 
 
+def test_near_duplicates_go_from_a_similarity_of_80_percent_on(spark, folder):
+    rows = []
+    for percent in (79, 80, 82, 85):
+        # 104 words have 100 shingles, so each word less takes one percent of them.
+        words = prose(percent, 104).split(" ")
+        rows += [(percent, " ".join(words)), (100 + percent, " ".join(words[: percent + 4]))]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, docs, folder).collect()
+    assert sorted(row.doc_id for row in kept) == [79, 80, 82, 85, 179]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, folder, name, stage):
     nothing = frame(spark, DOCUMENTS, [])
