@@ -28,10 +28,12 @@ class LineSimilarity:
     """Lines are alike if the Jaccard similarity of their shingle sets is at least ``percent``.
 
     With the default bands, over 99.9% of the pairs at 80% share a bucket, whatever their length.
+    One changed character replaces up to ``shingle_chars`` shingles, so by default a line matches
+    such a copy from 49 characters on, and a copy with another five-letter word from 85 on.
     """
 
     percent: int = 80
-    shingle_chars: int = 10
+    shingle_chars: int = 5
     bands: int = 20
     rows_per_band: int = 5
 

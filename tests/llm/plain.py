@@ -55,7 +55,7 @@ def near_duplicates(docs: list[tuple], percent: int = 85) -> list[tuple]:
     ]
 
 
-def dedup_lines(docs: list[tuple], shingle_chars: int = 10, percent: int = 80) -> list[tuple]:
+def dedup_lines(docs: list[tuple], shingle_chars: int = 5, percent: int = 80) -> list[tuple]:
     docs = sorted(docs)
     split = [(text or "").split("\n") for _, text in docs]
     distinct = list(dict.fromkeys(line for lines in split for line in lines if words(line)))

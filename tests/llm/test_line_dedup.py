@@ -12,13 +12,15 @@ from tests.llm.samples import BLANK_TEXTS, edited, prose, texts
 from tests.support import frame, in_order, rows_of
 
 
-def test_lines_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("size", [5, 10])
+def test_lines_equal_those_of_all_pairs(spark, size):
     base, long = prose(1, 60), prose(2, 8_000)
     chain = [edited(base, *range(3, 3 + 6 * steps, 6)) for steps in range(9)]
     footers = [f"{prose(n, 20)}\n\nMenu\n{edited(prose(3, 50), n)}" for n in range(10, 40)]
     odd = [*BLANK_TEXTS, "x\nx\n\n\nx\ny", "ab " * 900, "ab " * 901, long, edited(long, 7_000)]
     docs = list(enumerate([*odd, *chain[::2], "\n".join(chain[1::2]), *footers]))
-    assert rows_of(dedup_lines(texts(spark, docs))) == plain.dedup_lines(docs)
+    cleaned = dedup_lines(texts(spark, docs), LineSimilarity(shingle_chars=size))
+    assert rows_of(cleaned) == plain.dedup_lines(docs, size)
 
 
 def test_short_lines_on_the_threshold_are_found(spark):
@@ -37,6 +39,18 @@ def test_short_lines_on_the_threshold_are_found(spark):
     assert len(wrong) <= 8
 
 
+def test_a_short_line_matches_its_copy_with_another_word_inside(spark):
+    docs, expected, draw = [], [], random.Random(0)
+    # Made-up lines, each with the longest word that can differ in lines that are 80% alike.
+    for length in range(60, 101):
+        letters = (length - 40) // 9
+        start, end = ("".join(draw.sample(ascii_letters, n)) for n in (40, length - letters - 42))
+        line, copy = (f"{start} {letter * letters} {end}" for letter in "xy")
+        docs += [(length, line), (100 + length, copy)]
+        expected += [(length, line, 0), (100 + length, "", 1)]
+    assert rows_of(dedup_lines(texts(spark, docs))) == in_order(expected)
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
