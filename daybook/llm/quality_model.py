@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.fitting import minimise, sigmoid
 from daybook.llm.labelled import labelled_sample
-from daybook.llm.random_indexing import VECTOR_SIZE, document_vectors, word_meanings
+from daybook.llm.random_indexing import VECTOR_SIZE, WORD_SLOTS, document_vectors, word_meanings
 
 _HIDDEN = 16
 _FIRST_LAYER = (VECTOR_SIZE + 1) * _HIDDEN
@@ -42,13 +42,14 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, word_slots: int = WORD_SLOTS
 ) -> QualityModel:
     """Learn from at most ``max_documents`` of the ``doc_id, label`` (0 or 1) rows of ``labels``.
 
     Only texts are inputs. Unless both labels occur, every text gets the smoothed share of ones.
+    Words are hashed into ``word_slots`` meanings. More slots blend fewer words, and cost memory.
     """
-    meanings = word_meanings(docs)
+    meanings = word_meanings(docs, word_slots)
 
     @F.arrow_udf("array<double>")
     def vector(texts: pa.Array) -> pa.Array:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.word_arrays import GOLDEN, Words, mix, slices
 
-# Words are hashed into this many slots, which bounds the table that is collected and broadcast.
-_SLOTS = 2**14
+WORD_SLOTS = 2**14
 _MEANING_SIZE, _MEANING_ENTRIES = 32, 2
 _FORM_SIZE, _FORM_ENTRIES = 96, 8
 VECTOR_SIZE = _MEANING_SIZE + _FORM_SIZE
@@ -32,12 +31,18 @@ _BYTE_CLASS[ord("0") : ord("9") + 1] = ord("0")
 _BYTE_CLASS[0x80:] = 0x80
 
 
-def word_meanings(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each word slot, summed over every word of every ``text``."""
+def word_meanings(docs: DataFrame, slots: int = WORD_SLOTS) -> np.ndarray:
+    """A unit vector for each word slot, summed over every word of every ``text``.
+
+    Words are hashed into ``slots``, and those of one slot share its vector. A slot takes 256 bytes
+    in each task that sums, and 128 in the table that is collected and broadcast.
+    """
+    if slots < 1:
+        raise ValueError("words need at least one slot")
     names = [f"sum_{entry}" for entry in range(_MEANING_SIZE)]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((_SLOTS, _MEANING_SIZE), np.int64)
+        sums = np.zeros((slots, _MEANING_SIZE), np.int64)
         for batch in batches:
             for texts in slices(batch["text"]):
                 _add_neighbours(sums, Words(texts))
@@ -47,7 +52,7 @@ def word_meanings(docs: DataFrame) -> np.ndarray:
     schema = ", ".join(f"{name} bigint" for name in ["slot", *names])
     partials = docs.select("text").mapInArrow(partial_sums, schema)
     summed = partials.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    meanings = np.zeros((_SLOTS, _MEANING_SIZE))
+    meanings = np.zeros((slots, _MEANING_SIZE))
     meanings[summed["slot"].to_numpy()] = np.column_stack([summed[name] for name in names])
     lengths = np.linalg.norm(meanings, axis=1, keepdims=True)
     return (meanings / np.maximum(lengths, 1)).astype(np.float32)
@@ -70,12 +75,12 @@ def _index_entries(keys: np.ndarray, size: int, entries: int) -> Iterator[tuple]
         yield (byte >> 1) % size, 1 - 2 * (byte & 1)
 
 
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes % _SLOTS).astype(np.int64)
+def _slots(words: Words, count: int) -> np.ndarray:
+    return (words.hashes % count).astype(np.int64)
 
 
 def _add_neighbours(sums: np.ndarray, words: Words) -> None:
-    rows, cells = _slots(words) * _MEANING_SIZE, sums.reshape(-1)
+    rows, cells = _slots(words, len(sums)) * _MEANING_SIZE, sums.reshape(-1)
     adjacent = np.diff(words.text_of) == 0
     for entry, sign in _index_entries(words.hashes, _MEANING_SIZE, _MEANING_ENTRIES):
         np.add.at(cells, rows[:-1] + entry[1:], sign[1:] * adjacent)
@@ -83,7 +88,7 @@ def _add_neighbours(sums: np.ndarray, words: Words) -> None:
 
 
 def _pooled(words: Words, meanings: np.ndarray, forms: np.ndarray) -> np.ndarray:
-    texts, slots = len(words.counts), _slots(words)
+    texts, slots = len(words.counts), _slots(words, len(meanings))
     meaning = np.zeros((texts, _MEANING_SIZE))
     for text, (first, end) in enumerate(zip(words.bounds.tolist(), words.bounds[1:].tolist())):
         for start in range(first, end, _WORDS_AT_ONCE):

@@ -3,12 +3,14 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.line_crf import LineCrf
 from daybook.llm.quality_model import fit_quality_model, score_quality
 from daybook.llm.quality_rules import apply_quality_rules, fit_line_crf
+from daybook.llm.random_indexing import document_vectors
 from tests.llm import plain
 from tests.llm.samples import BLANK_TEXTS, junk, prose, texts
 from tests.support import frame, rows_of
@@ -37,6 +39,19 @@ def test_the_classifier_sorts_unseen_texts_and_scores_odd_rows(spark, labelled):
     assert len({row.score for row in rows if row.text == good[0]}) == 1
 
 
+def test_more_slots_keep_more_words_apart(spark):
+    words = [f"w{n:03}" for n in range(300)]
+    docs = texts(spark, [(n, f"{word} {n}-{k}") for n, word in enumerate(words) for k in range(5)])
+
+    def vectors(slots: int) -> int:
+        model = fit_quality_model(docs.coalesce(1), frame(spark, LABELS, []), word_slots=slots)
+        return len(np.unique(document_vectors(pa.array(words), model.meanings), axis=0))
+
+    assert (vectors(7), vectors(2**20)) == (7, len(words))
+    with pytest.raises(ValueError):
+        vectors(0)
+
+
 def test_empty_tables_give_neutral_models_and_no_rows(spark):
     docs, labels = texts(spark, []), frame(spark, LABELS, [])
     model = fit_quality_model(docs, labels)
