@@ -85,7 +85,7 @@ def base_counts(text: str | None) -> tuple:
 def base_secrets(text: str | None) -> list[tuple]:
     """``kind, start, end`` by start and then kind."""
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in BASE_SECRETS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
