@@ -1,6 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Distinct lines are banded by MinHash. The lines of a bucket are verified against one pivot, and
+Distinct lines are banded by MinHash. Short sketches tell which of them share a bucket by chance
+alone, before any text is moved. The other lines of a bucket are verified against one pivot, and
 union-find joins those that are alike. Only lines that are then still outside their pivot's set
 are compared with the rest of their bucket, so a large group of near copies costs one comparison
 per line and no bucket is capped. Each set keeps its first line.
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import DOCUMENT, attach, document_key
-from daybook.llm.line_shingles import LineSimilarity
+from daybook.llm.line_shingles import SKETCH, LineSimilarity
 from daybook.llm.union_find import DisjointSets
+from daybook.operators.frames import stack
 from daybook.operators.skew import flag_candidates
 from daybook.storage.scratch import Workspace, materialize, sized_for
 
@@ -19,6 +21,7 @@ from daybook.storage.scratch import Workspace, materialize, sized_for
 _DIGEST = ["digest", "check"]
 _BLANKS = " \t\v\f\r"
 _TILE_LINES = 512
+_BANDS_AT_ONCE = 5
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -54,8 +57,10 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     lines = _lines(docs)
     with Workspace(docs.sparkSession) as work:
         distinct = _signed(lines, similarity, work)
-        members, size = work.store_measuring(_shared_buckets(distinct, work), F.count("*"))
-        candidates = work.store(sized_for(members.select("node", *_DIGEST).distinct(), size))
+        shared = _shared_buckets(distinct, similarity, work)
+        members, size = work.store_measuring(shared, F.count("*"))
+        nodes = distinct.select("node", *_DIGEST).join(members, "node", "left_semi")
+        candidates = work.store(sized_for(nodes, size))
         occurrences = work.store(_occurrences(lines, distinct.where("copies > 1"), candidates))
         spelled = occurrences.where(F.isnotnull("line")).select(*_DIGEST, "line").distinct()
         texts = work.store(spelled.join(candidates, _DIGEST).select("node", "line"))
@@ -79,22 +84,33 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return flag_candidates(rows, wanted, key, "wanted").where("wanted").drop("wanted")
+def _signed(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """Each distinct line's digest, ``copies``, ``buckets`` and sketch, numbered as ``node``.
 
+    Much copied lines get the smallest numbers and so become the pivots: edited copies are closer
+    to their original than to each other.
+    """
+    node = F.monotonically_increasing_id() - F.shiftleft(F.ceil(F.log2("copies")), 56)
+    return work.store(similarity.sign(lines, _DIGEST).withColumn("node", node))
 
-def _signed(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
-    """Each distinct line's digest, ``copies`` and ``buckets``, numbered as ``node``."""
-    numbered = similarity.sign(lines, _DIGEST).withColumn("node", F.monotonically_increasing_id())
-    return work.store(numbered)
 
+def _shared_buckets(distinct: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """Per ``bucket``, the lines whose sketch agrees with another's, their ``size`` and ``pivot``.
+
+    A line's search ends at its first match. Bands take turns, so that few are on disk at a time.
+    """
 
-def _shared_buckets(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """The lines of every ``bucket`` that has several, with its ``size`` and ``pivot``."""
-    placed = distinct.select("node", *_DIGEST, F.explode("buckets").alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-    shared = work.store(sizes.where("size > 1"))
-    return _thinned(placed, shared, "bucket").join(shared, "bucket")
+    def matched_in(first_band: int) -> DataFrame:
+        buckets = F.slice("buckets", first_band + 1, _BANDS_AT_ONCE)
+        placed = distinct.select("node", *SKETCH, F.explode(buckets).alias("bucket"))
+        is_mate = F.expr("one.bucket = other.bucket AND one.node != other.node")
+        is_match = is_mate & similarity.sketches_agree("one", "other")
+        found = placed.alias("one").join(placed.alias("other").hint("merge"), is_match, "left_semi")
+        return work.store(found.select("bucket", "node"))
+
+    matched = stack(map(matched_in, range(0, similarity.bands, _BANDS_AT_ONCE)))
+    sizes = matched.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    return matched.join(work.store(sizes), "bucket")
 
 
 def _occurrences(lines: DataFrame, copied: DataFrame, candidates: DataFrame) -> DataFrame:

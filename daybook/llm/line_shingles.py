@@ -4,12 +4,15 @@ Lines are cut as UTF-16, in which any position is reached in constant time. A ch
 the basic plane counts as two, and a line shorter than a shingle is a single shingle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.numbers import or_zero
 from daybook.llm.columns import total, unit_draw
 
 _UNIT_BYTES = 2
@@ -20,6 +23,11 @@ _UNIT_BYTES = 2
 # the 2% of bins that are still empty, which costs two lines under 0.01 of their agreement.
 _ARRIVALS_PER_BIN, _MOST_BINS = 4, 128
 
+# A sketch has one bit for each bin. Its test allows for the empty bins, and by the binomial law
+# loses this share of the pairs that lie exactly on the threshold.
+SKETCH = ("sketch_0", "sketch_1")
+_EMPTY_BINS, _SKETCH_MISS_RATE = 0.02, 1e-6
+
 _BITMAP_WORDS = 32
 
 
@@ -44,7 +52,7 @@ class LineSimilarity:
             raise ValueError(f"the bands must have from 1 to {_MOST_BINS} rows in all")
 
     def sign(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key of ``line``: its ``copies``, and its ``buckets`` from all of its shingles."""
+        """Per key of ``line``: its ``copies``, and ``buckets`` and ``SKETCH`` from all shingles."""
         bins, named = self.bands * self.rows_per_band, [*keys, "copies"]
         distinct = lines.groupBy(*keys, "line").agg(F.count("*").alias("copies"))
         # Once lines are dealt out by key, their far more numerous bands need no shuffle.
@@ -52,7 +60,8 @@ class LineSimilarity:
         arrivals = (
             _encoded(distinct.repartition(partitions, *keys), named)
             .withColumn("shingles", F.array_distinct(self._shingles(F.col("units"))))
-            .withColumn("end", _ARRIVALS_PER_BIN * bins / F.size("shingles"))
+            # A nullable end would be tested before the shuffle, on shingles built just for that.
+            .withColumn("end", or_zero(_ARRIVALS_PER_BIN * bins / F.size("shingles")))
             .withColumn("sweep", F.explode(F.sequence(F.lit(0), F.col("end").cast("int"))))
             # An inner explode would add a filter that builds the shingles a second time.
             .withColumn("shingle", F.explode_outer("shingles"))
@@ -60,21 +69,44 @@ class LineSimilarity:
             .where(F.col("time") < F.col("end"))
             .withColumn("bin", F.pmod(F.hash("shingle", "sweep"), F.lit(bins)))
         )
-        minima = (
-            F.min(F.when(F.col("bin").between(first, first + self.bands - 1), F.col("time")))
+        band = F.col("band")
+        minima = {
+            first: F.min(F.when(F.col("bin") == band + first, F.col("time")))
             for first in range(0, bins, self.bands)
-        )
+        }
+
+        def bits_in(word: int) -> Column:
+            return total(
+                F.when(
+                    (F.shiftright(band + first, 6) == word) & (F.hash(minimum) < 0),
+                    _bit(band + first),
+                ).otherwise(0)
+                for first, minimum in minima.items()
+            )
+
+        words = (bits_in(word).alias(name) for word, name in enumerate(SKETCH))
+        buckets = (F.max(F.when(band == number, F.col("bucket"))) for number in range(self.bands))
         return (
-            arrivals.groupBy(*named, F.col("bin") % self.bands)
-            .agg(F.xxhash64(*minima).alias("bucket"))
+            arrivals.withColumn("band", F.col("bin") % self.bands)
+            .groupBy(*named, band)
+            .agg(F.xxhash64(*minima.values()).alias("bucket"), *words)
             .groupBy(*named)
-            .agg(F.collect_list("bucket").alias("buckets"))
+            .agg(F.array(*buckets).alias("buckets"), *(F.bit_or(w).alias(w) for w in SKETCH))
         )
 
+    def sketches_agree(self, one: str, other: str) -> Column:
+        """Whether the ``SKETCH`` columns under two aliases are as close as those of alike lines."""
+        bins = self.bands * self.rows_per_band
+        chance = (1 - self.percent / 100 + _EMPTY_BINS) / 2
+        outcomes = (math.comb(bins, n) * chance**n * (1 - chance) ** (bins - n) for n in range(bins))
+        most = sum(at_most < 1 - _SKETCH_MISS_RATE for at_most in accumulate(outcomes))
+        words = (F.col(f"{one}.{word}").bitwiseXOR(F.col(f"{other}.{word}")) for word in SKETCH)
+        return total(map(F.bit_count, words)) <= most
+
     def bitmaps(self, lines: DataFrame, key: str) -> DataFrame:
         """Per key of ``line``: a ``bitmap`` with one bit set for each shingle."""
         hashed = F.col("hash")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63))
+        bit = _bit(hashed)
         word = F.shiftrightunsigned(hashed, 6) % _BITMAP_WORDS
         bits = self._hashed(_encoded(lines, [key])).select(key, word.alias("at"), bit.alias("bit"))
         words = (
@@ -133,5 +165,9 @@ class LineSimilarity:
         return shingles.withColumn("hash", F.hash(self._shingle(units, F.col("offset"))))
 
 
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63))
+
+
 def _encoded(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.select(*keys, F.encode("line", "UTF-16BE").alias("units"))

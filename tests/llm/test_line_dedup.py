@@ -2,6 +2,7 @@
 
 import random
 from string import ascii_letters
+from unittest import mock
 
 import pytest
 
@@ -51,6 +52,23 @@ def test_a_short_line_matches_its_copy_with_another_word_inside(spark):
     assert rows_of(dedup_lines(texts(spark, docs))) == in_order(expected)
 
 
+def test_lines_that_share_a_bucket_by_chance_are_not_fetched(spark):
+    draw = random.Random(0)
+    # Made-up lines that have a quarter of their shingles in common, and one near copy.
+    start, *ends = ("".join(draw.choices(ascii_letters, k=n)) for n in [29] + [75] * 1_000)
+    docs = list(enumerate(start + end for end in [*ends, ends[0] + "!"]))
+    bitmaps, fetched = LineSimilarity.bitmaps, []
+
+    def counting(similarity, lines, key):
+        fetched.append(lines.count())
+        return bitmaps(similarity, lines, key)
+
+    with mock.patch.object(LineSimilarity, "bitmaps", counting):
+        cleaned = rows_of(dedup_lines(texts(spark, docs)))
+    assert [doc_id for doc_id, _, removed in cleaned if removed] == [1_000]
+    assert fetched[0] <= 40
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
