@@ -17,7 +17,9 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     """The rows whose key does not occur in ``unwanted``. Null keys equal each other."""
     renamed = unwanted.select(*(F.col(key).alias(f"_unwanted_{key}") for key in keys))
     same_key = [F.col(key).eqNullSafe(F.col(f"_unwanted_{key}")) for key in keys]
-    return rows.join(renamed, same_key, "left_anti")
+    # Spark moves an anti join ahead of any join that thins out the rows, and shuffles them all.
+    marked = rows.join(renamed.withColumn("_unwanted", F.lit(True)), same_key, "left")
+    return marked.where(F.isnull("_unwanted")).select(*rows.columns)
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

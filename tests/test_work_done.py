@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import without_keys
 from daybook.operators.running import running, through, time_block
+from daybook.operators.skew import split_candidates
+from tests.support import physical_plan, rows_of
 
 
 def test_a_burst_within_one_hour_is_split_and_still_summed_in_order(spark):
@@ -14,3 +17,14 @@ def test_a_burst_within_one_hour_is_split_and_still_summed_in_order(spark):
 
     counted = running(burst, ["key"], ["at"], time_block("at"), seen=through(F.sum, F.lit(1)))
     assert counted.where("seen = id + 1").count() == 36_000
+
+
+def test_rows_are_thinned_out_before_they_meet_the_keys_to_remove(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(300).selectExpr("id div 3 AS account", "id % 3 AS day")
+    unwanted = spark.range(22, 23).selectExpr("id div 3 AS account", "id % 3 AS day")
+    affected, _ = split_candidates(rows, unwanted, ["account"])
+    staying = without_keys(affected, unwanted, ["account", "day"])
+    plan = physical_plan(staying)
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+    assert rows_of(staying) == [(7, 0), (7, 2)]
