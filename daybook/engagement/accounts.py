@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions.numbers import or_zero
 from daybook.functions.times import month_start, utc_date
 from daybook.operators.day_sets import pack_days, unpack_days
+from daybook.operators.sizing import tasks_for
 from daybook.settings import CALENDAR_START
 from daybook.staging.daily import daily_totals, dated_counts, uses
 from daybook.staging.staged import Staged
@@ -65,7 +66,7 @@ def streaks(transactions: DataFrame, as_of: date) -> DataFrame:
     # Within a run, the day and its position among the account's days rise in step.
     position = F.row_number().over(Window.partitionBy("account_id").orderBy("day"))
     runs = (
-        unpack_days(day_sets.repartition("account_id"))
+        unpack_days(day_sets.repartition(tasks_for(transactions), "account_id"))
         .withColumn("run", F.date_sub("day", position))
         .groupBy("account_id", "run")
         .agg(F.min("day").alias("start"), F.max("day").alias("end"), F.count("*").alias("length"))

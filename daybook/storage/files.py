@@ -18,6 +18,10 @@ class Files:
         """Whether the path is a single file rather than a folder or nothing."""
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

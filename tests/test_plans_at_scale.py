@@ -14,7 +14,7 @@ from daybook.marts.wide import wide_table
 from daybook.sources.schemas import FEED
 from daybook.staging.daily import daily_totals, uses
 from daybook.staging.staged import stage_folder
-from tests.support import physical_plan
+from tests.support import physical_plan, write_sources
 
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
@@ -25,6 +25,14 @@ def staged(spark, settings, small_sample):
     return stage_folder(spark, small_sample)
 
 
+@pytest.fixture
+def plan_of_many_tasks(spark, tmp_path, monkeypatch):
+    """A query's plan, where the transactions have enough bytes for hundreds of tasks."""
+    monkeypatch.setattr("daybook.operators.sizing.FILE_BYTES_PER_TASK", 4)
+    folder = write_sources(tmp_path / "a b", account_transactions=[("2024-06-20", "a", "1")])
+    return lambda name: physical_plan(ready_made_queries()[name](spark, folder))
+
+
 @pytest.mark.parametrize("model", [snapshot_fact, wide_table, user_days])
 def test_dense_rows_are_never_shuffled_sorted_or_joined(staged, model):
     plan = physical_plan(model(staged, FactRules()))
@@ -76,3 +84,8 @@ def test_histories_of_instants_are_split_into_blocks(spark, staged, small_sample
     assert windows
     assert all(re.search(r"_block#|day#\d+ ASC", window) for window in windows)
     assert not SLOW_OPERATORS.search(plan)
+
+
+def test_streaks_are_unpacked_in_tasks_that_grow_in_number_with_the_input(plan_of_many_tasks):
+    by_account = r"hashpartitioning\(account_id#\d+, \d{3,}\), REPARTITION_BY_NUM"
+    assert re.search(by_account, plan_of_many_tasks("activity_streaks"))
