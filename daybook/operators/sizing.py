@@ -4,11 +4,14 @@ Spark sizes tasks by compressed bytes. Narrow rows compress so well that a task
 of them, and its hash table or sort then takes gigabytes.
 """
 
+from collections.abc import Sequence
 from statistics import fmean
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from daybook.operators.skew import SALT, Combine
 from daybook.storage.files import Files
 
 FILE_BYTES_PER_TASK = 4 * 2**20
@@ -29,3 +32,30 @@ def tasks_for(rows: DataFrame) -> int:
     size = len(paths) * fmean(Files(spark, path).size(path) for path in measured)
     needed = min(int(size / FILE_BYTES_PER_TASK) + 1, _MOST_TASKS)
     return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def fine_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    together: Sequence[str] = (),
+    **totals: tuple[Combine, Column],
+) -> DataFrame:
+    """Aggregates per key, for keys that are nearly as many as the rows.
+
+    Each total is ``(combine, value)``, and ``combine`` must also merge its own partial results.
+    Rows are dealt out before they are hashed, and a key's rows from different input splits stay
+    apart until they are summed. The result is partitioned by ``together``, a part of the keys.
+    """
+    tasks = tasks_for(rows)
+    values = (value.alias(name) for name, (_, value) in totals.items())
+    combined = [combine(F.col(name)).alias(name) for name, (combine, _) in totals.items()]
+    return (
+        rows.select(*keys, *values)
+        .withColumn(SALT, F.spark_partition_id())
+        .repartition(tasks, *keys, SALT)
+        .groupBy(*keys, SALT)
+        .agg(*combined)
+        .repartition(tasks, *(together or keys))
+        .groupBy(*keys)
+        .agg(*combined)
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.day_sets import has_repeated_days
+from daybook.operators.sizing import fine_totals
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +77,8 @@ class UniqueCombination(DataTest):
     name = "unique_combination"
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        return self._value_counts(rows).where(F.col("n_records") > 1)
+        counts = fine_totals(rows, self.columns, n_records=(F.sum, F.lit(1)))
+        return counts.where(F.col("n_records") > 1)
 
 
 class Unique(UniqueCombination):

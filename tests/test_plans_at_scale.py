@@ -89,3 +89,17 @@ def test_histories_of_instants_are_split_into_blocks(spark, staged, small_sample
 def test_streaks_are_unpacked_in_tasks_that_grow_in_number_with_the_input(plan_of_many_tasks):
     by_account = r"hashpartitioning\(account_id#\d+, \d{3,}\), REPARTITION_BY_NUM"
     assert re.search(by_account, plan_of_many_tasks("activity_streaks"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dq_unique",
+    ],
+)
+def test_no_task_hashes_a_whole_split_of_the_transactions(plan_of_many_tasks, name):
+    above_scan, scan, _ = plan_of_many_tasks(name).partition("FileScan parquet [date#")
+    scan_stage = above_scan.rpartition("Exchange ")[2]
+    assert scan
+    assert re.match(r"hashpartitioning\(.*, \d{3,}\), REPARTITION_BY_NUM", scan_stage)
+    assert "Aggregate" not in scan_stage
