@@ -12,6 +12,7 @@ from daybook.functions.rules import is_open
 from daybook.functions.times import utc_date, utc_midnight
 from daybook.operators.frames import stack
 from daybook.operators.running import Scan, after, as_of_join, before, running, through, time_block
+from daybook.operators.sizing import fine_totals
 from daybook.operators.skew import salted_lookup
 from daybook.staging.daily import dated_counts
 from daybook.staging.staged import Staged
@@ -176,10 +177,12 @@ def _counts_between_requests(transactions: DataFrame, requests: DataFrame) -> Da
     asked = requests.dropna(subset=["account_id", "status_at"]).select(
         "account_id", utc_date("status_at").alias("day"), F.lit(True).alias("is_asked")
     )
-    days = (
-        stack([dated_counts(transactions), asked])
-        .groupBy("account_id", "day")
-        .agg(F.sum("transactions").alias("transactions"), F.max("is_asked").alias("is_asked"))
+    days = fine_totals(
+        stack([dated_counts(transactions), asked]),
+        ["account_id", "day"],
+        together=["account_id"],
+        transactions=(F.sum, F.col("transactions")),
+        is_asked=(F.max, F.col("is_asked")),
     )
     history = Window.partitionBy("account_id").orderBy("day")
     earlier = F.sum("transactions").over(history.rowsBetween(Window.unboundedPreceding, -1))
