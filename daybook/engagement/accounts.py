@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from daybook.functions.numbers import or_zero
 from daybook.functions.times import month_start, utc_date
 from daybook.operators.day_sets import pack_days, unpack_days
-from daybook.operators.sizing import tasks_for
+from daybook.operators.sizing import fine_totals, tasks_for
 from daybook.settings import CALENDAR_START
-from daybook.staging.daily import daily_totals, dated_counts, uses
+from daybook.staging.daily import dated_counts, uses
 from daybook.staging.staged import Staged
 
 FUNNEL_DAYS = 60
@@ -128,9 +128,14 @@ def spikes(
         name: or_zero(F.sum(term).over(until_yesterday)) - or_zero(F.sum(term).over(until_baseline))
         for name, term in ({"sum": value} | squares).items()
     }
+    days = fine_totals(
+        dated_counts(transactions),
+        ["account_id", "day"],
+        together=["account_id"],
+        transactions=(F.sum, F.col("transactions")),
+    )
     candidates = (
-        daily_totals(dated_counts(transactions))
-        .withColumn("day_number", F.unix_date("day"))
+        days.withColumn("day_number", F.unix_date("day"))
         .withColumns(moments | {"first_day": F.min("day").over(until_yesterday)})
         .where(F.col("transactions") >= minimum)
         .where(F.datediff("day", "first_day") >= baseline_days)

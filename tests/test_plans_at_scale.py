@@ -97,6 +97,7 @@ def test_streaks_are_unpacked_in_tasks_that_grow_in_number_with_the_input(plan_o
         "dq_unique",
         "dq_unique_combination",
         "account_status_at_instant",
+        "transaction_spikes",
     ],
 )
 def test_no_task_hashes_a_whole_split_of_the_transactions(plan_of_many_tasks, name):
