@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.numbers import or_zero
+
 SALTS = 1024
 SALT = "_salt"
 MAX_HOT_KEYS = 10_000
@@ -70,13 +72,20 @@ def skewed_semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def flag_candidates(rows: DataFrame, wanted: DataFrame, key: Column | str, flag: str) -> DataFrame:
     """Set ``flag`` on every row whose key is in ``wanted``, and on some others, without a shuffle.
 
-    Only the keys' hash buckets are broadcast, so never more than ``CANDIDATE_BUCKETS`` numbers.
+    Only the keys' hash buckets are broadcast, so never more than ``CANDIDATE_BUCKETS`` rows. Each
+    key marks two of its bucket's 64 bits, so few other rows pass even if all buckets are in use.
     This thins rows out before an exact join.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(CANDIDATE_BUCKETS)).alias("_bucket")
-    buckets = wanted.select(bucket, F.lit(True).alias(flag)).distinct()
-    flagged = rows.select("*", bucket).join(F.broadcast(buckets), "_bucket", "left")
-    return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
+    hashed, one = F.xxhash64(key).alias("_hash"), F.lit(1).cast("bigint")
+    # A nullable bucket would be tested for null in a filter that derives the key once more.
+    bucket = or_zero(F.pmod("_hash", F.lit(CANDIDATE_BUCKETS))).alias("_bucket")
+    low, high = (F.call_function("shiftleft", one, F.hash("_hash", F.lit(n))) for n in range(2))
+    marks = low.bitwiseOR(high)
+    buckets = wanted.select(hashed).groupBy(bucket).agg(F.bit_or(marks).alias("_marks"))
+    placed = rows.select("*", hashed).select("*", bucket)
+    flagged = placed.join(F.broadcast(buckets), "_bucket", "left")
+    is_marked = F.isnotnull("_marks") & (F.col("_marks").bitwiseAND(marks) == marks)
+    return flagged.select(*rows.columns, is_marked.alias(flag))
 
 
 def split_candidates(
@@ -88,6 +97,14 @@ def split_candidates(
     return likely.drop("_candidate"), others.drop("_candidate")
 
 
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur again and those whose keys do not. Only hashes shuffle."""
+    hashed = rows.withColumn("_keys", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_keys").count().where(F.col("count") > 1)
+    likely, single = split_candidates(hashed, repeated, ["_keys"])
+    return likely.drop("_keys"), single.drop("_keys")
+
+
 def flag_first(
     scanned: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str
 ) -> DataFrame:

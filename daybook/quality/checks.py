@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.day_sets import has_repeated_days
 from daybook.operators.sizing import fine_totals
+from daybook.operators.skew import split_repeats
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +81,10 @@ class UniqueCombination(DataTest):
         counts = fine_totals(rows, self.columns, n_records=(F.sum, F.lit(1)))
         return counts.where(F.col("n_records") > 1)
 
+    def count_failures(self, rows: DataFrame) -> int:
+        suspects, _ = split_repeats(rows.select(*self.columns), self.columns)
+        return super().count_failures(suspects)
+
 
 class Unique(UniqueCombination):
     """Fails for each value that several rows hold. Nulls pass."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.concurrency import map_together
 from daybook.operators.frames import stack
-from daybook.operators.skew import flag_first
+from daybook.operators.skew import flag_first, split_repeats
 from daybook.settings import ACCEPTED_TYPES
 from daybook.sources.readers import Sources, StoredSources, folder_sources, loaded_at
 from daybook.sources.schemas import COLUMNS, LOADED_AT, RAW_ACCOUNT_ID
@@ -40,8 +40,9 @@ def with_reasons(raw: DataFrame, model: StagingModel) -> DataFrame:
 
     # The fault is part of the key, so that a faulty row never displaces a valid one.
     seniority = [F.asc_nulls_last(name) for name in (LOADED_AT, *COLUMNS[model.source])]
-    keyed = raw.withColumns(key | {"_fault": fault})
-    flagged = flag_first(keyed, [*key, "_fault"], seniority, "_first")
+    rivals, single = split_repeats(raw.withColumns(key | {"_fault": fault}), [*key, "_fault"])
+    ranked = flag_first(rivals, [*key, "_fault"], seniority, "_first")
+    flagged = stack([ranked, single.withColumn("_first", F.lit(True))])
     reason = F.coalesce("_fault", F.when(~F.col("_first"), "repeated_key"))
     return flagged.select(*raw.columns, reason.alias("reason"))
 

@@ -1,11 +1,17 @@
 """Jobs must not gather more than their result needs."""
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import without_keys
 from daybook.operators.running import running, through, time_block
-from daybook.operators.skew import split_candidates
-from tests.support import physical_plan, rows_of
+from daybook.operators.skew import flag_first, split_candidates
+from daybook.quality.checks import Unique
+from daybook.quality.screening import with_reasons
+from daybook.sources.readers import folder_sources
+from daybook.staging.models import STG_TRANSACTIONS
+from tests.support import physical_plan, rows_of, write_sources
 
 
 def test_a_burst_within_one_hour_is_split_and_still_summed_in_order(spark):
@@ -28,3 +34,22 @@ def test_rows_are_thinned_out_before_they_meet_the_keys_to_remove(spark, setting
     plan = physical_plan(staying)
     assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
     assert rows_of(staying) == [(7, 0), (7, 2)]
+
+
+def test_only_rows_with_a_repeated_key_are_ranked_or_counted(spark, tmp_path):
+    rows = [("2024-06-20", f"account-{n}", "1") for n in [*range(200), 7]]
+    sources = folder_sources(spark, write_sources(tmp_path, account_transactions=rows))
+    raw, test = sources[STG_TRANSACTIONS.source], Unique("account_id_hashed")
+    with mock.patch("daybook.quality.screening.flag_first", wraps=flag_first) as ranking:
+        reasons = with_reasons(raw, STG_TRANSACTIONS).groupBy("reason").count()
+        assert rows_of(reasons) == [(None, 200), ("repeated_key", 1)]
+    with mock.patch.object(test, "failures", wraps=test.failures) as counting:
+        assert test.count_failures(raw) == 1
+    assert [step.call_args.args[0].count() for step in (ranking, counting)] == [2, 2]
+
+
+def test_few_rows_are_candidates_even_if_all_buckets_are_in_use(spark, monkeypatch):
+    monkeypatch.setattr("daybook.operators.skew.CANDIDATE_BUCKETS", 25)
+    likely, others = split_candidates(spark.range(10_000), spark.range(100), ["id"])
+    assert likely.where("id < 100").count() == 100
+    assert likely.count() == 10_000 - others.count() < 500
