@@ -30,6 +30,16 @@ _WHOLE = 0
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 _ROW_GROUP_BYTES = 16 * 2**20
 
+# Spark's default, INT96, is converted, hashed and compared as bytes for every value.
+_NUMERIC_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Ids repeat on many rows. Once their dictionary is full, Parquet spells them out on every one.
+_ENCODING = {
+    "parquet.dictionary.page.size": str(8 * 2**20),
+    "parquet.size.statistics.enabled": "false",
+}
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -173,13 +183,16 @@ class Table:
         """Write rows to a new folder, and draft the next version as holding just those."""
         write = uuid4().hex
         folder = f"{self.path}/data/{write}"
+        settings = _NUMERIC_INSTANTS | _SMALL_FILES
         if partition_by:
             writer = rows.withColumn(_PART, F.expr(partition_by)).write.partitionBy(_PART)
-            with preferring(rows.sparkSession, _WRITE_UNSORTED):
-                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+            writer = writer.options(**_ENCODING).option("parquet.block.size", _ROW_GROUP_BYTES)
+            with preferring(rows.sparkSession, settings | _WRITE_UNSORTED):
+                writer.parquet(folder)
             parts = self._written_partitions(folder)
         else:
-            rows.write.parquet(folder)
+            with preferring(rows.sparkSession, settings):
+                rows.write.parquet(folder)
             parts = [_WHOLE]
         writes = {write: parts} if parts else {}
         return Version(self.version.number + 1, dict(rows.dtypes), partition_by, writes, notes)
