@@ -101,13 +101,14 @@ class Unique(UniqueCombination):
 class DailyGrain(UniqueCombination):
     """``UniqueCombination`` of a day and further keys, made cheap for dense daily tables.
 
-    It first compares row counts with packed sets of days, which shuffles one row in 32. The full
-    grouping runs only to count the failures of a table that does have some.
+    It first compares row counts with packed sets of days per hash of the keys, which shuffles one
+    narrow row in 32. The exact grouping runs only if that finds a day twice.
     """
 
     def count_failures(self, rows: DataFrame) -> int:
         day, *keys = self.columns
-        return super().count_failures(rows) if has_repeated_days(rows, keys, day) else 0
+        hashed = rows.select(day, F.xxhash64(F.struct(*keys)).alias("_keys"))
+        return super().count_failures(rows) if has_repeated_days(hashed, ["_keys"], day) else 0
 
 
 def count_failures(rows: DataFrame, tests: Sequence[DataTest]) -> dict[DataTest, int]:

@@ -4,10 +4,11 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
+from daybook.operators.day_sets import has_repeated_days
 from daybook.operators.frames import without_keys
 from daybook.operators.running import running, through, time_block
 from daybook.operators.skew import flag_first, split_candidates
-from daybook.quality.checks import Unique
+from daybook.quality.checks import DailyGrain, Unique
 from daybook.quality.screening import with_reasons
 from daybook.sources.readers import folder_sources
 from daybook.staging.models import STG_TRANSACTIONS
@@ -53,3 +54,13 @@ def test_few_rows_are_candidates_even_if_all_buckets_are_in_use(spark, monkeypat
     likely, others = split_candidates(spark.range(10_000), spark.range(100), ["id"])
     assert likely.where("id < 100").count() == 100
     assert likely.count() == 10_000 - others.count() < 500
+
+
+def test_the_daily_grain_packs_hashes_and_is_not_misled_by_equal_ones(spark):
+    # Hashing skips nulls, so these two keys have the same hash.
+    rows = spark.range(2).selectExpr(
+        "DATE '2024-06-20' AS day", "if(id = 0, 'a', NULL) AS one", "if(id = 1, 'a', NULL) AS other"
+    )
+    with mock.patch("daybook.quality.checks.has_repeated_days", wraps=has_repeated_days) as packing:
+        assert DailyGrain("day", "one", "other").count_failures(rows) == 0
+    assert [kind for _, kind in packing.call_args.args[0].dtypes] == ["date", "bigint"]
