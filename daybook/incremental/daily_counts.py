@@ -8,7 +8,7 @@ from daybook.operators.concurrency import map_together
 from daybook.sources.readers import Sources, loaded_at
 from daybook.sources.schemas import TRANSACTIONS
 from daybook.staging.models import STG_TRANSACTIONS
-from daybook.storage.scratch import materialize
+from daybook.storage.scratch import Workspace
 from daybook.storage.tables import Table, by_month
 
 _KEY = ["account_id", "transaction_date"]
@@ -45,7 +45,9 @@ class StoredDailyCounts:
         rows = STG_TRANSACTIONS.convert(
             raw, F.lit(1).alias("source_rows"), loaded_at(raw).alias("last_loaded_at")
         )
-        self.counts.merge(materialize(_add_up(rows.dropna(subset=_KEY))), _add_up, notes, _KEY)
+        usable = rows.dropna(subset=_KEY).drop(STG_TRANSACTIONS.surrogate_key)
+        with Workspace(raw.sparkSession) as work:
+            self.counts.merge(work.store(usable), _add_up, notes, _KEY)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

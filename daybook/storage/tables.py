@@ -157,13 +157,15 @@ class Table:
         """Rewrite the partitions that ``rows`` touch as ``combine`` of their old and new rows.
 
         With ``keys``, old rows that share them with no new row are copied instead of combined.
+        Rows with equal keys must belong to the same partition.
         """
         if not self.exists:
             self.append(combine(rows), notes)
             return
         touched = self.partitions_of(rows)
         stored = self.read(touched)
-        matching, *copied = split_candidates(stored, rows, keys) if keys else [stored]
+        late = self._in_stored_partitions(rows)
+        matching, *copied = split_candidates(stored, late, keys) if keys else [stored]
         merged = combine(matching.unionByName(rows))
         self.replace_partitions(stack([merged, *copied]), touched, notes)
 
@@ -179,6 +181,12 @@ class Table:
                 unused.append(folder)
         return unused
 
+    def _in_stored_partitions(self, rows: DataFrame) -> DataFrame:
+        if self.version.partition_by is None:
+            return rows
+        stored = {part for parts in self.version.writes.values() for part in parts}
+        return rows.where(F.expr(self.version.partition_by).isin(sorted(stored)))
+
     def _write(self, rows: DataFrame, partition_by: str | None, notes: dict) -> Version:
         """Write rows to a new folder, and draft the next version as holding just those."""
         write = uuid4().hex

@@ -1,6 +1,7 @@
 """Tables kept load by load must end up as a full build would leave them."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from daybook.incremental.refresh import refresh_fact, start_fact
 from daybook.incremental.upsert import StoredAccountDimension
 from daybook.marts.rules import FactRules
 from daybook.marts.stored import day_partitions
+from daybook.operators.skew import split_candidates
 from daybook.plans.models import FACT, WIDE
 from daybook.settings import AS_OF
 from daybook.sources.readers import Sources, folder_sources
@@ -172,6 +174,22 @@ def test_a_file_that_lands_out_of_order_counts_once(spark, tmp_path, job, column
     assert counts() == ([] if job is queries.snapshot_incremental_refresh else [111])
 
 
+def test_a_merge_looks_only_for_the_keys_of_months_that_are_stored(spark, tmp_path):
+    days = [("2023-12-01", datetime(2023, 12, 2)), ("2023-12-01", datetime(2024, 4, 1))]
+    days += [(f"2024-03-{day}", datetime(2024, 4, 1)) for day in range(1, 21)]
+    folder = write_sources(tmp_path, account_transactions=[(day, "a", "1", at) for day, at in days])
+    sought = []
+
+    def counting(stored, rows, keys):
+        sought.append(rows.count())
+        return split_candidates(stored, rows, keys)
+
+    with mock.patch("daybook.storage.tables.split_candidates", counting):
+        merged = queries.merge_daily_counts(spark, folder)
+    assert rows_of(merged) == defined(folder, "merge_daily_counts")
+    assert sought == [1]
+
+
 def test_rows_that_cannot_be_told_from_held_ones_are_refused(spark, tmp_path):
     def sources_in(name):
         rows = [("2024-06-20", "a", "1")]
