@@ -22,6 +22,7 @@ _DIGEST = ["digest", "check"]
 _BLANKS = " \t\v\f\r"
 _TILE_LINES = 512
 _BANDS_AT_ONCE = 5
+_CROWD_LINES, _HAND_LINES = 64, 8
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -69,8 +70,10 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         sets = DisjointSets(work)
         with_pivots = work.store(_pivot_pairs(members, bitmaps, similarity))
         sets.union(_verified(with_pivots, texts, similarity, work))
-        remaining = _remaining_pairs(members, sets, bitmaps, similarity, work)
-        sets.union(_verified(remaining, texts, similarity, work))
+        hands = _hands(members)
+        for groups in [members] if hands.isEmpty() else [hands, members]:
+            remaining = _remaining_pairs(groups, sets, bitmaps, similarity, work)
+            sets.union(_verified(remaining, texts, similarity, work))
 
         roots = sets.find(candidates, "node", "root").select(*_DIGEST, "root")
         return materialize(_all_but_first(occurrences, roots, work))
@@ -143,6 +146,17 @@ def _verified(
     return work.store(similarity.keep_alike(spelled, "line", "other"))
 
 
+def _hands(members: DataFrame) -> DataFrame:
+    """Crowded buckets, dealt into small ones.
+
+    A line with many alike ones finds some of them in its hands. It is then in their set before
+    the whole bucket is compared, and its pairs with the others are never listed.
+    """
+    hand = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / _HAND_LINES))
+    crowded = members.where(F.col("size") > _CROWD_LINES)
+    return crowded.withColumn("bucket", F.xxhash64("bucket", hand))
+
+
 def _remaining_pairs(
     members: DataFrame,
     sets: DisjointSets,

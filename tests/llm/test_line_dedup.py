@@ -69,6 +69,22 @@ def test_lines_that_share_a_bucket_by_chance_are_not_fetched(spark):
     assert fetched[0] <= 40
 
 
+def test_a_crowd_that_is_unlike_its_pivot_is_not_verified_in_all_pairs(spark):
+    base, crowd = prose(1, 60), 400
+    decoy = edited(base, *range(3, 53, 5))
+    docs = list(enumerate([decoy] * 4 + [f"{base} {n}" for n in range(crowd)]))
+    keep_alike, verified = LineSimilarity.keep_alike, []
+
+    def counting(similarity, pairs, *columns):
+        verified.append(pairs.count())
+        return keep_alike(similarity, pairs, *columns)
+
+    with mock.patch.object(LineSimilarity, "keep_alike", counting):
+        cleaned = rows_of(dedup_lines(texts(spark, docs)))
+    assert [doc_id for doc_id, _, removed in cleaned if not removed] == [0, 4]
+    assert sum(verified) < crowd * crowd // 8
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
