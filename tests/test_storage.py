@@ -56,12 +56,13 @@ def test_a_merge_leaves_the_files_of_other_partitions(spark, reopen, numbers):
 
 def test_instants_are_stored_as_numbers_and_repeated_ids_once(spark, tmp_path):
     days = spark.range(0, 400_000, 1, 1).selectExpr(
-        "md5(string(id % 40000)) AS account", "timestamp_micros(1) AS created_at"
+        "md5(string(id div 10)) AS account", "timestamp_micros(1) AS created_at"
     )
     Table(spark, str(tmp_path), "length(account)").replace(days)
     [file] = tmp_path.rglob("*.parquet")
-    assert pq.read_metadata(file).schema.column(1).physical_type == "INT64"
-    assert file.stat().st_size < 2_000_000
+    stored = pq.read_metadata(file).row_group(0)
+    assert (stored.num_rows, stored.column(1).physical_type) == (400_000, "INT64")
+    assert stored.column(0).total_uncompressed_size < 2_000_000
 
 
 def test_a_second_writer_cannot_undo_the_first(reopen, numbers):
