@@ -4,9 +4,12 @@ Distinct lines are banded by MinHash. Short sketches tell which of them share a
 alone, before any text is moved. The other lines of a bucket are verified against one pivot, and
 union-find joins those that are alike. Only lines that are then still outside their pivot's set
 are compared with the rest of their bucket, so a large group of near copies costs one comparison
-per line and no bucket is capped. Each set keeps its first line.
+per line and no bucket is capped. Pairs are listed for small buckets only; crowded ones are
+verified where their lines meet. Each set keeps its first line.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +23,10 @@ from daybook.storage.scratch import Workspace, materialize, sized_for
 # The two halves of a line's 128-bit hash.
 _DIGEST = ["digest", "check"]
 _BLANKS = " \t\v\f\r"
-_TILE_LINES = 512
+_TILE = ["bucket", "rows", "columns"]
+_TILE_LINES, _TILE_CHARS = 512, 2**18
 _BANDS_AT_ONCE = 5
-_CROWD_LINES, _HAND_LINES = 64, 8
+_CROWD_LINES, _HAND_LINES, _HAND_GROWTH = 64, 8, 64
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -70,10 +74,12 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         sets = DisjointSets(work)
         with_pivots = work.store(_pivot_pairs(members, bitmaps, similarity))
         sets.union(_verified(with_pivots, texts, similarity, work))
-        hands = _hands(members)
-        for groups in [members] if hands.isEmpty() else [hands, members]:
-            remaining = _remaining_pairs(groups, sets, bitmaps, similarity, work)
-            sets.union(_verified(remaining, texts, similarity, work))
+        small = stack([members.where(F.col("size") <= _CROWD_LINES), _hands(members)])
+        remaining = _remaining_pairs(_unsettled(small, sets, work), bitmaps, similarity, work)
+        sets.union(_verified(remaining, texts, similarity, work))
+        for crowds in _crowds(members, work):
+            described = _unsettled(crowds, sets, work).join(bitmaps, "node").join(texts, "node")
+            sets.union(_links_in_tiles(work.store(described), similarity, work))
 
         roots = sets.find(candidates, "node", "root").select(*_DIGEST, "root")
         return materialize(_all_but_first(occurrences, roots, work))
@@ -146,59 +152,100 @@ def _verified(
     return work.store(similarity.keep_alike(spelled, "line", "other"))
 
 
-def _hands(members: DataFrame) -> DataFrame:
-    """Crowded buckets, dealt into small ones.
+def _hands(members: DataFrame, scale: int = 1) -> DataFrame:
+    """Crowded buckets, dealt into small ones. ``scale`` multiplies both sizes.
 
     A line with many alike ones finds some of them in its hands. It is then in their set before
     the whole bucket is compared, and its pairs with the others are never listed.
     """
-    hand = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / _HAND_LINES))
-    crowded = members.where(F.col("size") > _CROWD_LINES)
+    hand = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / (_HAND_LINES * scale)))
+    crowded = members.where(F.col("size") > _CROWD_LINES * scale)
     return crowded.withColumn("bucket", F.xxhash64("bucket", hand))
 
 
-def _remaining_pairs(
-    members: DataFrame,
-    sets: DisjointSets,
-    bitmaps: DataFrame,
-    similarity: LineSimilarity,
-    work: Workspace,
-) -> DataFrame:
-    """The pairs of a bucket that could still unite two sets.
+def _crowds(members: DataFrame, work: Workspace) -> Iterator[DataFrame]:
+    """The crowded buckets in ever larger hands, and at last whole.
 
-    One of the two is a stray, a line outside the pivot's set. Strays meet the other lines in tiles
-    of bounded size, where their bitmaps rule out nearly all pairs before any is emitted.
+    Those of one pivot are merged, or near copies would meet again in every band.
     """
+    crowded = members.where(F.col("size") > _CROWD_LINES)
+    if crowded.isEmpty():
+        return
+    merged = work.store(crowded.select("pivot", "node").distinct())
+    sizes, largest = work.store_measuring(
+        merged.groupBy("pivot").agg(F.count("*").alias("size")), F.max("size")
+    )
+    crowds = merged.join(sizes, "pivot").withColumn("bucket", F.col("pivot")).transform(work.store)
+    scale = _HAND_GROWTH
+    while largest > _CROWD_LINES * scale:
+        yield _hands(crowds, scale)
+        scale *= _HAND_GROWTH
+    yield crowds
+
+
+def _unsettled(members: DataFrame, sets: DisjointSets, work: Workspace) -> DataFrame:
+    """The lines of buckets that hold several sets. A ``stray`` is outside the pivot's set."""
     unpaired = members.where("size > 2 AND node != pivot").select("bucket", "node", "pivot")
     rooted = sets.find(sets.find(unpaired, "pivot", "pivot"), "node", "root")
     lines = work.store(rooted.withColumn("stray", F.col("root") != F.col("pivot")).drop("pivot"))
-    counts = lines.groupBy("bucket").agg(
-        F.ceil(F.count_if("stray") / _TILE_LINES).alias("rows"),
-        F.ceil(F.count("*") / _TILE_LINES).alias("columns"),
-        (F.min("root") != F.max("root")).alias("open"),
-    )
-    unsettled = work.store(lines.join(work.store(counts.where("open")), "bucket"))
-    mapped = work.store(unsettled.join(bitmaps, "node"))
+    buckets = lines.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("open"))
+    return lines.join(work.store(buckets.where("open")), "bucket", "left_semi")
 
-    def tiled(side: DataFrame, own: str, across: str, name: str) -> DataFrame:
-        return side.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across),
-            *("node", "root", "stray", "bitmap"),
-        ).alias(name)
-
-    strays = tiled(mapped.where("stray"), "rows", "columns", "one")
-    others = tiled(mapped, "columns", "rows", "other")
+
+def _may_unite(similarity: LineSimilarity) -> Column:
+    """Whether ``one``, a stray, and ``other`` are in two sets and their bitmaps allow a link."""
+    are_apart = F.expr("NOT other.stray OR one.root < other.root")
+    return are_apart & similarity.may_be_alike(F.col("one.bitmap"), F.col("other.bitmap"))
+
+
+def _remaining_pairs(
+    unsettled: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity, work: Workspace
+) -> DataFrame:
+    """The pairs of a small bucket that could still unite two sets."""
+    mapped = work.store(unsettled.join(bitmaps, "node"))
+    strays, others = mapped.where("stray").alias("one"), mapped.alias("other")
     return (
-        strays.join(others, ["bucket", "rows", "columns"])
-        .where("NOT other.stray OR one.root < other.root")
-        .where(similarity.may_be_alike(F.col("one.bitmap"), F.col("other.bitmap")))
+        strays.join(others, "bucket")
+        .where(_may_unite(similarity))
         .select(F.greatest("one.node", "other.node"), F.least("one.node", "other.node"))
         .distinct()
     )
 
 
+def _links_in_tiles(unsettled: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """The links between the sets of buckets of any size, from each ``line`` and its ``bitmap``.
+
+    Strays meet the other lines in tiles of bounded size. A line's shingles are built once per
+    tile, after the shuffle, so a pair that narrowly misses moves no text and shingles none.
+    """
+
+    def tiles_for(counted: Column) -> Column:
+        chars = F.sum(F.when(counted, F.length("line")))
+        return F.ceil(F.greatest(F.count_if(counted) / _TILE_LINES, chars / _TILE_CHARS))
+
+    counts = unsettled.groupBy("bucket").agg(
+        tiles_for(F.col("stray")).alias("rows"), tiles_for(F.lit(True)).alias("columns")
+    )
+    lines = work.store(unsettled.join(work.store(counts), "bucket"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, own: str, across: str, name: str) -> DataFrame:
+        return (
+            side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+            .repartition(partitions, *_TILE)
+            .sortWithinPartitions(*_TILE)
+            .withColumn("shingles", similarity.shingle_set("line"))
+            .alias(name)
+        )
+
+    strays = tiled(lines.where("stray"), "rows", "columns", "one")
+    others = tiled(lines, "columns", "rows", "other")
+    are_alike = similarity.sets_alike(F.col("one.shingles"), F.col("other.shingles"))
+    links = strays.join(others.hint("merge"), _TILE).where(_may_unite(similarity) & are_alike)
+    return work.store(links.select("one.root", "other.root").toDF("node", "neighbour"))
+
+
 def _all_but_first(occurrences: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
     def unless_linked(name: str) -> Column:
         return F.when(F.isnull("root"), F.col(name)).alias(name)

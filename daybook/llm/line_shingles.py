@@ -141,6 +141,16 @@ class LineSimilarity:
         is_alike = is_clear | suffices_for(F.size(F.array_union(line, other)))
         return compared.where(is_alike).select(*rest)
 
+    def shingle_set(self, line: str) -> Column:
+        """The distinct shingles of a line, for one that is compared with many others."""
+        return F.array_distinct(self._shingles(F.encode(line, "UTF-16BE")))
+
+    def sets_alike(self, shingles: Column, other: Column) -> Column:
+        """Whether two lines are alike, given the ``shingle_set`` of each."""
+        common = F.size(F.array_intersect(shingles, other)).cast("bigint")
+        sizes = F.size(shingles).cast("bigint") + F.size(other)
+        return (100 + self.percent) * common >= self.percent * sizes
+
     def _positions(self) -> Column:
         return F.greatest(F.length("units") / _UNIT_BYTES - self.shingle_chars + 1, F.lit(1))
 

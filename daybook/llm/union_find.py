@@ -7,6 +7,7 @@ execution can split the lookups of a root that holds a large share of all nodes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import stack
 from daybook.storage.scratch import Workspace, sized_for
 
 
@@ -19,39 +20,53 @@ class DisjointSets:
 
     def find(self, rows: DataFrame, node: str, root: str) -> DataFrame:
         """Set the column ``root`` to the name of the set that holds the column ``node``."""
-        if self._forest is None:
-            return rows.withColumn(root, F.col(node))
-        parents = self._forest.select(F.col("node").alias(node), F.col("parent").alias("_found"))
-        found = rows.join(parents, node, "left")
-        return found.withColumn(root, F.coalesce("_found", node)).drop("_found")
+        return _look_up(rows, self._forest, node, root)
 
     def union(self, links: DataFrame) -> None:
         """Unite the two sets of every ``node, neighbour`` link.
 
         Each root hooks under the smallest root that it is linked with. Any two passes at least
-        halve the sets that still have links.
+        halve the sets that still have links. A pass handles only roots; the nodes below them
+        learn their new root once, at the end.
         """
-        links, pending = self._work.store_measuring(self._between_roots(links), F.count("*"))
+        levels = [] if self._forest is None else [self._forest]
+        apart = _between_roots(links, self._forest)
+        links, pending = self._work.store_measuring(apart, F.count("*"))
         while pending:
             lowest = links.groupBy("node").agg(F.min("neighbour").alias("parent"))
-            hooks = sized_for(lowest, pending)
-            self._compress(hooks if self._forest is None else self._forest.union(hooks))
-            still_apart = sized_for(self._between_roots(links), pending)
-            links, pending = self._work.store_measuring(still_apart, F.count("*"))
-
-    def _between_roots(self, links: DataFrame) -> DataFrame:
-        ends = ("node", "neighbour")
-        for end in ends:
-            links = self.find(links, end, end)
-        apart = links.where(F.col("node") != F.col("neighbour"))
-        return apart.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
-
-    def _compress(self, forest: DataFrame) -> None:
-        """Halve all paths until every node points at its root."""
-        self._forest, moved = self._work.store(forest), True
+            levels.append(self._compressed(sized_for(lowest, pending)))
+            apart = sized_for(_between_roots(links, levels[-1]), pending)
+            links, pending = self._work.store_measuring(apart, F.count("*"))
+        self._forest = levels.pop() if levels else None
+        for level in reversed(levels):
+            rooted = self.find(level, "parent", "parent")
+            self._forest = self._work.store(stack([self._forest, rooted]))
+
+    def _compressed(self, hooks: DataFrame) -> DataFrame:
+        """Halve all paths until every node points at its root. Those that do are left alone."""
+        climbing, arrived, moved = self._work.store(hooks), [], True
+        has_moved = F.col("above") != F.col("parent")
         while moved:
             halved, moved = self._work.store_measuring(
-                self.find(self._forest, "parent", "above"),
-                F.count_if(F.col("above") != F.col("parent")),
+                _look_up(climbing, stack([climbing, *arrived]), "parent", "above"),
+                F.count_if(has_moved),
             )
-            self._forest = halved.select("node", F.col("above").alias("parent"))
+            arrived.append(halved.where(~has_moved).select("node", "parent"))
+            climbing = halved.where(has_moved).select("node", F.col("above").alias("parent"))
+        return stack(arrived)
+
+
+def _look_up(rows: DataFrame, forest: DataFrame | None, node: str, root: str) -> DataFrame:
+    if forest is None:
+        return rows.withColumn(root, F.col(node))
+    parents = forest.select(F.col("node").alias(node), F.col("parent").alias("_found"))
+    found = rows.join(parents, node, "left")
+    return found.withColumn(root, F.coalesce("_found", node)).drop("_found")
+
+
+def _between_roots(links: DataFrame, forest: DataFrame | None) -> DataFrame:
+    ends = ("node", "neighbour")
+    for end in ends:
+        links = _look_up(links, forest, end, end)
+    apart = links.where(F.col("node") != F.col("neighbour"))
+    return apart.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()

@@ -85,6 +85,26 @@ def test_a_crowd_that_is_unlike_its_pivot_is_not_verified_in_all_pairs(spark):
     assert sum(verified) < crowd * crowd // 8
 
 
+def test_near_misses_in_a_crowd_are_not_listed_and_its_rare_links_are_found(spark, monkeypatch):
+    monkeypatch.setattr("daybook.llm.line_dedup._TILE_LINES", 128)
+    monkeypatch.setattr("daybook.llm.line_dedup._HAND_GROWTH", 8, raising=False)
+    draw, crowd, strays = random.Random(0), 600, 60
+    # Made-up lines. The strays are 79% alike to the crowd, and only a bridge ties the first to it.
+    base, *tails = ("".join(draw.choices(ascii_letters, k=n)) for n in [84] + [21] * strays)
+    copies = [f"{base}{n:03}" for n in range(crowd)]
+    lines = [*[base] * 4, *copies, base + tails[0][:10], *(base + tail for tail in tails)]
+    keep_alike, listed = LineSimilarity.keep_alike, []
+
+    def counting(similarity, pairs, *columns):
+        listed.append(pairs.count())
+        return keep_alike(similarity, pairs, *columns)
+
+    with mock.patch.object(LineSimilarity, "keep_alike", counting):
+        cleaned = rows_of(dedup_lines(texts(spark, list(enumerate(lines)))))
+    assert [text for _, text, _ in cleaned if text] == [base, *(base + tail for tail in tails[1:])]
+    assert sum(listed) < crowd * strays // 4
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
