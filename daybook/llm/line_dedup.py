@@ -18,6 +18,7 @@ from daybook.llm.line_shingles import SKETCH, LineSimilarity
 from daybook.llm.union_find import DisjointSets
 from daybook.operators.frames import stack
 from daybook.operators.skew import flag_candidates
+from daybook.session import preferring
 from daybook.storage.scratch import Workspace, materialize, sized_for
 
 # The two halves of a line's 128-bit hash.
@@ -28,6 +29,9 @@ _TILE_LINES, _TILE_CHARS = 512, 2**18
 _BANDS_AT_ONCE = 5
 _CROWD_LINES, _HAND_LINES, _HAND_GROWTH = 64, 8, 64
 
+# The bands of a line take far more memory than its text, by which Spark would size the tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and count them in ``n_removed_lines``.
@@ -100,7 +104,8 @@ def _signed(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> Da
     to their original than to each other.
     """
     node = F.monotonically_increasing_id() - F.shiftleft(F.ceil(F.log2("copies")), 56)
-    return work.store(similarity.sign(lines, _DIGEST).withColumn("node", node))
+    with preferring(lines.sparkSession, _SMALL_TASKS):
+        return work.store(similarity.sign(lines, _DIGEST).withColumn("node", node))
 
 
 def _shared_buckets(distinct: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:

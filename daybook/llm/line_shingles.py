@@ -54,12 +54,12 @@ class LineSimilarity:
     def sign(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per key of ``line``: its ``copies``, and ``buckets`` and ``SKETCH`` from all shingles."""
         bins, named = self.bands * self.rows_per_band, [*keys, "copies"]
-        distinct = lines.groupBy(*keys, "line").agg(F.count("*").alias("copies"))
-        # Once lines are dealt out by key, their far more numerous bands need no shuffle.
-        partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Once lines are grouped by key alone, their far more numerous bands need no shuffle.
+        distinct = lines.groupBy(*keys).agg(
+            F.count("*").alias("copies"), F.first("line").alias("line")
+        )
         arrivals = (
-            _encoded(distinct.repartition(partitions, *keys), named)
-            .withColumn("shingles", F.array_distinct(self._shingles(F.col("units"))))
+            distinct.select(*named, self.shingle_set("line").alias("shingles"))
             # A nullable end would be tested before the shuffle, on shingles built just for that.
             .withColumn("end", or_zero(_ARRIVALS_PER_BIN * bins / F.size("shingles")))
             .withColumn("sweep", F.explode(F.sequence(F.lit(0), F.col("end").cast("int"))))

@@ -10,7 +10,7 @@ from daybook.llm.line_dedup import dedup_lines
 from daybook.llm.line_shingles import LineSimilarity
 from tests.llm import plain
 from tests.llm.samples import BLANK_TEXTS, edited, prose, texts
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("size", [5, 10])
@@ -105,6 +105,13 @@ def test_near_misses_in_a_crowd_are_not_listed_and_its_rare_links_are_found(spar
     assert sum(listed) < crowd * strays // 4
 
 
+def test_signing_shuffles_the_lines_once(spark):
+    lines = frame(spark, "digest bigint, line string", [(1, "one"), (1, "one"), (2, "two")])
+    signed = LineSimilarity().sign(lines, ["digest"])
+    assert physical_plan(signed).count("Exchange hashpartitioning") == 1
+    assert rows_of(signed.select("digest", "copies")) == [(1, 2), (2, 1)]
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
