@@ -4,23 +4,25 @@ Spark sizes tasks by compressed bytes. Narrow rows compress so well that a task
 of them, and its hash table or sort then takes gigabytes.
 """
 
+import re
 from collections.abc import Sequence
 from statistics import fmean
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import SALT, Combine
 from daybook.storage.files import Files
 
 FILE_BYTES_PER_TASK = 4 * 2**20
+FILE_ROWS_PER_TASK = 250_000
 _MOST_TASKS = 10_000
 _MEASURED_FILES = 100
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """A partition count that grows with the files behind ``rows``, whose size is estimated.
+    """A partition count that grows with the estimated bytes and rows of the files behind ``rows``.
 
     The session's count holds for rows without files, and wherever it exceeds ``_MOST_TASKS``.
     """
@@ -30,8 +32,15 @@ def tasks_for(rows: DataFrame) -> int:
         return configured
     measured = paths[:: len(paths) // _MEASURED_FILES + 1]
     size = len(paths) * fmean(Files(spark, path).size(path) for path in measured)
-    needed = min(int(size / FILE_BYTES_PER_TASK) + 1, _MOST_TASKS)
-    return max(needed, spark.sparkContext.defaultParallelism)
+    count = len(paths) * _parquet_rows(spark, measured) / len(measured)
+    needed = int(max(size / FILE_BYTES_PER_TASK, count / FILE_ROWS_PER_TASK)) + 1
+    return max(min(needed, _MOST_TASKS), spark.sparkContext.defaultParallelism)
+
+
+def _parquet_rows(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The rows of the Parquet files among ``paths``, which their footers tell."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", p) for p in paths if p.endswith(".parquet")]
+    return spark.read.schema("_absent int").parquet(*literal).count() if literal else 0
 
 
 def fine_totals(

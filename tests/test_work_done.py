@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from daybook.operators.day_sets import has_repeated_days
 from daybook.operators.frames import without_keys
 from daybook.operators.running import running, through, time_block
+from daybook.operators.sizing import tasks_for
 from daybook.operators.skew import flag_first, split_candidates
 from daybook.quality.checks import DailyGrain, Unique
 from daybook.quality.screening import with_reasons
@@ -64,3 +65,9 @@ def test_the_daily_grain_packs_hashes_and_is_not_misled_by_equal_ones(spark):
     with mock.patch("daybook.quality.checks.has_repeated_days", wraps=has_repeated_days) as packing:
         assert DailyGrain("day", "one", "other").count_failures(rows) == 0
     assert [kind for _, kind in packing.call_args.args[0].dtypes] == ["date", "bigint"]
+
+
+def test_rows_that_compress_well_still_get_more_tasks(spark, tmp_path):
+    wanted = 2 * spark.sparkContext.defaultParallelism
+    spark.range(250_000 * wanted).selectExpr("id % 2 AS key").write.parquet(f"{tmp_path}/a [b]")
+    assert tasks_for(spark.read.parquet(f"{tmp_path}/*")) >= wanted
