@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.numbers import or_zero
 from daybook.llm.columns import DOCUMENT, attach, document_key
 from daybook.llm.line_shingles import SKETCH, LineSimilarity
 from daybook.llm.union_find import DisjointSets
@@ -117,6 +118,8 @@ def _shared_buckets(distinct: DataFrame, similarity: LineSimilarity, work: Works
     def matched_in(first_band: int) -> DataFrame:
         buckets = F.slice("buckets", first_band + 1, _BANDS_AT_ONCE)
         placed = distinct.select("node", *SKETCH, F.explode(buckets).alias("bucket"))
+        # With a key that needs no null filter, both sides get one plan and share its shuffle.
+        placed = placed.withColumn("bucket", or_zero("bucket"))
         is_mate = F.expr("one.bucket = other.bucket AND one.node != other.node")
         is_match = is_mate & similarity.sketches_agree("one", "other")
         found = placed.alias("one").join(placed.alias("other").hint("merge"), is_match, "left_semi")

@@ -8,6 +8,7 @@ import pytest
 
 from daybook.llm.line_dedup import dedup_lines
 from daybook.llm.line_shingles import LineSimilarity
+from daybook.storage.scratch import Workspace
 from tests.llm import plain
 from tests.llm.samples import BLANK_TEXTS, edited, prose, texts
 from tests.support import frame, in_order, physical_plan, rows_of
@@ -112,6 +113,22 @@ def test_signing_shuffles_the_lines_once(spark):
     assert rows_of(signed.select("digest", "copies")) == [(1, 2), (2, 1)]
 
 
+def test_both_sides_of_the_search_in_buckets_share_one_shuffle(spark):
+    store, searches = Workspace.store, []
+
+    def explaining(work, rows):
+        if rows.columns == ["bucket", "node"]:
+            rows.collect()
+            searches.append(physical_plan(rows).partition("== Initial Plan ==")[0])
+        return store(work, rows)
+
+    line = prose(1, 60)
+    with mock.patch.object(Workspace, "store", explaining):
+        cleaned = rows_of(dedup_lines(texts(spark, [(0, line), (1, line + "!")])))
+    assert cleaned == [(0, line, 0), (1, "", 1)]
+    assert [plan.count("ReusedExchange") for plan in searches] == [1] * 4
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     schema = "doc_id bigint, text string, removed string, n_removed_lines int"
     rows = [(None, "one\nnew", "a", 9), (1, "one\ntwo", None, 9), (1, "one\ntwo", None, 9)]
