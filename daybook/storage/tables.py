@@ -40,6 +40,13 @@ _ENCODING = {
 }
 _SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
+# Minima and maxima cost two comparisons per value. They let readers skip days, while a row group
+# of unordered ids is skipped by its dictionary.
+_STATISTICS = "parquet.column.statistics.enabled"
+
+# A dictionary costs a lookup per value, and repeated numbers compress as well without one.
+_DICTIONARY = "parquet.enable.dictionary"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -195,6 +202,8 @@ class Table:
         if partition_by:
             writer = rows.withColumn(_PART, F.expr(partition_by)).write.partitionBy(_PART)
             writer = writer.options(**_ENCODING).option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer = writer.options(**_only_for(rows, "date", _STATISTICS))
+            writer = writer.options(**_only_for(rows, "string", _DICTIONARY))
             with preferring(rows.sparkSession, settings | _WRITE_UNSORTED):
                 writer.parquet(folder)
             parts = self._written_partitions(folder)
@@ -241,6 +250,11 @@ def table_in(
     return Table(spark, f"{target or scratch_folder(spark)}/{name}", partition_by)
 
 
+def _only_for(rows: DataFrame, kind: str, feature: str) -> dict[str, str]:
+    """Writer options that switch a Parquet feature off for the columns of all other types."""
+    return {f"{feature}#{name}": "false" for name, other in rows.dtypes if other != kind}
+
+
 def _no_rows_sql(version: Version) -> str:
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
     return f"SELECT {', '.join(nulls)} WHERE false"

@@ -65,6 +65,20 @@ def test_instants_are_stored_as_numbers_and_repeated_ids_once(spark, tmp_path):
     assert stored.column(0).total_uncompressed_size < 2_000_000
 
 
+def test_only_days_have_statistics_and_filters_still_find_every_row(spark, tmp_path):
+    days = spark.range(0, 60_000, 1, 1).selectExpr(
+        "date_add(DATE '2024-01-01', int(id % 30)) AS day",
+        "if(id < 25000, NULL, string(id div 30)) AS account",
+        "nullif(id % 3, 0) AS amount",
+    )
+    table = Table(spark, str(tmp_path), "year(day)").replace(days)
+    [file] = tmp_path.rglob("*.parquet")
+    columns = [pq.read_metadata(file).row_group(0).column(at) for at in range(3)]
+    assert [c.is_stats_set and c.statistics.has_min_max for c in columns] == [True, False, False]
+    wanted = {"account IS NULL": 25_000, "account = '1999'": 30, "amount > 1": 20_000}
+    assert {test: table.where(test).count() for test in wanted} == wanted
+
+
 def test_a_second_writer_cannot_undo_the_first(reopen, numbers):
     first, second = reopen(), reopen()
     first.append(numbers(1))
