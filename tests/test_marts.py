@@ -3,10 +3,12 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.marts import fact
 from daybook.marts.dimensions import TOTAL, account_dimension, user_dimension
+from daybook.marts.queries import accounts_daily_exact
 from daybook.marts.rules import FactRules
 from daybook.staging.staged import stage_folder
 from tests.support import at, rows_of, write_sources
@@ -121,3 +123,19 @@ def test_user_dimension(staged):
         ("u2", at("2023-12-30"), 2, 1, 0),
         ("u3", None, 1, 1, 0),
     ]
+
+
+def test_the_wide_table_keeps_dictionaries_for_its_texts_alone(spark, tmp_path):
+    sources = write_sources(
+        tmp_path / "sources",
+        account_created=[("a", "u", "uk_retail", "2024-06-01")],
+        account_transactions=[("2024-06-02", "a", "3")],
+    )
+    wide = accounts_daily_exact(spark, sources, target=str(tmp_path / "target"))
+    [file] = (tmp_path / "target").rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    encoded = [column["path_in_schema"] for column in columns if column["has_dictionary_page"]]
+    assert encoded == ["account_type", "account_id", "user_id"]
+    assert rows_of(wide.where(fact.ACTIVE).select("date_day", fact.ROLLING)) == [
+        (date(2024, 6, day), 3) for day in range(2, 9)
+    ]
