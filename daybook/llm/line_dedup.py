@@ -18,6 +18,7 @@ from daybook.llm.columns import DOCUMENT, attach, document_key
 from daybook.llm.line_shingles import SKETCH, LineSimilarity
 from daybook.llm.union_find import DisjointSets
 from daybook.operators.frames import stack
+from daybook.operators.sizing import tasks_for
 from daybook.operators.skew import flag_candidates
 from daybook.session import preferring
 from daybook.storage.scratch import Workspace, materialize, sized_for
@@ -31,7 +32,13 @@ _BANDS_AT_ONCE = 5
 _CROWD_LINES, _HAND_LINES, _HAND_GROWTH = 64, 8, 64
 
 # The bands of a line take far more memory than its text, by which Spark would size the tasks.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+_TASK_COUNTS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+)
+
+# Every shingle looks up a band of its line, which is cheapest while a task's bands fit this map.
+_FAST_LOOKUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -105,7 +112,9 @@ def _signed(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> Da
     to their original than to each other.
     """
     node = F.monotonically_increasing_id() - F.shiftleft(F.ceil(F.log2("copies")), 56)
-    with preferring(lines.sparkSession, _SMALL_TASKS):
+    spark = lines.sparkSession
+    tasks = max(tasks_for(lines), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with preferring(spark, _FAST_LOOKUPS | dict.fromkeys(_TASK_COUNTS, str(tasks))):
         return work.store(similarity.sign(lines, _DIGEST).withColumn("node", node))
 
 

@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import or_zero
-from daybook.llm.columns import total, unit_draw
+from daybook.functions.numbers import or_zero, whole_quotient
+from daybook.llm.columns import total
 
 _UNIT_BYTES = 2
 
@@ -23,6 +23,11 @@ _UNIT_BYTES = 2
 # the 2% of bins that are still empty, which costs two lines under 0.01 of their agreement.
 _ARRIVALS_PER_BIN, _MOST_BINS = 4, 128
 
+# A time is a whole number: the sweep, and below it the moment within the sweep. The bits above
+# it are free for a tag, the row of its bin within the band.
+_SWEEP_BITS, _TIME_BITS = 46, 56
+_NEVER = 1 << _TIME_BITS
+
 # A sketch has one bit for each bin. Its test allows for the empty bins, and by the binomial law
 # loses this share of the pairs that lie exactly on the threshold.
 SKETCH = ("sketch_0", "sketch_1")
@@ -53,43 +58,37 @@ class LineSimilarity:
 
     def sign(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per key of ``line``: its ``copies``, and ``buckets`` and ``SKETCH`` from all shingles."""
-        bins, named = self.bands * self.rows_per_band, [*keys, "copies"]
+        named = [*keys, "copies"]
         # Once lines are grouped by key alone, their far more numerous bands need no shuffle.
         distinct = lines.groupBy(*keys).agg(
             F.count("*").alias("copies"), F.first("line").alias("line")
         )
-        arrivals = (
-            distinct.select(*named, self.shingle_set("line").alias("shingles"))
-            # A nullable end would be tested before the shuffle, on shingles built just for that.
-            .withColumn("end", or_zero(_ARRIVALS_PER_BIN * bins / F.size("shingles")))
-            .withColumn("sweep", F.explode(F.sequence(F.lit(0), F.col("end").cast("int"))))
-            # An inner explode would add a filter that builds the shingles a second time.
-            .withColumn("shingle", F.explode_outer("shingles"))
-            .withColumn("time", F.col("sweep") + unit_draw(F.col("shingle"), F.col("sweep")))
-            .where(F.col("time") < F.col("end"))
-            .withColumn("bin", F.pmod(F.hash("shingle", "sweep"), F.lit(bins)))
+        band, tag = F.col("band"), F.shiftleft(whole_quotient(F.col("bin"), self.bands), _TIME_BITS)
+        arrivals = self._arrivals(distinct, named).withColumns(
+            {"band": F.col("bin") % self.bands, "tagged": tag.bitwiseOR(F.col("time"))}
         )
-        band = F.col("band")
+        # With their tag cancelled, a row's arrivals are the smallest of the band, so no arrival is
+        # tested for its row.
         minima = {
-            first: F.min(F.when(F.col("bin") == band + first, F.col("time")))
-            for first in range(0, bins, self.bands)
+            row * self.bands: F.min(F.col("tagged").bitwiseXOR(row << _TIME_BITS))
+            for row in range(self.rows_per_band)
         }
+        times = {first: F.least(minimum, F.lit(_NEVER)) for first, minimum in minima.items()}
 
         def bits_in(word: int) -> Column:
             return total(
                 F.when(
-                    (F.shiftright(band + first, 6) == word) & (F.hash(minimum) < 0),
-                    _bit(band + first),
+                    F.shiftright(band + first, 6) == word,
+                    F.call_function("shiftleft", time.bitwiseAND(1), band + first),
                 ).otherwise(0)
-                for first, minimum in minima.items()
+                for first, time in times.items()
             )
 
         words = (bits_in(word).alias(name) for word, name in enumerate(SKETCH))
         buckets = (F.max(F.when(band == number, F.col("bucket"))) for number in range(self.bands))
         return (
-            arrivals.withColumn("band", F.col("bin") % self.bands)
-            .groupBy(*named, band)
-            .agg(F.xxhash64(*minima.values()).alias("bucket"), *words)
+            arrivals.groupBy(*named, band)
+            .agg(F.xxhash64(*times.values()).alias("bucket"), *words)
             .groupBy(*named)
             .agg(F.array(*buckets).alias("buckets"), *(F.bit_or(w).alias(w) for w in SKETCH))
         )
@@ -151,6 +150,24 @@ class LineSimilarity:
         sizes = F.size(shingles).cast("bigint") + F.size(other)
         return (100 + self.percent) * common >= self.percent * sizes
 
+    def _arrivals(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``bin`` and ``time`` of each distinct shingle of ``line`` in each of its sweeps."""
+        bins, sweep = self.bands * self.rows_per_band, F.col("sweep")
+        end = ((_ARRIVALS_PER_BIN * bins << _SWEEP_BITS) / F.size("shingles")).cast("bigint")
+        moment = F.shiftrightunsigned(F.xxhash64("shingle", sweep), 64 - _SWEEP_BITS)
+        return (
+            lines.select(*keys, self.shingle_set("line").alias("shingles"))
+            # A nullable end would be tested before the shuffle, on shingles built just for that.
+            .withColumn("end", or_zero(end))
+            .withColumn("last", F.shiftright("end", _SWEEP_BITS).cast("int"))
+            .withColumn("sweep", F.explode(F.sequence(F.lit(0), "last")))
+            # An inner explode would add a filter that builds the shingles a second time.
+            .withColumn("shingle", F.explode_outer("shingles"))
+            .withColumn("time", F.shiftleft(sweep.cast("bigint"), _SWEEP_BITS).bitwiseOR(moment))
+            .where(F.col("time") < F.col("end"))
+            .withColumn("bin", F.pmod(F.hash("shingle", sweep), F.lit(bins)))
+        )
+
     def _positions(self) -> Column:
         return F.greatest(F.length("units") / _UNIT_BYTES - self.shingle_chars + 1, F.lit(1))
 

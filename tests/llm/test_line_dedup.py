@@ -1,6 +1,7 @@
 """The lines that stay are those that a comparison of all pairs would keep."""
 
 import random
+import re
 from string import ascii_letters
 from unittest import mock
 
@@ -113,6 +114,32 @@ def test_signing_shuffles_the_lines_once(spark):
     assert rows_of(signed.select("digest", "copies")) == [(1, 2), (2, 1)]
 
 
+def test_signing_takes_minima_without_testing_each_shingle_for_its_bin(spark):
+    rows = [(1, "ab " * 3), (2, "ab " * 900), (3, "cd " * 3)]
+    signed = LineSimilarity().sign(frame(spark, "digest bigint, line string", rows), ["digest"])
+    assert "min(CASE" not in physical_plan(signed)
+    short, long, other = (row[2:] for row in signed.orderBy("digest").collect())
+    assert short == long
+    assert len({*short[0], *other[0]}) == 2 * LineSimilarity().bands
+
+
+def test_lines_are_signed_in_tasks_that_grow_in_number_with_the_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daybook.operators.sizing.FILE_BYTES_PER_TASK", 8)
+    store, signings = Workspace.store, []
+
+    def explaining(work, rows):
+        if "buckets" in rows.columns:
+            signings.append(physical_plan(rows))
+        return store(work, rows)
+
+    line, folder = prose(1, 60), str(tmp_path / "documents")
+    texts(spark, [(0, line), (1, line + "!")]).write.parquet(folder)
+    with mock.patch.object(Workspace, "store", explaining):
+        cleaned = rows_of(dedup_lines(spark.read.parquet(folder)))
+    assert cleaned == [(0, line, 0), (1, "", 1)]
+    assert re.search(r"hashpartitioning\(digest#\w+, check#\w+, \d{3,}\)", *signings)
+
+
 def test_both_sides_of_the_search_in_buckets_share_one_shuffle(spark):
     store, searches = Workspace.store, []
 
