@@ -49,7 +49,7 @@ def fct_accounts_snapshot_day_exact(
     rows = fact.snapshot_fact(stage_folder(spark, source_dir), rules)
     name = "fct_accounts_snapshot_day_exact"
     table = table_in(spark, target, name, day_partitions(rules))
-    return table.replace(rows, rules.to_notes())
+    return table.replace(rows, rules.to_notes(), in_waves=True)
 
 
 def accounts_daily(
@@ -179,4 +179,5 @@ def _publish_account_days(
 ) -> DataFrame:
     """Publish a table only if it has one row per account and day."""
     table = table_in(rows.sparkSession, target, name, day_partitions(rules))
-    return table.replace(rows, rules.to_notes(), require([ONE_ROW_PER_ACCOUNT_AND_DAY]))
+    audit = require([ONE_ROW_PER_ACCOUNT_AND_DAY])
+    return table.replace(rows, rules.to_notes(), audit, in_waves=True)

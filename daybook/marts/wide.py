@@ -19,6 +19,9 @@ WIDE_COLUMNS = (
     *FACT_VALUES,
 )
 
+# The columns of the fact that the account dimension has too.
+_OWN_ATTRIBUTES = ("user_id", "account_created_at")
+
 
 def wide_rows(spans: DataFrame, dim_accounts: DataFrame, dim_users: DataFrame) -> DataFrame:
     """The dense rows of ``fact_spans``, with the account's type and its user's first creation.
@@ -26,21 +29,23 @@ def wide_rows(spans: DataFrame, dim_accounts: DataFrame, dim_users: DataFrame) -
     Both columns are constant per account. They are looked up once per account and attached to the
     spans, which are partitioned by account already, before the days are produced.
     """
-    labelled = spans.join(_labels(dim_accounts, dim_users), "account_id", "left")
-    return expand_days(labelled, [COUNT]).select(*WIDE_COLUMNS)
+    return expand_days(_labelled(spans, dim_accounts, dim_users), [COUNT]).select(*WIDE_COLUMNS)
 
 
 def widen_fact(fact: DataFrame, dim_accounts: DataFrame, dim_users: DataFrame) -> DataFrame:
     """``wide_rows`` of a fact whose spans are no longer at hand."""
-    return fact.join(_labels(dim_accounts, dim_users), "account_id", "left").select(*WIDE_COLUMNS)
+    return _labelled(fact, dim_accounts, dim_users).select(*WIDE_COLUMNS)
 
 
-def _labels(dim_accounts: DataFrame, dim_users: DataFrame) -> DataFrame:
+def _labelled(rows: DataFrame, dim_accounts: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """``rows`` with those attributes of their account and user that they lack."""
     first_accounts = dim_users.select(
         "user_id", F.col("first_account_created_at").alias("user_first_account_created_at")
     )
-    accounts = dim_accounts.select("account_id", "user_id", "account_type")
-    return salted_lookup(accounts, first_accounts, ["user_id"], "account_id").drop("user_id")
+    accounts = dim_accounts.select("account_id", "account_type", *_OWN_ATTRIBUTES)
+    labels = salted_lookup(accounts, first_accounts, ["user_id"], "account_id")
+    present = (name for name in _OWN_ATTRIBUTES if name in rows.columns)
+    return rows.join(labels.drop(*present), "account_id", "left")
 
 
 def wide_table(staged: Staged, rules: FactRules, spans: DataFrame | None = None) -> DataFrame:
@@ -48,8 +53,11 @@ def wide_table(staged: Staged, rules: FactRules, spans: DataFrame | None = None)
 
     ``spans`` stands in for the whole fact where only a part of it is wanted.
     """
+    if spans is None:
+        # Taking all attributes from the dimensions saves the spans one of their two joins.
+        spans = fact_spans(staged, rules).drop(*_OWN_ATTRIBUTES)
     return wide_rows(
-        fact_spans(staged, rules) if spans is None else spans,
+        spans,
         account_dimension(staged, rules.exact),
         user_dimension(staged.accounts, latest_flags(staged, rules)),
     )

@@ -4,6 +4,7 @@ Spark sizes tasks by compressed bytes. Narrow rows compress so well that a task
 of them, and its hash table or sort then takes gigabytes.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from statistics import fmean
@@ -20,11 +21,21 @@ FILE_ROWS_PER_TASK = 250_000
 _MOST_TASKS = 10_000
 _MEASURED_FILES = 100
 
+# Together, these settings give every shuffle of a job a chosen number of tasks.
+_TASK_COUNTS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+)
 
-def tasks_for(rows: DataFrame) -> int:
+# A task that writes opens a file in every partition of its table, so it takes a larger share.
+_SHARES_PER_WRITER = 4
+
+
+def tasks_for(rows: DataFrame, shares: int = 1) -> int:
     """A partition count that grows with the estimated bytes and rows of the files behind ``rows``.
 
-    The session's count holds for rows without files, and wherever it exceeds ``_MOST_TASKS``.
+    ``shares`` multiplies the bytes and rows of a task. The session's count holds for rows without
+    files, and wherever it exceeds ``_MOST_TASKS``.
     """
     spark, paths = rows.sparkSession, sorted(map(unquote, rows.inputFiles()))
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,10 +44,24 @@ def tasks_for(rows: DataFrame) -> int:
     measured = paths[:: len(paths) // _MEASURED_FILES + 1]
     size = len(paths) * fmean(Files(spark, path).size(path) for path in measured)
     count = len(paths) * _parquet_rows(spark, measured) / len(measured)
-    needed = int(max(size / FILE_BYTES_PER_TASK, count / FILE_ROWS_PER_TASK)) + 1
+    needed = int(max(size / FILE_BYTES_PER_TASK, count / FILE_ROWS_PER_TASK) / shares) + 1
     return max(min(needed, _MOST_TASKS), spark.sparkContext.defaultParallelism)
 
 
+def whole_waves(rows: DataFrame) -> dict[str, str]:
+    """Settings under which all cores get equally many tasks of writing ``rows``.
+
+    Spans take long to write for their bytes. Sized by those, the tasks are few and leave a
+    remainder, which keeps most cores waiting for as long as a full wave. Rows without files are
+    left to the session.
+    """
+    if not rows.inputFiles():
+        return {}
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(tasks_for(rows, _SHARES_PER_WRITER) / cores)
+    return dict.fromkeys(_TASK_COUNTS, str(waves * cores))
+
+
 def _parquet_rows(spark: SparkSession, paths: Sequence[str]) -> int:
     """The rows of the Parquet files among ``paths``, which their footers tell."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", p) for p in paths if p.endswith(".parquet")]

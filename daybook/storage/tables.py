@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import stack
+from daybook.operators.sizing import whole_waves
 from daybook.operators.skew import split_candidates
 from daybook.session import preferring
 from daybook.storage.files import Files
@@ -126,12 +127,15 @@ class Table:
         rows: DataFrame,
         notes: Mapping | None = None,
         audit: Callable[[DataFrame], object] | None = None,
+        in_waves: bool = False,
     ) -> DataFrame:
         """Replace the whole table and return its new rows.
 
         ``audit`` sees the written rows first. If it raises, the earlier version stays in place.
+        ``in_waves`` sizes the tasks by ``whole_waves``, which opens the files behind the rows.
         """
-        draft = self._write(rows, self._partition_by, dict(notes or {}))
+        with preferring(rows.sparkSession, whole_waves(rows) if in_waves else {}):
+            draft = self._write(rows, self._partition_by, dict(notes or {}))
         written = self._read(draft)
         if audit:
             audit(written)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.catalogue import ready_made_queries
 from daybook.feed.messages import validate_messages
@@ -14,6 +15,7 @@ from daybook.marts.wide import wide_table
 from daybook.sources.schemas import FEED
 from daybook.staging.daily import daily_totals, uses
 from daybook.staging.staged import stage_folder
+from daybook.storage.tables import Table
 from tests.support import physical_plan, write_sources
 
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
@@ -43,6 +45,30 @@ def test_dense_rows_are_never_shuffled_sorted_or_joined(staged, model):
     assert not SLOW_OPERATORS.search(plan)
 
 
+def test_the_spans_of_the_wide_table_are_joined_once_and_stay_in_place(staged):
+    plan = physical_plan(wide_table(staged, FactRules(exact=True)))
+    after_windows, window, _ = plan.partition("- Window ")
+    assert window
+    assert after_windows.count("Join") == 1
+    assert "Exchange" not in after_windows
+
+
+@pytest.mark.parametrize("waves", [1, 3])
+def test_a_table_is_written_in_whole_waves_of_tasks(spark, settings, tmp_path, monkeypatch, waves):
+    monkeypatch.setattr("daybook.operators.sizing.FILE_ROWS_PER_TASK", 500)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "200",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+    )
+    tasks, source = waves * spark.sparkContext.defaultParallelism, str(tmp_path / "source")
+    spark.range(1_900 * tasks).write.parquet(source)
+    rows = spark.read.parquet(source).distinct().withColumn("task", F.spark_partition_id())
+    stored = Table(spark, str(tmp_path / "table"), "id % 2").replace(rows, in_waves=True)
+    assert (stored.count(), stored.select("task").distinct().count()) == (1_900 * tasks, tasks)
+
+
 def test_counts_are_summed_by_day_before_an_account_is_sorted_once(staged):
     plan = physical_plan(snapshot_fact(staged, FactRules()))
     by_day = r"hashpartitioning\(account_id#\d+, day#\d+.*\n.*partial_sum\(transactions"
